@@ -161,7 +161,7 @@ def nested_terms(
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= size)
     if flat:
         return ranked
-    items = F.array_sort(F.collect_list(F.struct("rank", field, count_name)))
+    items = F.sort_array(F.collect_list(F.struct("rank", field, count_name)))
     return ranked.groupBy(parent).agg(
         F.transform(items, lambda s: F.struct(s[field].alias(field), s[count_name].alias(count_name))).alias("items")
     )
