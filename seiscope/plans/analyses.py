@@ -30,6 +30,16 @@ from seiscope.sources.tables import load_with_fallback, read_json, read_table
 REQUIRED_COLUMNS = ["magnitude", "depth"]
 
 
+def _mean_sql(col: str, digits: int) -> str:
+    """DuckDB text for the mean of ``col`` rounded half away from zero, in exact integer
+    arithmetic on micro-units (DuckDB divides decimals into doubles)."""
+    units = f"CAST(round(sum({col}::DECIMAL(38,6)) * 1000000) AS HUGEINT)"
+    n = f"count({col})"
+    scale = 10**digits
+    return f"(sign({units}) * ((abs({units}) * {2 * scale} + {n} * 1000000) // ({n} * 2000000)) / {scale}.0)"
+
+
+
 def with_magnitude(events: DataFrame) -> DataFrame:
     """The rows every batch analysis uses: events with a magnitude."""
     return events.where(F.col("magnitude").isNotNull())
@@ -57,12 +67,12 @@ def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_stats_of(load_index(spark, data_dir))
 
 
-GLOBAL_STATS_SQL = """
+GLOBAL_STATS_SQL = f"""
 SELECT count(*) AS n_events,
-       round(avg(magnitude::DECIMAL(38,18)), 3) AS mag_avg,
+       {_mean_sql("magnitude", 3)} AS mag_avg,
        round(stddev_samp(magnitude), 3) AS mag_stddev,
        min(magnitude) AS mag_min, max(magnitude) AS mag_max,
-       round(avg(depth::DECIMAL(38,18)), 2) AS depth_avg, max(depth) AS depth_max,
+       {_mean_sql("depth", 2)} AS depth_avg, max(depth) AS depth_max,
        count(*) FILTER (WHERE tsunami = 1) AS n_tsunami
 FROM quake_index WHERE magnitude IS NOT NULL
 """
@@ -94,9 +104,9 @@ _REGION_SQL = """CASE WHEN place IS NULL THEN 'Region inconnue'
 
 TOP_REGIONS_SQL = f"""
 SELECT region, count(*) AS n_events,
-       round(avg(magnitude::DECIMAL(38,18)), 2) AS mag_avg,
+       {_mean_sql("magnitude", 2)} AS mag_avg,
        round(max(magnitude)::DECIMAL(38,18), 1) AS mag_max,
-       round(avg(depth::DECIMAL(38,18)), 1) AS depth_avg
+       {_mean_sql("depth", 1)} AS depth_avg
 FROM (SELECT *, {_REGION_SQL} AS region FROM quake_index WHERE magnitude IS NOT NULL)
 GROUP BY region ORDER BY n_events DESC, region ASC LIMIT 20
 """
@@ -123,12 +133,12 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_activity_of(load_index(spark, data_dir))
 
 
-DAILY_ACTIVITY_SQL = """
+DAILY_ACTIVITY_SQL = f"""
 SELECT date, n_events, mag_avg, mag_max,
        round(avg(n_events::DECIMAL(38,18)) OVER (ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 1)
          AS n_events_moving_avg
 FROM (SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS date, count(*) AS n_events,
-             round(avg(magnitude::DECIMAL(38,18)), 2) AS mag_avg, max(magnitude) AS mag_max
+             {_mean_sql("magnitude", 2)} AS mag_avg, max(magnitude) AS mag_max
       FROM quake_index WHERE magnitude IS NOT NULL GROUP BY 1)
 ORDER BY date
 """
@@ -153,8 +163,8 @@ def depth_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return depth_band_stats_of(load_index(spark, data_dir))
 
 
-DEPTH_BAND_STATS_SQL = """
-SELECT depth_band, band_order, count(*) AS n_events, round(avg(magnitude::DECIMAL(38,18)), 2) AS mag_avg
+DEPTH_BAND_STATS_SQL = f"""
+SELECT depth_band, band_order, count(*) AS n_events, {_mean_sql("magnitude", 2)} AS mag_avg
 FROM (SELECT magnitude,
         CASE WHEN depth < 10 THEN '0-10 km' WHEN depth < 50 THEN '10-50 km' WHEN depth < 100 THEN '50-100 km'
              WHEN depth < 300 THEN '100-300 km' ELSE '300+ km' END AS depth_band,
