@@ -15,12 +15,13 @@ def message_stream(
     file_glob: str = "quake_messages.parquet",
     kafka: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """The event topic as a stream of (topic_partition, topic_offset, msg_key, msg_value, msg_time).
 
     With ``kafka`` options (bootstrap servers and topic) the Kafka source is read from the
-    earliest offset; otherwise Parquet files matching ``file_glob`` in ``folder`` are read in
-    arrival order, each file once.
+    earliest offset; otherwise Parquet files matching ``file_glob`` in ``folder`` (and, with
+    ``recursive``, in its sub-folders) are read in arrival order, each file once.
     """
     use_utc(spark)
     if kafka:
@@ -40,6 +41,8 @@ def message_stream(
     if folder is None:
         raise ValueError("a folder or kafka options are needed")
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
