@@ -148,15 +148,21 @@ def nested_terms(
     size: int,
     count_name: str = "n_events",
     flat: bool = False,
+    presummed: str | None = None,
 ) -> DataFrame:
     """The ``size`` most frequent non-null ``field`` values inside each ``parent`` bucket, by count
-    desc then value asc.
+    desc then value asc. With ``presummed`` the rows are already counts per (parent, field) held
+    in that column.
 
     ``flat`` returns one row per kept (parent, value) with ``rank``; otherwise one row per parent
     with an ordered ``array<struct<field, count>>``. Spark applies the per-parent limit before
     the shuffle (window group limit), so only the leading candidates of each task move.
     """
-    counts = df.where(F.col(field).isNotNull()).groupBy(parent, field).agg(F.count(F.lit(1)).alias(count_name))
+    base = df.where(F.col(field).isNotNull())
+    if presummed:
+        counts = base.groupBy(parent, field).agg(F.sum(presummed).cast("bigint").alias(count_name))
+    else:
+        counts = base.groupBy(parent, field).agg(F.count(F.lit(1)).alias(count_name))
     w = Window.partitionBy(parent).orderBy(F.col(count_name).desc(), F.col(field).asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= size)
     if flat:

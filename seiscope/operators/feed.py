@@ -105,14 +105,16 @@ def _epoch_ms(f: Column, path: str) -> Column:
     return F.timestamp_millis(F.when(json_is_number(f, path), F.try_variant_get(f, path, "bigint")))
 
 
-def flatten_features(features: DataFrame) -> DataFrame:
-    """Valid features as flat events (twenty fields), keeping page_id and position.
+def flatten_features(features: DataFrame, keep_invalid: bool = False) -> DataFrame:
+    """Valid features as flat events (twenty fields), keeping page_id and position (and, with
+    ``keep_invalid``, every feature with its ``feature_id`` and ``reason`` columns).
 
     Absent keys take their defaults; explicit nulls stay null. Coordinates are longitude,
     latitude and depth in that order.
     """
     f = F.col("_f")
-    valid = features.where(feature_reason(f).isNull())
+    valid = features if keep_invalid else features.where(feature_reason(f).isNull())
+    extra = ["feature_id", "reason"] if keep_invalid else []
     cols = {
         "id": json_string(f, "$.id"),
         "magnitude": json_double(f, "$.properties.mag"),
@@ -135,7 +137,7 @@ def flatten_features(features: DataFrame) -> DataFrame:
         "depth": json_double(f, _coord(f, 2)),
         "url": _prop(f, "url", json_string),
     }
-    return valid.select("page_id", "position", *[cols[c].alias(c) for c in EVENT_COLUMNS])
+    return valid.select("page_id", "position", *extra, *[cols[c].alias(c) for c in EVENT_COLUMNS])
 
 
 def enrich_flat(events: DataFrame) -> DataFrame:
@@ -164,5 +166,26 @@ def invalid_items(parsed_pages: DataFrame) -> DataFrame:
     return bad_pages.unionByName(bad_feats)
 
 
+def feed_items(parsed_pages: DataFrame) -> DataFrame:
+    """Everything one parse of the pages yields, in one table: a row per failed or unreadable
+    page (position -1) and a row per feature, each with its reason (null when storable) and the
+    flat event fields. Jobs that need both the stored rows and the quarantine derive them from
+    this table, so each body is parsed and exploded once."""
+    page_reason = F.col("page_reason")
+    feats = F.when(page_reason.isNull(), F.try_variant_get(F.col("_body"), "$.features", "array<variant>"))
+    rows = parsed_pages.select("page_id", "page_reason", F.posexplode_outer(feats).alias("position", "_f"))
+    # A readable page without features yields nothing; a failed page yields its one row.
+    rows = rows.where(page_reason.isNotNull() | F.col("position").isNotNull())
+    f = F.col("_f")
+    rows = rows.select(
+        "page_id",
+        F.coalesce(F.col("position").cast("int"), F.lit(-1)).alias("position"),
+        "_f",
+        json_string(f, "$.id").alias("feature_id"),
+        F.coalesce(page_reason, feature_reason(f)).alias("reason"),
+    )
+    return flatten_features(rows, keep_invalid=True)
+
+
 def stored_rows(flat: DataFrame) -> DataFrame:
     return enrich_flat(flat).select(*INDEX_COLUMNS)

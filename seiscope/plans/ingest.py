@@ -133,20 +133,28 @@ class FeedIngest:
     quarantine: DataFrame
 
 
+def feed_ingest_from_items(items: DataFrame) -> FeedIngest:
+    """Stored rows and quarantine from the items of one parse (see ``feed_items``): one row per
+    id, the occurrence from the greatest page, then the last in that page, as a whole row."""
+    valid = items.where(F.col("reason").isNull())
+    latest = latest_per_key(valid, "id", ["page_id", "position"])
+    quarantine = items.where(F.col("reason").isNotNull()).select("page_id", "position", "feature_id", "reason")
+    return FeedIngest(feed_ops.stored_rows(latest), quarantine)
+
+
 def ingest_feed_of(pages: DataFrame) -> FeedIngest:
-    """Stored rows from landed pages: one row per id, the occurrence from the greatest page,
-    then the last in that page, as a whole row; and the quarantine of what was left out."""
-    parsed = feed_ops.parse_pages(pages)
-    flat = feed_ops.flatten_features(feed_ops.explode_features(parsed))
-    latest = latest_per_key(flat, "id", ["page_id", "position"])
-    return FeedIngest(feed_ops.stored_rows(latest), feed_ops.invalid_items(parsed))
+    return feed_ingest_from_items(feed_ops.feed_items(feed_ops.parse_pages(pages)))
 
 
 def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed feed pages into a new keyed table below the shared folder, with its
-    quarantine beside it, and return the table read back. Reruns write identical tables."""
-    result = ingest_feed_of(load_feed_pages(spark, data_dir))
+    quarantine beside it, and return the table read back. Bodies are parsed once into an items
+    table written to the shared folder (which also cuts the lineage); the keyed table and the
+    quarantine are both read from it. Reruns write identical tables."""
     out = new_output_dir(spark, "feed_ingest")
+    pages = load_feed_pages(spark, data_dir)
+    feed_ops.feed_items(feed_ops.parse_pages(pages)).write.mode("errorifexists").parquet(f"{out}/items")
+    result = feed_ingest_from_items(spark.read.parquet(f"{out}/items"))
     result.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     path = write_table(result.table, f"{out}/quake_index")
     return spark.read.schema(INDEX_SCHEMA).parquet(path)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seiscope.operators.buckets import calendar_key, date_histogram, nested_terms
+from seiscope.operators.buckets import calendar_key, nested_terms
 from seiscope.operators.metrics import count_where
 from seiscope.operators.series import cumulative_sum, moving_avg
 from seiscope.plans.common import load_index
@@ -18,10 +18,44 @@ from seiscope.plans.profiles import global_extended_stats_of
 EMPTY_TYPES = "array<struct<mag_type:string,n_events:bigint>>"
 
 
-def _with_top_types(buckets: DataFrame, events: DataFrame, key: str, unit: str, size: int) -> DataFrame:
-    keyed = events.withColumn(key, calendar_key("time", unit))
-    top = nested_terms(keyed, key, "mag_type", size).withColumnRenamed("items", "top_mag_types")
-    out = buckets.join(top, key, "left")
+def _fine_counts(events: DataFrame, unit: str, key: str) -> DataFrame:
+    """Partial figures per (calendar bucket, magnitude type): the only pass over the events.
+
+    Bucket metrics and the leading types are both rolled up from this small table, and Spark
+    reuses its shuffle for both, so the event table is scanned once.
+    """
+    keyed = events.select(calendar_key("time", unit).alias(key), "mag_type", "magnitude", "depth").where(
+        F.col(key).isNotNull()
+    )
+    return keyed.groupBy(key, "mag_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("magnitude").alias("s_mag"),
+        F.count("magnitude").alias("c_mag"),
+        F.max("magnitude").alias("max_mag"),
+        F.min("magnitude").alias("min_mag"),
+        F.sum("depth").alias("s_depth"),
+        F.count("depth").alias("c_depth"),
+        count_where(F.col("magnitude") >= 4.0).alias("n_ge_4_0"),
+        count_where(F.col("magnitude") >= 4.5).alias("n_ge_4_5"),
+    )
+
+
+def _top_types(fine: DataFrame, key: str, size: int) -> DataFrame:
+    counts = fine.where(F.col("mag_type").isNotNull()).select(key, "mag_type", F.col("n").alias("n_events"))
+    return nested_terms(counts, key, "mag_type", size, presummed="n_events").withColumnRenamed(
+        "items", "top_mag_types"
+    )
+
+
+def _filled(buckets: DataFrame, key: str, unit: str) -> DataFrame:
+    step = {"week": "INTERVAL 7 DAYS", "month": "INTERVAL 1 MONTH"}[unit]
+    extent = buckets.agg(F.min(key).alias("_lo"), F.max(key).alias("_hi")).where(F.col("_lo").isNotNull())
+    spine = extent.select(F.explode(F.expr(f"sequence(_lo, _hi, {step})")).alias(key))
+    return spine.join(buckets, key, "left")
+
+
+def _with_types(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
+    out = df.join(top, key, "left")
     return out.withColumn("top_mag_types", F.coalesce(F.col("top_mag_types"), F.expr(f"CAST(array() AS {EMPTY_TYPES})")))
 
 
@@ -29,16 +63,16 @@ def weekly_timeline_of(events: DataFrame) -> DataFrame:
     """One row per Monday week from the first to the last event's week, empty weeks included:
     counts, magnitude stats, significant events (>= 4.0), the five leading magnitude types, the
     mean of the previous three weekly means, and the running count."""
-    metrics = [
-        F.count(F.lit(1)).alias("n_events"),
-        F.avg("magnitude").alias("mag_avg"),
-        F.max("magnitude").alias("mag_max"),
-        F.min("magnitude").alias("mag_min"),
-        F.avg("depth").alias("depth_avg"),
-        count_where(F.col("magnitude") >= 4.0).alias("n_significant"),
-    ]
-    weeks = date_histogram(events, "time", "week", metrics, key_name="week")
-    weeks = weeks.select(
+    fine = _fine_counts(events, "week", "week")
+    weeks = fine.groupBy("week").agg(
+        F.sum("n").alias("n_events"),
+        (F.sum("s_mag") / F.sum("c_mag")).alias("mag_avg"),
+        F.max("max_mag").alias("mag_max"),
+        F.min("min_mag").alias("mag_min"),
+        (F.sum("s_depth") / F.sum("c_depth")).alias("depth_avg"),
+        F.sum("n_ge_4_0").alias("n_significant"),
+    )
+    weeks = _filled(weeks, "week", "week").select(
         "week",
         F.date_format("week", "yyyy-MM-dd").alias("week_key"),
         F.coalesce(F.col("n_events"), F.lit(0)).cast("bigint").alias("n_events"),
@@ -48,7 +82,7 @@ def weekly_timeline_of(events: DataFrame) -> DataFrame:
         "depth_avg",
         F.coalesce(F.col("n_significant"), F.lit(0)).cast("bigint").alias("n_significant"),
     )
-    weeks = _with_top_types(weeks, events, "week", "week", 5)
+    weeks = _with_types(weeks, _top_types(fine, "week", 5), "week")
     # The windows below run over one row per week.
     weeks = weeks.withColumn("moving_mag_avg", moving_avg("mag_avg", "week", rows=3, include_current=False))
     weeks = weeks.withColumn("cumulative_events", cumulative_sum("n_events", "week").cast("bigint"))
@@ -61,24 +95,64 @@ def weekly_timeline_of(events: DataFrame) -> DataFrame:
 def monthly_breakdown_of(events: DataFrame) -> DataFrame:
     """One row per calendar month from the first to the last event's month, empty months
     included: counts, events >= 4.5, mean magnitude and the ten leading magnitude types."""
-    metrics = [
-        F.count(F.lit(1)).alias("n_events"),
-        count_where(F.col("magnitude") >= 4.5).alias("n_significant"),
-        F.avg("magnitude").alias("mag_avg"),
-    ]
-    months = date_histogram(events, "time", "month", metrics, key_name="month")
-    months = months.select(
+    fine = _fine_counts(events, "month", "month")
+    months = fine.groupBy("month").agg(
+        F.sum("n").alias("n_events"),
+        F.sum("n_ge_4_5").alias("n_significant"),
+        (F.sum("s_mag") / F.sum("c_mag")).alias("mag_avg"),
+    )
+    months = _filled(months, "month", "month").select(
         "month",
         F.date_format("month", "yyyy-MM").alias("month_key"),
         F.coalesce(F.col("n_events"), F.lit(0)).cast("bigint").alias("n_events"),
         F.coalesce(F.col("n_significant"), F.lit(0)).cast("bigint").alias("n_significant"),
         "mag_avg",
     )
-    return _with_top_types(months, events, "month", "month", 10).select(
+    return _with_types(months, _top_types(fine, "month", 10), "month").select(
         "month", "month_key", "n_events", "n_significant", "mag_avg", "top_mag_types"
     ).orderBy("month")
 
 
+_WEEK_SQL = "CAST(date_trunc('week', time AT TIME ZONE 'UTC') AS DATE)"
+_MONTH_SQL = "CAST(date_trunc('month', time AT TIME ZONE 'UTC') AS DATE)"
+
+WEEKLY_TIMELINE_SQL = f"""
+WITH e AS (SELECT {_WEEK_SQL} AS week, mag_type, magnitude, depth FROM quake_index),
+w AS (SELECT week, count(*) AS n_events, avg(magnitude) AS mag_avg, max(magnitude) AS mag_max,
+             min(magnitude) AS mag_min, avg(depth) AS depth_avg,
+             count(*) FILTER (WHERE magnitude >= 4.0) AS n_significant
+      FROM e GROUP BY week),
+spine AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM w),
+t AS (SELECT week, mag_type, count(*) AS n,
+             row_number() OVER (PARTITION BY week ORDER BY count(*) DESC, mag_type) AS rk
+      FROM e WHERE mag_type IS NOT NULL GROUP BY week, mag_type),
+tt AS (SELECT week, list({{'mag_type': mag_type, 'n_events': n}} ORDER BY rk) AS top_mag_types
+       FROM t WHERE rk <= 5 GROUP BY week),
+f AS (SELECT s.week, strftime(s.week, '%Y-%m-%d') AS week_key, coalesce(w.n_events, 0) AS n_events,
+             w.mag_avg, w.mag_max, w.mag_min, w.depth_avg, coalesce(w.n_significant, 0) AS n_significant,
+             coalesce(tt.top_mag_types, []) AS top_mag_types
+      FROM spine s LEFT JOIN w USING (week) LEFT JOIN tt USING (week))
+SELECT *, avg(mag_avg) OVER (ORDER BY week ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS moving_mag_avg,
+       sum(n_events) OVER (ORDER BY week) AS cumulative_events
+FROM f ORDER BY week
+"""
+
+MONTHLY_BREAKDOWN_SQL = f"""
+WITH e AS (SELECT {_MONTH_SQL} AS month, mag_type, magnitude FROM quake_index),
+m AS (SELECT month, count(*) AS n_events, count(*) FILTER (WHERE magnitude >= 4.5) AS n_significant,
+             avg(magnitude) AS mag_avg FROM e GROUP BY month),
+spine AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m),
+t AS (SELECT month, mag_type, count(*) AS n,
+             row_number() OVER (PARTITION BY month ORDER BY count(*) DESC, mag_type) AS rk
+      FROM e WHERE mag_type IS NOT NULL GROUP BY month, mag_type),
+tt AS (SELECT month, list({{'mag_type': mag_type, 'n_events': n}} ORDER BY rk) AS top_mag_types
+       FROM t WHERE rk <= 10 GROUP BY month)
+SELECT s.month, strftime(s.month, '%Y-%m') AS month_key, coalesce(m.n_events, 0) AS n_events,
+       coalesce(m.n_significant, 0) AS n_significant, m.mag_avg, coalesce(tt.top_mag_types, []) AS top_mag_types
+FROM spine s LEFT JOIN m USING (month) LEFT JOIN tt USING (month) ORDER BY s.month
+"""
+
+
 @dataclass
 class Timeline:
     weekly: DataFrame
