@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
-_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+# JSON numbers in a variant are stored as one of these types (decimals as DECIMAL(p,s)).
+_INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+_FLOATING = ["FLOAT", "DOUBLE"]
 
 
 def _at(v: Column, path: str) -> Column:
@@ -28,8 +29,12 @@ def json_present(v: Column, path: str) -> Column:
     return _at(v, path).isNotNull()
 
 
+def _is_numeric_type(t: Column) -> Column:
+    return t.isin(*_INTEGRAL, *_FLOATING) | t.startswith("DECIMAL")
+
+
 def json_is_number(v: Column, path: str) -> Column:
-    return F.coalesce(json_type(v, path).rlike(_NUMERIC), F.lit(False))
+    return F.coalesce(_is_numeric_type(json_type(v, path)), F.lit(False))
 
 
 def json_string(v: Column, path: str) -> Column:
@@ -44,12 +49,12 @@ def json_double(v: Column, path: str) -> Column:
 
 def json_long(v: Column, path: str) -> Column:
     """The whole number at ``path`` as a bigint, else null."""
-    return F.when(json_type(v, path).rlike(_INTEGRAL), F.try_variant_get(v, path, "bigint"))
+    return F.when(json_type(v, path).isin(*_INTEGRAL), F.try_variant_get(v, path, "bigint"))
 
 
 def json_int(v: Column, path: str) -> Column:
     """The whole number at ``path`` as an int (null when out of range), else null."""
-    return F.when(json_type(v, path).rlike(_INTEGRAL), F.try_variant_get(v, path, "int"))
+    return F.when(json_type(v, path).isin(*_INTEGRAL), F.try_variant_get(v, path, "int"))
 
 
 def json_time(v: Column, path: str) -> Column:

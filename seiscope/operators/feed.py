@@ -18,6 +18,7 @@ from seiscope.functions.json import (
     json_string,
 )
 from seiscope.schema import EVENT_COLUMNS, INDEX_COLUMNS
+from seiscope.session import spread_rows
 
 OK = 200
 HTTP_ERROR = "http_error"
@@ -47,7 +48,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     object; testing that character avoids walking a large body to learn its type.
     """
     body = F.col("body")
-    parsed = pages.withColumn("_body", F.try_parse_json(body))
+    parsed = spread_rows(pages).withColumn("_body", F.try_parse_json(body))
     is_object = body.rlike(r"^[ \t\r\n]*\{") & F.col("_body").isNotNull()
     reason = (
         F.when(F.col("http_status") != OK, F.lit(HTTP_ERROR))

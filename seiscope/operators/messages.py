@@ -20,6 +20,7 @@ from seiscope.functions.json import (
     json_type,
 )
 from seiscope.schema import EVENT_FIELDS, INDEX_COLUMNS
+from seiscope.session import spread_rows
 
 RECORD_KEY = ["topic_partition", "topic_offset"]
 
@@ -78,7 +79,7 @@ def decoded_fields(v: Column) -> list[Column]:
 
 def decode_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid records as typed events, keyed by (partition, offset)."""
-    records = distinct_records(messages) if dedupe else messages
+    records = distinct_records(messages) if dedupe else spread_rows(messages)
     parsed = parse_messages(records)
     return parsed.where(F.col("reason").isNull()).select(*RECORD_KEY, *decoded_fields(F.col("_v")))
 

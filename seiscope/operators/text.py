@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seiscope.session import spread_rows
+
 _WORD_CHAR = r"\p{L}\p{M}\p{N}"
 WORD_PATTERN = (
     rf"[{_WORD_CHAR}]+(?:(?:(?<=\p{{N}})[.,](?=\p{{N}})|(?<=\p{{L}})['’](?=\p{{L}}))[{_WORD_CHAR}]+)*"
@@ -149,7 +151,7 @@ def field_terms(
         w = words(f)
         forms.append(F.struct(F.lit(f).alias("field"), analyzer.remove_stop_words(w).alias("terms")))
         forms.append(F.struct(F.lit(f"{f}.ngram").alias("field"), ngrams(w).alias("terms")))
-    return events.select(F.col(id_col).alias("id"), *carry, F.explode(F.array(*forms)).alias("_f")).select(
+    return spread_rows(events).select(F.col(id_col).alias("id"), *carry, F.explode(F.array(*forms)).alias("_f")).select(
         "id", *carry, F.col("_f.field").alias("field"), F.col("_f.terms").alias("terms")
     ).where(F.size("terms") > 0)
 

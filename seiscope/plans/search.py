@@ -33,7 +33,7 @@ from seiscope.operators.text import (
     words,
 )
 from seiscope.plans.common import load_index, load_stop_words
-from seiscope.session import new_output_dir
+from seiscope.session import new_output_dir, spread_rows
 
 MAX_TOTAL = 10_000
 
@@ -102,6 +102,7 @@ def _analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
 
 def analyze_text_of(events: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Per event and non-null searchable field, the analysed tokens in text order."""
+    events = spread_rows(events)
     forms = [F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in ("place", "title")]
     rows = events.select("id", F.explode(F.array(*forms)).alias("_f")).where(F.col("_f.text").isNotNull())
     return rows.select("id", F.col("_f.field").alias("field"), analyzer.tokens(F.col("_f.text")).alias("tokens"))
@@ -113,6 +114,7 @@ def analyze_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_terms_of(events: DataFrame) -> DataFrame:
     """Per event, each distinct 3- or 4-gram of the words of place and how often it occurs."""
+    events = spread_rows(events)
     grams = events.select("id", ngrams(words("place")).alias("_grams"))
     return explode_term_counts(grams, F.col("_grams"), ["id"]).select("id", F.col("term").alias("gram"), F.col("tf").alias("n"))
 
@@ -148,6 +150,7 @@ def term_statistics_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_bm25_of(events: DataFrame, analyzer: Analyzer, text: str = "Norvik Alaska", field: str = "place") -> DataFrame:
     """Every event whose field holds a query word, scored by summed BM25, with the number of
     distinct query words it holds."""
+    events = spread_rows(events)
     spark = events.sparkSession
     terms = analyze_query(spark, analyzer, text)
     tok = analyzer.tokens(field)
@@ -167,6 +170,7 @@ def match_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def highlight_matches_of(events: DataFrame, analyzer: Analyzer, text: str = "Norvik Alaska", field: str = "place") -> DataFrame:
     """Every event whose field holds a query word, with the matched words wrapped in <em>."""
+    events = spread_rows(events)
     terms = analyze_query(events.sparkSession, analyzer, text)
     marked = _lit_array(terms)
     hits = events.where(holds_any(analyzer.tokens(field), terms))
@@ -188,6 +192,7 @@ class BestFields:
 def best_fields_of(events: DataFrame, analyzer: Analyzer, text: str, boosts: dict[str, float]) -> BestFields:
     """``multi_match`` of type best_fields: the larger of the boosted per-field scores; the
     first field wins a tie."""
+    events = spread_rows(events)
     spark = events.sparkSession
     terms = analyze_query(spark, analyzer, text)
     fields = list(boosts)
@@ -266,6 +271,7 @@ class FacetedResult:
 
 def word_matches(events: DataFrame, analyzer: Analyzer, text: str, field: str = "place") -> tuple[DataFrame, list[str]]:
     """Events whose field holds any analysed word of ``text`` (no scoring)."""
+    events = spread_rows(events)
     terms = analyze_query(events.sparkSession, analyzer, text)
     return events.where(holds_any(analyzer.tokens(field), terms)), terms
 
@@ -319,6 +325,7 @@ def match_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_matches_of(events: DataFrame, analyzer: Analyzer, text: str = "alaska", field: str = "place", cap: int = MAX_TOTAL) -> DataFrame:
     """Exact number of matches and the best BM25 score, plus the total capped at ``cap`` with
     its relation ("eq" or "gte")."""
+    events = spread_rows(events)
     terms = analyze_query(events.sparkSession, analyzer, text)
     tok = analyzer.tokens(field)
     stats = collect_field_stats(events, tok, terms)
@@ -344,6 +351,7 @@ def count_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary(events: DataFrame, analyzer: Analyzer, fields: Sequence[str] = ("place", "title")) -> DataFrame:
     """``(field, term, df)``: the distinct analysed words of each field and the events holding
     each. A grouped count with a partial phase, so frequent words cost one counter per task."""
+    events = spread_rows(events)
     forms = [F.struct(F.lit(f).alias("field"), F.array_distinct(analyzer.tokens(f)).alias("t")) for f in fields]
     rows = events.select(F.explode(F.array(*forms)).alias("_f")).select(
         F.col("_f.field").alias("field"), F.explode(F.col("_f.t")).alias("term")
@@ -381,6 +389,7 @@ def fuzzy_search_of(events: DataFrame, analyzer: Analyzer, clauses=FUZZY_CLAUSES
     """Clauses of fuzzy words, each scoring boost * sum(weight * BM25) over its expansions
     (with the blended df); events at ``min_magnitude`` and up matching any clause; the sum
     rescored by sqrt(1.2 * magnitude); top ``size`` with the matched words highlighted."""
+    events = spread_rows(events)
     spark = events.sparkSession
     # At most 50 expansions per clause word: a bounded list, read into the plan as constants.
     exp = fuzzy_term_expansion_of(events, analyzer, clauses).collect()
@@ -429,6 +438,7 @@ def partial_match_of(events: DataFrame, text: str = "Alas", field: str = "place"
     """Events whose field shares a 3- or 4-gram with the query words; ``n_grams`` counts the
     distinct query grams present, ``score`` sums BM25 of those grams over the n-gram form of
     the field, so it grows with the matched grams and with their rarity."""
+    events = spread_rows(events)
     spark = events.sparkSession
     q = spark.range(1).select(F.array_distinct(ngrams(words(F.lit(text)))).alias("g")).first().g or []
     grams = ngrams(words(field))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -59,3 +59,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work (JSON parsing, text analysis) at least one task per core.
+
+    A small table stored as one file arrives as one partition, and its parsing would run on one
+    core. When the input has fewer partitions than the session's default parallelism, the rows
+    are spread round-robin over that many; a large input already has more partitions than cores
+    and passes through unchanged, with no shuffle. Filters and column pruning still reach the
+    scan through the repartition.
+    """
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df
