@@ -17,6 +17,7 @@ from seiscope.functions.json import (
     json_present,
     json_string,
 )
+from seiscope.operators.rows import with_computed
 from seiscope.schema import EVENT_COLUMNS, INDEX_COLUMNS
 from seiscope.session import spread_rows
 
@@ -48,13 +49,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     object; testing that character avoids walking a large body to learn its type.
     """
     body = F.col("body")
-    parsed = spread_rows(pages).withColumn("_body", F.try_parse_json(body))
+    parsed = with_computed(spread_rows(pages), {"_body": F.try_parse_json(body)})
     is_object = body.rlike(r"^[ \t\r\n]*\{") & F.col("_body").isNotNull()
     reason = (
         F.when(F.col("http_status") != OK, F.lit(HTTP_ERROR))
         .when(body.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit(BAD_BODY))
     )
-    return parsed.withColumn("page_reason", reason)
+    return with_computed(parsed, {"page_reason": reason})
 
 
 def explode_features(parsed_pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -114,7 +115,9 @@ def flatten_features(features: DataFrame, keep_invalid: bool = False) -> DataFra
     latitude and depth in that order.
     """
     f = F.col("_f")
-    valid = features if keep_invalid else features.where(feature_reason(f).isNull())
+    valid = features if keep_invalid else with_computed(features, {"_reason": feature_reason(f)}).where(
+        F.col("_reason").isNull()
+    )
     extra = ["feature_id", "reason"] if keep_invalid else []
     cols = {
         "id": json_string(f, "$.id"),

@@ -19,6 +19,7 @@ from seiscope.functions.json import (
     json_time,
     json_type,
 )
+from seiscope.operators.rows import with_computed
 from seiscope.schema import EVENT_FIELDS, INDEX_COLUMNS
 from seiscope.session import spread_rows
 
@@ -68,8 +69,8 @@ def message_reason(value: Column, v: Column) -> Column:
 
 def parse_messages(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add ``_v`` (the parsed value) and ``reason`` (null when valid) to each record."""
-    parsed = records.withColumn("_v", F.try_parse_json(F.col(value_col)))
-    return parsed.withColumn("reason", message_reason(F.col(value_col), F.col("_v")))
+    parsed = with_computed(records, {"_v": F.try_parse_json(F.col(value_col))})
+    return with_computed(parsed, {"reason": message_reason(F.col(value_col), F.col("_v"))})
 
 
 def decoded_fields(v: Column) -> list[Column]:

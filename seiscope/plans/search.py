@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from seiscope.operators.buckets import date_histogram, histogram, top_terms
 from seiscope.operators.fuzzy import expand_terms
 from seiscope.operators.metrics import extended_stats
+from seiscope.operators.rows import with_computed
 from seiscope.operators.series import cumulative_sum
 from seiscope.operators.text import (
     Analyzer,
@@ -155,7 +156,7 @@ def match_bm25_of(events: DataFrame, analyzer: Analyzer, text: str = "Norvik Ala
     terms = analyze_query(spark, analyzer, text)
     tok = analyzer.tokens(field)
     stats = collect_field_stats(events, tok, terms)
-    base = events.select("id", tok.alias("_tok"))
+    base = with_computed(events.select("id", "place", "title"), {"_tok": tok})
     hits = base.where(holds_any(F.col("_tok"), terms))
     return hits.select(
         "id",
@@ -198,7 +199,7 @@ def best_fields_of(events: DataFrame, analyzer: Analyzer, text: str, boosts: dic
     fields = list(boosts)
     toks = {f: analyzer.tokens(f) for f in fields}
     stats = {f: collect_field_stats(events, toks[f], terms) for f in fields}
-    base = events.select("*", *[toks[f].alias(f"_tok_{f}") for f in fields])
+    base = with_computed(events, {f"_tok_{f}": toks[f] for f in fields})
     matched = F.lit(False)
     for f in fields:
         matched = matched | holds_any(F.col(f"_tok_{f}"), terms)
@@ -329,7 +330,7 @@ def count_matches_of(events: DataFrame, analyzer: Analyzer, text: str = "alaska"
     terms = analyze_query(events.sparkSession, analyzer, text)
     tok = analyzer.tokens(field)
     stats = collect_field_stats(events, tok, terms)
-    hits = events.select(tok.alias("_tok")).where(holds_any(F.col("_tok"), terms))
+    hits = with_computed(events.select(field), {"_tok": tok}).where(holds_any(F.col("_tok"), terms))
     agg = hits.agg(
         F.count(F.lit(1)).alias("n_matches"), F.max(match_score(F.col("_tok"), terms, stats)).alias("max_score")
     )
@@ -399,7 +400,7 @@ def fuzzy_search_of(events: DataFrame, analyzer: Analyzer, clauses=FUZZY_CLAUSES
     fields = sorted({c[0] for c in clauses})
     toks = {f: analyzer.tokens(f) for f in fields}
     stats = {f: collect_field_stats(events, toks[f], []) for f in fields}
-    base = events.select("*", *[toks[f].alias(f"_tok_{f}") for f in fields])
+    base = with_computed(events, {f"_tok_{f}": toks[f] for f in fields})
     total = F.lit(0.0)
     marked = {f: set() for f in fields}
     for field, text, boost in clauses:
@@ -443,7 +444,7 @@ def partial_match_of(events: DataFrame, text: str = "Alas", field: str = "place"
     q = spark.range(1).select(F.array_distinct(ngrams(words(F.lit(text)))).alias("g")).first().g or []
     grams = ngrams(words(field))
     stats = collect_field_stats(events, grams, q)
-    base = events.select("id", grams.alias("_g"))
+    base = with_computed(events.select("id", field), {"_g": grams})
     hits = base.where(holds_any(F.col("_g"), q))
     return hits.select(
         "id",
