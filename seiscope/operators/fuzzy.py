@@ -41,27 +41,40 @@ def deletion_variants(w: Column, k: Column | int) -> Column:
     return F.when(kk <= 0, F.array(w)).when(kk == 1, one).otherwise(two)
 
 
-def osa_distance_py(a: str, b: str) -> int:
-    """Optimal string alignment distance between two strings (code points)."""
-    la, lb = len(a), len(b)
-    prev2: list[int] = []
-    prev = list(range(lb + 1))
-    for i in range(1, la + 1):
-        cur = [i] + [0] * lb
-        for j in range(1, lb + 1):
-            cost = 0 if a[i - 1] == b[j - 1] else 1
-            v = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + cost)
-            if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
-                v = min(v, prev2[j - 2] + 1)
-            cur[j] = v
-        prev2, prev = prev, cur
-    return prev[lb]
-
-
-@F.pandas_udf(T.IntegerType())
-def osa_distance(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Vectorised (Arrow batch) optimal string alignment distance."""
-    return pd.Series([osa_distance_py(x, y) for x, y in zip(a, b)], dtype="int32")
+def _make_osa_distance():
+    # Built inside a function so that Spark ships it to Python workers by value: workers then
+    # need no import of this package.
+    def osa_distance(a: str, b: str) -> int:
+        """Optimal string alignment distance between two strings (code points)."""
+        la, lb = len(a), len(b)
+        prev2: list[int] = []
+        prev = list(range(lb + 1))
+        for i in range(1, la + 1):
+            cur = [i] + [0] * lb
+            for j in range(1, lb + 1):
+                cost = 0 if a[i - 1] == b[j - 1] else 1
+                v = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + cost)
+                if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
+                    v = min(v, prev2[j - 2] + 1)
+                cur[j] = v
+            prev2, prev = prev, cur
+        return prev[lb]
+
+    return osa_distance
+
+
+osa_distance_py = _make_osa_distance()
+
+
+def _make_osa_udf(distance):
+    def batch(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([distance(x, y) for x, y in zip(a, b)], dtype="int32")
+
+    return F.pandas_udf(batch, T.IntegerType())
+
+
+# Vectorised (Arrow batch) optimal string alignment distance, for candidate pairs only.
+osa_distance = _make_osa_udf(osa_distance_py)
 
 
 def expand_terms(

@@ -52,6 +52,13 @@ def search_terms(searches: DataFrame, events: DataFrame, analyzer: Analyzer) ->
     return exact.unionByName(fuzzy).unionByName(partial)
 
 
+def materialized_terms(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The request-term table, computed once: it feeds several joins, and rebuilding it would
+    rerun the vocabulary scan and the fuzzy expansion. ``checkpoint`` writes it to the shared
+    checkpoint folder, which also cuts its lineage."""
+    return search_terms(searches, events, analyzer).checkpoint(eager=True)
+
+
 def _matching_postings(events: DataFrame, analyzer: Analyzer, terms: DataFrame) -> DataFrame:
     post = postings(events, analyzer, fields=SEARCH_FIELDS, carry=["magnitude"])
     wanted = terms.select("field", "term").distinct()
@@ -60,8 +67,8 @@ def _matching_postings(events: DataFrame, analyzer: Analyzer, terms: DataFrame)
 
 def saved_search_match_counts_of(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Per saved search, the stored events it matches under its mode, fields and magnitude bound."""
-    terms = search_terms(searches, events, analyzer)
-    post = _matching_postings(events, analyzer, terms)
+    terms = materialized_terms(searches, events, analyzer)
+    post = postings(events, analyzer, fields=SEARCH_FIELDS, carry=["magnitude"])
     bounds = searches.select("search_id", "min_magnitude")
     hits = (
         terms.select("search_id", "field", "term")
@@ -86,7 +93,7 @@ def batch_saved_searches_of(searches: DataFrame, events: DataFrame, analyzer: An
     """Per saved search, its ``top_k`` hits: BM25 summed over the request's terms per field
     (fuzzy terms weighted, with their blended df), the better field kept, ties by id; each hit
     with its matched words (or, for partial requests, words holding a matched gram) marked."""
-    terms = search_terms(searches, events, analyzer)
+    terms = materialized_terms(searches, events, analyzer)
     post = _matching_postings(events, analyzer, terms)
     dfs = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     fstats = field_statistics(events, analyzer, fields=SEARCH_FIELDS)
