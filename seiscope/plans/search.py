@@ -43,15 +43,24 @@ def _lit_array(values: Sequence[str]) -> Column:
     return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
 
 
+def analyze_queries(spark: SparkSession, analyzer: Analyzer, texts: Sequence[str], keep_stop_words: bool = False) -> dict[str, list[str]]:
+    """The distinct words of each query text, in order, analysed by the same expression as the
+    fields; all texts in one small job."""
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    expr = words("text") if keep_stop_words else analyzer.tokens("text")
+    out: dict[str, list[str]] = {}
+    for r in rows.select("i", expr.alias("t")).collect():
+        seen: list[str] = []
+        for w in r.t or []:
+            if w not in seen:
+                seen.append(w)
+        out[texts[r.i]] = seen
+    return out
+
+
 def analyze_query(spark: SparkSession, analyzer: Analyzer, text: str, keep_stop_words: bool = False) -> list[str]:
-    """The distinct words of a query text, analysed by the same expression as the fields."""
-    expr = words(F.lit(text)) if keep_stop_words else analyzer.tokens(F.lit(text))
-    got = spark.range(1).select(expr.alias("t")).first()
-    seen: list[str] = []
-    for w in got.t or []:
-        if w not in seen:
-            seen.append(w)
-    return seen
+    """The distinct words of one query text."""
+    return analyze_queries(spark, analyzer, [text], keep_stop_words)[text]
 
 
 @dataclass
@@ -63,18 +72,33 @@ class FieldStats:
     df: dict[str, int]
 
 
+def collect_stats(events: DataFrame, specs: dict[str, tuple[Column, Sequence[str]]]) -> dict[str, FieldStats]:
+    """For each named term expression: N (events with a term), mean field length and the df of
+    each given term. One aggregation over the whole table covers every field; its single
+    result row comes back to the driver as the query's constants."""
+    names = list(specs)
+    projected = events.select(*[specs[n][0].alias(f"_t{i}") for i, n in enumerate(names)])
+    aggs = []
+    for i, n in enumerate(names):
+        t = F.col(f"_t{i}")
+        aggs += [F.count_if(F.size(t) > 0).alias(f"n{i}"), F.sum(F.when(F.size(t) > 0, F.size(t))).alias(f"total{i}")]
+        aggs += [
+            F.count_if(F.coalesce(F.array_contains(t, F.lit(term)), F.lit(False))).alias(f"df{i}_{j}")
+            for j, term in enumerate(specs[n][1])
+        ]
+    # The term arrays are projected once below the aggregation and shared by its aggregates.
+    row = projected.agg(*aggs).first()
+    out = {}
+    for i, n in enumerate(names):
+        count = int(row[f"n{i}"] or 0)
+        avgdl = float(row[f"total{i}"]) / count if count else 0.0
+        out[n] = FieldStats(count, avgdl, {term: int(row[f"df{i}_{j}"]) for j, term in enumerate(specs[n][1])})
+    return out
+
+
 def collect_field_stats(events: DataFrame, terms_expr: Column, terms: Sequence[str]) -> FieldStats:
-    """N (events with a term), mean field length and df of each given term, in one aggregation
-    over the whole table; the single result row comes back to the driver as the query's
-    constants."""
-    t = F.col("_t")
-    aggs = [F.count_if(F.size(t) > 0).alias("n"), F.sum(F.when(F.size(t) > 0, F.size(t))).alias("total")]
-    aggs += [F.count_if(F.coalesce(F.array_contains(t, F.lit(term)), F.lit(False))).alias(f"df{i}") for i, term in enumerate(terms)]
-    # The terms are projected once below the aggregation and referenced by every aggregate.
-    row = events.select(terms_expr.alias("_t")).agg(*aggs).first()
-    n = int(row["n"] or 0)
-    avgdl = float(row["total"]) / n if n else 0.0
-    return FieldStats(n, avgdl, {term: int(row[f"df{i}"]) for i, term in enumerate(terms)})
+    """:func:`collect_stats` for a single term expression."""
+    return collect_stats(events, {"field": (terms_expr, terms)})["field"]
 
 
 def term_score(tokens: Column, term: str, df: int, stats: FieldStats) -> Column:
@@ -198,7 +222,7 @@ def best_fields_of(events: DataFrame, analyzer: Analyzer, text: str, boosts: dic
     terms = analyze_query(spark, analyzer, text)
     fields = list(boosts)
     toks = {f: analyzer.tokens(f) for f in fields}
-    stats = {f: collect_field_stats(events, toks[f], terms) for f in fields}
+    stats = collect_stats(events, {f: (toks[f], terms) for f in fields})
     base = with_computed(events, {f"_tok_{f}": toks[f] for f in fields})
     matched = F.lit(False)
     for f in fields:
@@ -372,9 +396,10 @@ FUZZY_CLAUSES = [
 def fuzzy_term_expansion_of(events: DataFrame, analyzer: Analyzer, clauses=FUZZY_CLAUSES) -> DataFrame:
     """Expansions of every clause word to its field's vocabulary."""
     spark = events.sparkSession
+    analysed = analyze_queries(spark, analyzer, [text for _, text, _ in clauses])
     rows = []
     for field, text, _ in clauses:
-        for w in analyze_query(spark, analyzer, text):
+        for w in analysed[text]:
             rows.append((field, w))
     queries = spark.createDataFrame(rows, "field string, query_word string")
     return expand_terms(queries, vocabulary(events, analyzer), ["field"]).select(
@@ -399,13 +424,14 @@ def fuzzy_search_of(events: DataFrame, analyzer: Analyzer, clauses=FUZZY_CLAUSES
         by_word.setdefault((r.field, r.query_word), []).append(r)
     fields = sorted({c[0] for c in clauses})
     toks = {f: analyzer.tokens(f) for f in fields}
-    stats = {f: collect_field_stats(events, toks[f], []) for f in fields}
+    stats = collect_stats(events, {f: (toks[f], []) for f in fields})
+    analysed = analyze_queries(spark, analyzer, [text for _, text, _ in clauses])
     base = with_computed(events, {f"_tok_{f}": toks[f] for f in fields})
     total = F.lit(0.0)
     marked = {f: set() for f in fields}
     for field, text, boost in clauses:
         tok = F.col(f"_tok_{field}")
-        for w in analyze_query(spark, analyzer, text):
+        for w in analysed[text]:
             for r in by_word.get((field, w), []):
                 marked[field].add(r.term)
                 total = total + F.lit(boost * r.weight) * term_score(tok, r.term, r.df_blended, stats[field])
