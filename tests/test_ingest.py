@@ -1,7 +1,9 @@
 """Decoding, quarantine, defaults, upserts and stream replay on made-up records."""
 
+import datetime as dt
 import json
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +152,91 @@ def test_stream_resumes_and_replay_changes_nothing(spark, scratch):
     assert again == second
     replayed = run(f"{scratch}/ckpt-replay")
     assert replayed == second
+
+
+def _is_number(v):
+    return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+
+def _is_time(v):
+    if _is_number(v):
+        return True
+    if isinstance(v, str):
+        try:
+            dt.datetime.fromisoformat(v.replace("Z", "+00:00"))
+            return True
+        except ValueError:
+            return False
+    return False
+
+
+def _message_reason(value):
+    if value is None:
+        return "null_value"
+    try:
+        doc = json.loads(value)
+    except ValueError:
+        doc = None
+    if not isinstance(doc, dict):
+        return "bad_json"
+    if not isinstance(doc.get("id"), str) or doc["id"] == "":
+        return "missing_id"
+    if not (_is_time(doc.get("time")) and _is_time(doc.get("updated"))):
+        return "bad_time"
+    if not all(_is_number(doc.get(c)) for c in ("longitude", "latitude", "depth")):
+        return "bad_coordinates"
+    return None
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_topic_quarantine_matches_python_json(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = duckdb.sql(
+        f"SELECT DISTINCT topic_partition, topic_offset, msg_value FROM '{data_dir}/quake_messages.parquet'"
+    ).fetchall()
+    want = {(p, o): r for p, o, v in rows if (r := _message_reason(v))}
+    got = {(r.topic_partition, r.topic_offset): r.reason for r in ingest.invalid_messages(spark, data_dir).collect()}
+    assert got == want
+
+
+def _feature_reason(f):
+    if not isinstance(f, dict) or not isinstance(f.get("id"), str) or f["id"] == "":
+        return "missing_id"
+    props = f.get("properties") if isinstance(f.get("properties"), dict) else {}
+    if not (_is_number(props.get("time")) and _is_number(props.get("updated"))):
+        return "bad_time"
+    geom = f.get("geometry") if isinstance(f.get("geometry"), dict) else {}
+    coords = geom.get("coordinates")
+    if not isinstance(coords, list) or len(coords) < 3 or not all(_is_number(c) for c in coords[:3]):
+        return "bad_coordinates"
+    return None
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_feed_quarantine_and_defaults_match_python_json(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    pages = duckdb.sql(f"SELECT page_id, http_status, body FROM '{data_dir}/feed_pages.parquet'").fetchall()
+    want_bad, want_type = {}, {}
+    for page_id, status, body in pages:
+        if status != 200:
+            want_bad[(page_id, -1)] = "http_error"
+            continue
+        try:
+            doc = json.loads(body) if body is not None else None
+        except ValueError:
+            doc = None
+        if not isinstance(doc, dict):
+            want_bad[(page_id, -1)] = "bad_body"
+            continue
+        feats = doc.get("features")
+        for pos, f in enumerate(feats if isinstance(feats, list) else []):
+            reason = _feature_reason(f)
+            if reason:
+                want_bad[(page_id, pos)] = reason
+            else:
+                props = f["properties"]
+                want_type[(page_id, pos)] = props.get("type", "earthquake") if "type" in props else "earthquake"
+    got_bad = {(r.page_id, r.position): r.reason for r in ingest.invalid_feed_items(spark, data_dir).collect()}
+    assert got_bad == want_bad
+    got_type = {(r.page_id, r.position): r.type for r in ingest.normalize_features(spark, data_dir).collect()}
+    assert got_type == want_type
