@@ -45,7 +45,8 @@ def top_terms(
     counts = base.groupBy(field).agg(F.count(F.lit(1)).alias(count_name), *metrics)
     order = [F.col(count_name).desc(), F.col(field).asc()]
     top = counts.orderBy(*order).limit(size)
-    total = base.agg(F.count(F.lit(1)).alias("_total"))
+    # The total comes from the grouped counts, whose shuffle Spark reuses: one scan of the input.
+    total = counts.agg(F.sum(count_name).alias("_total"))
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     out = with_scalars(ranked, total)
     out = out.withColumn(

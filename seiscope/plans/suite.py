@@ -45,6 +45,8 @@ def _profile(events: DataFrame, analyzer: Analyzer) -> Response:
 
 def _faceted(events: DataFrame, analyzer: Analyzer) -> Response:
     r = faceted_search_of(events, analyzer)
+    # Five results read the same matches; keep them once for the run.
+    r.matches.persist()
     parts = {"hits": r.hits, "count": r.count, "stats": r.stats, "places": r.places, "histogram": r.histogram}
     return Response(parts, r.matches, r.hits)
 
