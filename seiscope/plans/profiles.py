@@ -345,3 +345,47 @@ SELECT {_REGION_SQL} AS region, CAST(date_trunc('week', time AT TIME ZONE 'UTC')
        count(*) AS n_events, max(magnitude) AS mag_max
 FROM quake_index GROUP BY 1, 2
 """
+
+
+# --- severity over time -----------------------------------------------------------------------
+
+SEVERITY_ORDER = ["minor", "light", "moderate", "major"]
+
+
+def severity_timeline_of(events: DataFrame) -> DataFrame:
+    """Weekly event counts per severity class, every Monday week from the first to the last
+    event week crossed with every class, empty cells at 0: the data behind stacked activity
+    charts. Events without a magnitude have no class and are left out; the class is derived
+    from the magnitude, as in the heatmap."""
+    e = events.where(F.col("magnitude").isNotNull() & F.col("time").isNotNull())
+    counts = e.groupBy(week_start("time").alias("week"), severity("magnitude").alias("severity")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    extent = counts.agg(F.min("week").alias("_lo"), F.max("week").alias("_hi")).where(F.col("_lo").isNotNull())
+    weeks = extent.select(F.explode(F.expr("sequence(_lo, _hi, INTERVAL 7 DAYS)")).alias("week"))
+    classes = F.array(*[F.lit(c) for c in SEVERITY_ORDER])
+    spine = weeks.select("week", F.posexplode(classes).alias("severity_order", "severity"))
+    out = spine.join(counts, ["week", "severity"], "left")
+    return out.select(
+        "week",
+        "severity",
+        F.col("severity_order").cast("int").alias("severity_order"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_events"),
+    ).orderBy("week", "severity_order")
+
+
+def severity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return severity_timeline_of(load_index(spark, data_dir))
+
+
+SEVERITY_TIMELINE_SQL = """
+WITH c AS (SELECT CAST(date_trunc('week', time AT TIME ZONE 'UTC') AS DATE) AS week,
+                  CASE WHEN magnitude >= 7 THEN 'major' WHEN magnitude >= 5 THEN 'moderate'
+                       WHEN magnitude >= 3 THEN 'light' ELSE 'minor' END AS severity, count(*) AS n
+           FROM quake_index WHERE magnitude IS NOT NULL AND time IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM c),
+k(severity, severity_order) AS (VALUES ('minor', 0), ('light', 1), ('moderate', 2), ('major', 3))
+SELECT w.week, k.severity, k.severity_order, coalesce(c.n, 0) AS n_events
+FROM w CROSS JOIN k LEFT JOIN c ON c.week = w.week AND c.severity = k.severity
+ORDER BY w.week, k.severity_order
+"""
