@@ -56,14 +56,13 @@ class Analyzer:
     def from_table(cls, stop_words: DataFrame) -> Analyzer:
         return cls(load_stop_words(stop_words))
 
-    def _stop_array(self) -> Column:
-        return F.array(*[F.lit(w) for w in self.stop_words]) if self.stop_words else F.array().cast("array<string>")
-
     def remove_stop_words(self, tokens: Column) -> Column:
+        """Drop stop words, keeping order and repeats. The membership test is an IN list, which
+        Spark turns into a hash-set lookup."""
         if not self.stop_words:
             return tokens
-        stop = self._stop_array()
-        return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+        stop = self.stop_words
+        return F.filter(tokens, lambda t: ~t.isin(*stop))
 
     def tokens(self, text: str | Column) -> Column:
         """Lowercased words without stop words, in order, repeats kept."""
