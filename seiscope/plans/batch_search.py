@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seiscope.operators.fuzzy import expand_terms
-from seiscope.operators.text import PIECE_PATTERN, Analyzer, bm25, field_statistics, ngrams, postings, words
+from seiscope.operators.text import PIECE_PATTERN, Analyzer, bm25, field_statistics, ngrams, postings, term_presence, words
 from seiscope.plans.common import load_index, load_saved_searches, load_stop_words
 from seiscope.plans.search import vocabulary
 
@@ -68,7 +68,9 @@ def _matching_postings(events: DataFrame, analyzer: Analyzer, terms: DataFrame)
 def saved_search_match_counts_of(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Per saved search, the stored events it matches under its mode, fields and magnitude bound."""
     terms = materialized_terms(searches, events, analyzer)
-    post = postings(events, analyzer, fields=SEARCH_FIELDS, carry=["magnitude"])
+    # The forms the requests use (at most four) decide which term tables are built.
+    forms = [r.field for r in terms.select("field").distinct().collect()]
+    post = term_presence(events, analyzer, forms, fields=SEARCH_FIELDS, carry=["magnitude"])
     bounds = searches.select("search_id", "min_magnitude")
     hits = (
         terms.select("search_id", "field", "term")
