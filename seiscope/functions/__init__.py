@@ -1,6 +1,8 @@
 """Scalar Column functions. All are built-in Spark expressions, so they stay in generated code."""
 
 from seiscope.functions.events import (
+    band,
+    classify,
     depth_band,
     depth_band_order,
     extract_region,
@@ -21,6 +23,8 @@ from seiscope.functions.numeric import exact_avg, round_half_away
 from seiscope.functions.time import epoch_ms_to_iso, month_start, parse_time, utc_date, week_start
 
 __all__ = [
+    "band",
+    "classify",
     "depth_band",
     "depth_band_order",
     "epoch_ms_to_iso",

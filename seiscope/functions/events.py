@@ -21,13 +21,31 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def classify(value: str | Column, thresholds: list[tuple[float, str]], floor: str) -> Column:
+    """Label of the first ``(lower bound, label)`` whose bound the value reaches, checked in the
+    given (descending) order; ``floor`` below all of them; null for a null value."""
+    v = _col(value)
+    expr = F.when(v.isNull(), F.lit(None).cast("string"))
+    for bound, label in thresholds:
+        expr = expr.when(v >= bound, F.lit(label))
+    return expr.otherwise(F.lit(floor))
+
+
+def band(value: str | Column, edges: list[tuple[float, str]], last: str) -> tuple[Column, Column]:
+    """Label and ordinal of the first ``(upper bound, label)`` the value is below, checked in
+    ascending order; ``last`` (ordinal ``len(edges)``) above all; nulls stay null."""
+    v = _col(value)
+    label = F.when(v.isNull(), F.lit(None).cast("string"))
+    order = F.when(v.isNull(), F.lit(None).cast("int"))
+    for i, (upper, name) in enumerate(edges):
+        label = label.when(v < upper, F.lit(name))
+        order = order.when(v < upper, F.lit(i))
+    return label.otherwise(F.lit(last)), order.otherwise(F.lit(len(edges)))
+
+
 def severity(magnitude: str | Column) -> Column:
     """Severity class of a magnitude; null when the magnitude is null."""
-    m = _col(magnitude)
-    expr = F.when(m.isNull(), F.lit(None).cast("string"))
-    for bound, label in SEVERITY_CLASSES:
-        expr = expr.when(m >= bound, F.lit(label))
-    return expr.otherwise(F.lit(SEVERITY_FLOOR))
+    return classify(magnitude, SEVERITY_CLASSES, SEVERITY_FLOOR)
 
 
 def geo_point(lat: str | Column, lon: str | Column) -> Column:
@@ -55,17 +73,9 @@ def extract_region(place: str | Column) -> Column:
 
 def depth_band(depth: str | Column) -> Column:
     """Depth band label; negative depths fall in the first band, null stays null."""
-    d = _col(depth)
-    expr = F.when(d.isNull(), F.lit(None).cast("string"))
-    for upper, label in DEPTH_BANDS:
-        expr = expr.when(d < upper, F.lit(label))
-    return expr.otherwise(F.lit(DEPTH_BAND_LAST))
+    return band(depth, DEPTH_BANDS, DEPTH_BAND_LAST)[0]
 
 
 def depth_band_order(depth: str | Column) -> Column:
     """Ordinal of :func:`depth_band`, 0 for the shallowest."""
-    d = _col(depth)
-    expr = F.when(d.isNull(), F.lit(None).cast("int"))
-    for i, (upper, _) in enumerate(DEPTH_BANDS):
-        expr = expr.when(d < upper, F.lit(i))
-    return expr.otherwise(F.lit(len(DEPTH_BANDS)))
+    return band(depth, DEPTH_BANDS, DEPTH_BAND_LAST)[1]

@@ -2,7 +2,9 @@
 
 from seiscope.sources.sinks import export_table, to_messages, write_csv, write_json, write_messages
 from seiscope.sources.tables import (
+    create_table,
     load_with_fallback,
+    read_geojson,
     read_json,
     read_table,
     table_path,
@@ -10,6 +12,8 @@ from seiscope.sources.tables import (
 )
 
 __all__ = [
+    "create_table",
+    "read_geojson",
     "export_table",
     "load_with_fallback",
     "read_json",

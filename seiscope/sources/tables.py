@@ -101,3 +101,28 @@ def load_with_fallback(
     except Exception:
         df = fallback()
     return validate(df, required)
+
+
+def read_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """GeoJSON FeatureCollection files (one collection per file, any size): one row per
+    feature with its file, 0-based position and the feature as a variant. A collection
+    without ``features`` gives no rows; an unreadable file gives none either."""
+    files = spark.read.option("wholetext", True).text(path).select(
+        F.input_file_name().alias("source"), F.try_parse_json("value").alias("_doc")
+    )
+    feats = F.try_variant_get(F.col("_doc"), "$.features", "array<variant>")
+    return files.select("source", F.posexplode(feats).alias("position", "feature"))
+
+
+def create_table(df: DataFrame, target: str, schema: T.StructType, time_column: str = "time") -> str:
+    """Write ``df`` as a new typed table at ``target`` (a new folder: each version of a table
+    gets its own, so nothing already stored is deleted).
+
+    Every schema field is cast with ``try_cast`` (a value that does not fit reads as null) and
+    the table is partitioned by the UTC month of ``time_column``, so time-range scans read
+    only the months they need.
+    """
+    cols = [F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    typed = df.select(*cols).withColumn("month", F.date_format(F.col(time_column), "yyyy-MM"))
+    typed.write.mode("errorifexists").partitionBy("month").parquet(target)
+    return target

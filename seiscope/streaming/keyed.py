@@ -1,14 +1,16 @@
 """A keyed table fed by micro-batches, on plain Parquet.
 
-Plain Parquet has no MERGE. Each micro-batch writes its rows into its own folder named by batch
-id with overwrite, so a batch retried after a failure replaces exactly what it wrote before and
-a replay changes nothing. Reading resolves the newest row per key across all batch folders by
-the arrival columns; ``compact`` writes that resolution as a snapshot that later reads start
-from, which cuts the growing list of batch folders.
+Plain Parquet has no MERGE. Each micro-batch writes its rows into a new folder below its batch
+id (one per attempt), and nothing written is ever deleted. A batch retried after a failure, or
+replayed, writes the same rows again; reading resolves the newest row per key across all
+folders by the arrival columns, and identical copies resolve to the same row, so a replay
+changes nothing. Spark commits each folder atomically, so a failed attempt leaves no rows.
+``compact`` writes the resolved table as a snapshot.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,20 +35,22 @@ class KeyedChangeLog:
         return f"{self.path}/changes"
 
     def batch_path(self, batch_id: int) -> str:
-        return f"{self.changes_path}/{BATCH_COLUMN}={int(batch_id)}"
+        return f"{self.changes_path}/{BATCH_COLUMN}={int(batch_id)}/attempt={uuid.uuid4().hex}"
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's rows; idempotent for a given batch id."""
-        rows.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        """Write one micro-batch's rows into a new attempt folder of its batch."""
+        rows.write.mode("errorifexists").parquet(self.batch_path(batch_id))
 
     def read_changes(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+        with_batch = T.StructType(
+            list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType()), T.StructField("attempt", T.StringType())]
+        )
         try:
-            return spark.read.schema(with_batch).parquet(self.changes_path)
+            return spark.read.schema(with_batch).parquet(self.changes_path).drop("attempt")
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
-            return spark.createDataFrame([], with_batch)
+            return spark.createDataFrame([], with_batch).drop("attempt")
 
     def table(self, spark: SparkSession, schema: T.StructType, columns: Sequence[str] | None = None) -> DataFrame:
         """The newest row per key over every batch written so far (batch id breaks ties)."""

@@ -6,6 +6,8 @@ events are stored whatever their event time, and the newest arrival per id wins.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,7 @@ CHANGE_SCHEMA = T.StructType(
 
 def topic_batch_writer(table: KeyedChangeLog, quarantine_path: str):
     """The foreachBatch function: decode, enrich, thin to one row per id, write the batch's
-    rows and its quarantine under the batch id (a retried batch overwrites its own output)."""
+    rows and its quarantine under the batch id (a retried batch writes identical rows)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = msg_ops.parse_messages(batch).persist()
@@ -35,7 +37,7 @@ def topic_batch_writer(table: KeyedChangeLog, quarantine_path: str):
         bad = parsed.where(F.col("reason").isNotNull()).select(*msg_ops.RECORD_KEY, "msg_key", "reason").dropDuplicates(
             msg_ops.RECORD_KEY
         )
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={int(batch_id)}")
+        bad.write.mode("errorifexists").parquet(f"{quarantine_path}/batch={int(batch_id)}/attempt={uuid.uuid4().hex}")
         parsed.unpersist()
 
     return write
@@ -70,7 +72,9 @@ def drain_count_of(spark: SparkSession, stream: DataFrame, out: str) -> DataFram
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*msg_ops.RECORD_KEY).write.mode("overwrite").parquet(f"{out}/records/batch={int(batch_id)}")
+        batch.select(*msg_ops.RECORD_KEY).write.mode("errorifexists").parquet(
+            f"{out}/records/batch={int(batch_id)}/attempt={uuid.uuid4().hex}"
+        )
 
     query = (
         stream.writeStream.foreachBatch(write)
@@ -79,7 +83,9 @@ def drain_count_of(spark: SparkSession, stream: DataFrame, out: str) -> DataFram
         .start()
     )
     query.awaitTermination()
-    keys = spark.read.schema("topic_partition int, topic_offset bigint, batch bigint").parquet(f"{out}/records")
+    keys = spark.read.schema("topic_partition int, topic_offset bigint, batch bigint, attempt string").parquet(
+        f"{out}/records"
+    )
     return (
         keys.select(*msg_ops.RECORD_KEY)
         .distinct()

@@ -148,3 +148,12 @@ def test_upsert_takes_last_arrival_whole_row(spark):
     )
     got = {r.id: (r.v, r.s) for r in upsert(cur, chg, "id", "off", ["id", "v", "s"]).collect()}
     assert got == {"a": (None, "second"), "b": (2.0, "keep")}
+
+
+def test_classify_and_band_generic(spark):
+    from seiscope.functions import band, classify
+
+    df = spark.createDataFrame([(None,), (-5.0,), (4.0,), (12.0,)], "v double")
+    lab, order = band("v", [(0.0, "neg"), (10.0, "low")], "high")
+    got = [(r[0], r[1], r[2]) for r in df.select(classify("v", [(10.0, "big"), (0.0, "small")], "tiny"), lab, order).collect()]
+    assert got == [(None, None, None), ("tiny", "neg", 0), ("small", "low", 1), ("big", "high", 2)]

@@ -240,3 +240,25 @@ def test_feed_quarantine_and_defaults_match_python_json(spark, data_root, folder
     assert got_bad == want_bad
     got_type = {(r.page_id, r.position): r.type for r in ingest.normalize_features(spark, data_dir).collect()}
     assert got_type == want_type
+
+
+def test_geojson_files_and_typed_table(spark, scratch):
+    from seiscope.schema import INDEX_SCHEMA
+    from seiscope.sources.tables import create_table, read_geojson
+
+    # Made-up feed files: one collection with two features, one without features, one broken.
+    with open(f"{scratch}/a.json", "w") as fh:
+        json.dump({"type": "FeatureCollection", "features": FEATURES[:2]}, fh)
+    with open(f"{scratch}/b.json", "w") as fh:
+        json.dump({"type": "FeatureCollection"}, fh)
+    with open(f"{scratch}/c.json", "w") as fh:
+        fh.write('{"features": [')
+    rows = read_geojson(spark, f"{scratch}/*.json").collect()
+    assert sorted(r.position for r in rows) == [0, 1]
+    events = spark.createDataFrame(
+        [("x1", "2.5", "2025-09-05T01:18:10Z"), ("x2", "bad", "2025-10-01T00:00:00Z")],
+        "id string, magnitude string, time string",
+    )
+    path = create_table(events, f"{scratch}/table", INDEX_SCHEMA)
+    back = {r.id: (r.magnitude, r.month) for r in spark.read.parquet(path).collect()}
+    assert back == {"x1": (2.5, "2025-09"), "x2": (None, "2025-10")}
