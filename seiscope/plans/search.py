@@ -154,10 +154,14 @@ def build_postings_of(events: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the postings of the four searchable forms, store them sorted by field and term
-    below the shared folder for reuse, and return them read back."""
+    below the shared folder for reuse, and return them read back.
+
+    The range partitioning includes the event id, so a term held by a large share of events is
+    split over several files instead of one task, while the files stay in (field, term) order.
+    """
     post = build_postings_of(load_index(spark, data_dir), _analyzer(spark, data_dir))
     path = new_output_dir(spark, "postings")
-    post.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id").write.parquet(path)
+    post.repartitionByRange("field", "term", "id").sortWithinPartitions("field", "term", "id").write.parquet(path)
     return spark.read.parquet(path)
 
 
