@@ -124,9 +124,13 @@ def batch_saved_searches_of(searches: DataFrame, events: DataFrame, analyzer: An
         *[terms_of(f).alias(f"_{f}_words") for f in SEARCH_FIELDS],
         *[terms_of(f"{f}.ngram").alias(f"_{f}_grams") for f in SEARCH_FIELDS],
     )
-    # The per-request limit runs before the shuffle as a partial group limit.
+    # A literal bound (the largest top_k) lets Spark cut each request's candidates before the
+    # shuffle with a partial window group limit, so a request matching a large share of events
+    # is never sorted whole in one task; the per-request top_k is applied after it.
+    max_k = searches.agg(F.max("top_k")).first()[0] or 0
     w = Window.partitionBy("search_id").orderBy(F.col("score").desc(), F.col("id").asc())
-    top = per_event.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.col("top_k"))
+    ranked = per_event.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(int(max_k)))
+    top = ranked.where(F.col("rank") <= F.col("top_k"))
     hits = top.join(events.select("id", "place", "title", "magnitude", "time"), "id")
     return hits.select(
         "search_id", "rank", "id", "score", "magnitude", "time", "place", "title",
