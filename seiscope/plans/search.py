@@ -4,7 +4,8 @@ highlighting, and per-term statistics.
 Ranking is BM25 (k1 = 1.2, b = 0.75) per field, with collection statistics over the whole
 table and computed before any filter. A query's statistics are one global aggregation (a
 partial count per task, one row back); matching and scoring are then row-local expressions, so
-a search is one scan plus one small aggregation and never shuffles the table.
+a search is one scan plus one small aggregation; a large table is never shuffled (a small one
+is only spread over the cores first).
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from seiscope.operators.text import (
     Analyzer,
     bm25,
     count_of,
+    explode_term_counts,
     field_statistics,
     highlight,
     marked_count,
     ngrams,
     postings,
-    explode_term_counts,
     term_statistics,
     words,
 )

@@ -262,3 +262,55 @@ def test_geojson_files_and_typed_table(spark, scratch):
     path = create_table(events, f"{scratch}/table", INDEX_SCHEMA)
     back = {r.id: (r.magnitude, r.month) for r in spark.read.parquet(path).collect()}
     assert back == {"x1": (2.5, "2025-09"), "x2": (None, "2025-10")}
+
+
+def test_live_feed_stream_restarts_without_skips_or_repeats(spark, scratch):
+    from seiscope.streaming.feed_stream import ARRIVAL as FEED_ARRIVAL
+    from seiscope.streaming.feed_stream import LIVE_COLUMNS, LIVE_SCHEMA, run_live_feed
+    from seiscope.streaming.sources import feed_page_stream
+
+    src = f"{scratch}/pages"
+    ts = F.lit("2026-01-27T00:00:00Z").cast("timestamp")
+
+    def land(rows, name):
+        df = spark.createDataFrame(rows, "page_id bigint, phase string, http_status int, body string")
+        df.select(
+            "page_id", ts.alias("requested_at"), "phase", ts.alias("range_start"), ts.alias("range_end"),
+            F.lit(1.0).alias("min_magnitude"), "http_status", "body",
+        ).coalesce(1).write.parquet(f"{src}/{name}")
+
+    def run():
+        stream = spark.readStream.schema(FEED_PAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+        run_live_feed(stream, f"{scratch}/table", f"{scratch}/ckpt", available_now=True).awaitTermination()
+        table = KeyedChangeLog(f"{scratch}/table", "id", FEED_ARRIVAL).table(spark, LIVE_SCHEMA, LIVE_COLUMNS)
+        return {r.id: r.magnitude for r in table.collect()}
+
+    land([PAGES[0], PAGES[1]], "a")
+    # page 1 is a history page and page 2 a failed poll: nothing live yet
+    assert run() == {}
+    land([PAGES[4], (6, "live", 200, PAGES[0][3])], "b")
+    assert run() == {"f1": 2.5}
+    assert run() == {"f1": 2.5}
+
+
+def test_drain_counts_each_record_once(spark, scratch):
+    from seiscope.streaming.topic_stream import drain_count_of
+
+    src = f"{scratch}/topic"
+    _write_messages(spark, MESSAGES[:7], f"{src}/part-1")
+    _write_messages(spark, MESSAGES[:3] + MESSAGES[7:], f"{src}/part-2")
+    stream = message_stream(spark, src, file_glob="*.parquet", recursive=True, max_files_per_trigger=1)
+    got = {r.topic_partition: (r.n_records, r.min_offset, r.max_offset) for r in drain_count_of(spark, stream, f"{scratch}/drain").collect()}
+    assert got == {0: (7, 0, 6), 1: (6, 0, 5)}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_stream_equals_batch(spark, data_root, folder):
+    from seiscope.plans.common import load_messages
+    from seiscope.streaming.topic_stream import ingest_topic_stream
+
+    data_dir = f"{data_root}/{folder}"
+    streamed = {r.id: tuple(r) for r in ingest_topic_stream(spark, data_dir).collect()}
+    empty = spark.createDataFrame([], CHANGE_SCHEMA).select(*INDEX_COLUMNS)
+    batch = {r.id: tuple(r) for r in ingest.merge_topic_into_index_of(empty, load_messages(spark, data_dir)).collect()}
+    assert streamed == batch
