@@ -1,0 +1,199 @@
+"""Composable search clauses that compile to Spark Columns.
+
+A clause yields two Columns for each event: whether it matches and what it adds to the score.
+``search`` gathers the collection statistics every word clause needs in one aggregation over
+the whole table (before any filter), computes each searched field's tokens once per row, and
+returns the top hits. Clauses:
+
+* ``Match(field, text, boost)``: any analysed word of the text in the field; BM25 summed.
+* ``MultiMatch(text, {field: boost})``: best fields, the largest boosted field score.
+* ``Term(column, value)``, ``Range(column, gte=..., lt=...)``: exact predicates, no score.
+* ``Boosted(predicate, boost)``: a flat bonus when the predicate holds; always matches.
+* ``Bool(must, filter, should, minimum_should_match)``: ``must`` and ``filter`` are required,
+  only ``must`` and ``should`` score, and at least ``minimum_should_match`` should-clauses
+  must match (1 when there is no must or filter clause and it is not given).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seiscope.operators.rows import with_computed
+from seiscope.operators.text import Analyzer, bm25, count_of
+
+
+@dataclass
+class _Context:
+    analyzer: Analyzer
+    terms: dict[str, list[str]]  # query text -> analysed words
+    n_docs: dict[str, int]
+    avgdl: dict[str, float]
+    df: dict[tuple[str, str], int]
+
+
+def _tokens(f: str) -> Column:
+    return F.col(f"_tok_{f}")
+
+
+class Clause:
+    def texts(self) -> list[tuple[str, str]]:
+        """(field, text) pairs whose statistics the clause needs."""
+        return []
+
+    def compile(self, ctx: _Context) -> tuple[Column, Column]:
+        raise NotImplementedError
+
+
+@dataclass
+class Match(Clause):
+    field: str
+    text: str
+    boost: float = 1.0
+
+    def texts(self):
+        return [(self.field, self.text)]
+
+    def compile(self, ctx):
+        tok = _tokens(self.field)
+        words = ctx.terms[self.text]
+        if not words:
+            return F.lit(False), F.lit(0.0)
+        n, avgdl = float(ctx.n_docs[self.field]), ctx.avgdl[self.field]
+        parts = []
+        for w in words:
+            tf = count_of(tok, w)
+            s = bm25(tf.cast("double"), F.lit(float(ctx.df[(self.field, w)])), F.lit(n), F.lit(avgdl), F.size(tok).cast("double"))
+            parts.append(F.when(tf > 0, s).otherwise(F.lit(0.0)))
+        matched = F.coalesce(F.arrays_overlap(tok, F.array(*[F.lit(w) for w in words])), F.lit(False))
+        return matched, F.lit(self.boost) * sum(parts[1:], parts[0])
+
+
+@dataclass
+class MultiMatch(Clause):
+    text: str
+    boosts: dict[str, float]
+
+    def texts(self):
+        return [(f, self.text) for f in self.boosts]
+
+    def compile(self, ctx):
+        compiled = [Match(f, self.text, b).compile(ctx) for f, b in self.boosts.items()]
+        matched = F.lit(False)
+        for m, _ in compiled:
+            matched = matched | m
+        scores = [s for _, s in compiled]
+        return matched, F.greatest(*scores) if len(scores) > 1 else scores[0]
+
+
+@dataclass
+class Term(Clause):
+    column: str
+    value: object
+
+    def compile(self, ctx):
+        return F.coalesce(F.col(self.column) == F.lit(self.value), F.lit(False)), F.lit(0.0)
+
+
+@dataclass
+class Range(Clause):
+    column: str
+    gte: float | None = None
+    gt: float | None = None
+    lte: float | None = None
+    lt: float | None = None
+
+    def compile(self, ctx):
+        c = F.col(self.column)
+        cond = c.isNotNull()
+        for bound, op in ((self.gte, c.__ge__), (self.gt, c.__gt__), (self.lte, c.__le__), (self.lt, c.__lt__)):
+            if bound is not None:
+                cond = cond & op(F.lit(bound))
+        return F.coalesce(cond, F.lit(False)), F.lit(0.0)
+
+
+@dataclass
+class Boosted(Clause):
+    predicate: Column
+    boost: float
+
+    def compile(self, ctx):
+        return F.lit(True), F.when(F.coalesce(self.predicate, F.lit(False)), F.lit(self.boost)).otherwise(F.lit(0.0))
+
+
+@dataclass
+class Bool(Clause):
+    must: Sequence[Clause] = field(default_factory=list)
+    filter: Sequence[Clause] = field(default_factory=list)
+    should: Sequence[Clause] = field(default_factory=list)
+    minimum_should_match: int | None = None
+
+    def texts(self):
+        return [t for c in (*self.must, *self.filter, *self.should) for t in c.texts()]
+
+    def compile(self, ctx):
+        matched, score = F.lit(True), F.lit(0.0)
+        for c in self.must:
+            m, s = c.compile(ctx)
+            matched, score = matched & m, score + s
+        for c in self.filter:
+            matched = matched & c.compile(ctx)[0]
+        msm = self.minimum_should_match
+        if msm is None:
+            msm = 0 if (self.must or self.filter) else 1
+        hits = F.lit(0)
+        for c in self.should:
+            m, s = c.compile(ctx)
+            hits = hits + m.cast("int")
+            score = score + F.when(m, s).otherwise(F.lit(0.0))
+        return matched & (hits >= F.lit(msm)), score
+
+
+def prepare(events: DataFrame, analyzer: Analyzer, query: Clause) -> tuple[DataFrame, _Context]:
+    """Analyse the query texts, compute each searched field's tokens once per row, and collect
+    every needed statistic in one aggregation over the whole table."""
+    spark = events.sparkSession
+    pairs = query.texts()
+    texts = sorted({t for _, t in pairs})
+    fields = sorted({f for f, _ in pairs})
+    terms: dict[str, list[str]] = {}
+    if texts:
+        rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+        for r in rows.select("i", analyzer.tokens("text").alias("t")).collect():
+            terms[texts[r.i]] = list(dict.fromkeys(r.t or []))
+    base = with_computed(events, {f"_tok_{f}": analyzer.tokens(f) for f in fields}) if fields else events
+    wanted = sorted({(f, w) for f, t in pairs for w in terms[t]})
+    n_docs, avgdl, df = {}, {}, {}
+    if fields:
+        aggs = []
+        for i, f in enumerate(fields):
+            tok = _tokens(f)
+            aggs += [F.count_if(F.size(tok) > 0).alias(f"n{i}"), F.sum(F.when(F.size(tok) > 0, F.size(tok))).alias(f"s{i}")]
+        aggs += [F.count_if(F.coalesce(F.array_contains(_tokens(f), F.lit(w)), F.lit(False))).alias(f"d{j}") for j, (f, w) in enumerate(wanted)]
+        row = base.select(*[_tokens(f) for f in fields]).agg(*aggs).first()
+        for i, f in enumerate(fields):
+            n_docs[f] = int(row[f"n{i}"] or 0)
+            avgdl[f] = float(row[f"s{i}"]) / n_docs[f] if n_docs[f] else 0.0
+        df = {fw: int(row[f"d{j}"]) for j, fw in enumerate(wanted)}
+    return base, _Context(analyzer, terms, n_docs, avgdl, df)
+
+
+def search(
+    events: DataFrame,
+    analyzer: Analyzer,
+    query: Clause,
+    size: int,
+    fields: Sequence[str] = (),
+    sort: Sequence[Column] | None = None,
+) -> DataFrame:
+    """Top ``size`` matching events with ``score`` and the listed ``fields``; ordered by score
+    then id, or by ``sort`` (then id) when given. The cut is a distributed top-k."""
+    base, ctx = prepare(events, analyzer, query)
+    matched, score = query.compile(ctx)
+    hits = base.where(matched).withColumn("score", score)
+    order = list(sort) if sort is not None else [F.col("score").desc()]
+    cols = ["id", "score", *fields]
+    return hits.orderBy(*order, F.col("id").asc()).limit(size).select(*cols)

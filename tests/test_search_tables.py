@@ -82,3 +82,23 @@ def test_fuzzy_search_matches_python(spark, table):
     want = [(i, round(-s, 9)) for s, i in scored[:20]]
     got = [(h.id, round(h.score, 9)) for h in search.fuzzy_search(spark, data_dir).collect()]
     assert got == want
+
+
+def test_clause_api_reproduces_ranked_search(spark, table, data_root):
+    from pyspark.sql import functions as F
+
+    from seiscope.operators.query import Bool, Boosted, MultiMatch, Range, Term
+    from seiscope.operators.query import search as run_query
+    from seiscope.operators.text import Analyzer
+    from seiscope.plans.common import load_index, load_stop_words
+
+    data_dir = table[0]
+    analyzer = Analyzer.from_table(load_stop_words(spark, data_dir))
+    query = Bool(
+        must=[MultiMatch("California", {"place": 3.0, "title": 2.0})],
+        filter=[Range("magnitude", gte=2.5), Term("type", "earthquake")],
+        should=[Boosted(F.col("magnitude") >= 4.5, 2.0), Boosted(F.col("tsunami") == 1, 3.0)],
+    )
+    got = run_query(load_index(spark, data_dir), analyzer, query, 15, sort=[F.col("score").desc(), F.col("magnitude").desc()])
+    want = [(h.id, round(h.score, 9)) for h in search.ranked_search(spark, data_dir).collect()]
+    assert [(h.id, round(h.score, 9)) for h in got.collect()] == want
