@@ -6,9 +6,13 @@ the whole table (before any filter), computes each searched field's tokens once
 returns the top hits. Clauses:
 
 * ``Match(field, text, boost)``: any analysed word of the text in the field; BM25 summed.
+* ``FuzzyMatch(field, text, boost)``: each word expanded to field words within the automatic
+  edit distance (at most 50, nearest first), weighted, scored with the expansions' largest df.
 * ``MultiMatch(text, {field: boost})``: best fields, the largest boosted field score.
 * ``Term(column, value)``, ``Range(column, gte=..., lt=...)``: exact predicates, no score.
 * ``Boosted(predicate, boost)``: a flat bonus when the predicate holds; always matches.
+* ``FunctionScore(query, column, factor, missing)``: the query's score times
+  sqrt(factor * column), a missing value counting as ``missing``.
 * ``Bool(must, filter, should, minimum_should_match)``: ``must`` and ``filter`` are required,
   only ``must`` and ``should`` score, and at least ``minimum_should_match`` should-clauses
   must match (1 when there is no must or filter clause and it is not given).
@@ -33,6 +37,7 @@ class _Context:
     n_docs: dict[str, int]
     avgdl: dict[str, float]
     df: dict[tuple[str, str], int]
+    expansions: dict[tuple[str, str], list] = field(default_factory=dict)  # (field, word) -> rows
 
 
 def _tokens(f: str) -> Column:
@@ -44,6 +49,10 @@ class Clause:
         """(field, text) pairs whose statistics the clause needs."""
         return []
 
+    def fuzzy_texts(self) -> list[tuple[str, str]]:
+        """(field, text) pairs whose words must be expanded to the field vocabulary."""
+        return []
+
     def compile(self, ctx: _Context) -> tuple[Column, Column]:
         raise NotImplementedError
 
@@ -72,6 +81,53 @@ class Match(Clause):
         return matched, F.lit(self.boost) * sum(parts[1:], parts[0])
 
 
+@dataclass
+class FuzzyMatch(Clause):
+    field: str
+    text: str
+    boost: float = 1.0
+
+    def texts(self):
+        return [(self.field, self.text)]
+
+    def fuzzy_texts(self):
+        return [(self.field, self.text)]
+
+    def compile(self, ctx):
+        tok = _tokens(self.field)
+        n, avgdl = float(ctx.n_docs[self.field]), ctx.avgdl[self.field]
+        parts, marked = [], []
+        for w in ctx.terms[self.text]:
+            for e in ctx.expansions.get((self.field, w), []):
+                tf = count_of(tok, e.term)
+                s = bm25(tf.cast("double"), F.lit(float(e.df_blended)), F.lit(n), F.lit(avgdl), F.size(tok).cast("double"))
+                parts.append(F.lit(self.boost * e.weight) * F.when(tf > 0, s).otherwise(F.lit(0.0)))
+                marked.append(e.term)
+        if not parts:
+            return F.lit(False), F.lit(0.0)
+        matched = F.coalesce(F.arrays_overlap(tok, F.array(*[F.lit(t) for t in sorted(set(marked))])), F.lit(False))
+        return matched, sum(parts[1:], parts[0])
+
+
+@dataclass
+class FunctionScore(Clause):
+    query: Clause
+    column: str
+    factor: float = 1.0
+    missing: float = 1.0
+
+    def texts(self):
+        return self.query.texts()
+
+    def fuzzy_texts(self):
+        return self.query.fuzzy_texts()
+
+    def compile(self, ctx):
+        matched, score = self.query.compile(ctx)
+        value = F.coalesce(F.col(self.column).cast("double"), F.lit(self.missing))
+        return matched, score * F.sqrt(F.lit(self.factor) * value)
+
+
 @dataclass
 class MultiMatch(Clause):
     text: str
@@ -134,6 +190,9 @@ class Bool(Clause):
     def texts(self):
         return [t for c in (*self.must, *self.filter, *self.should) for t in c.texts()]
 
+    def fuzzy_texts(self):
+        return [t for c in (*self.must, *self.filter, *self.should) for t in c.fuzzy_texts()]
+
     def compile(self, ctx):
         matched, score = F.lit(True), F.lit(0.0)
         for c in self.must:
@@ -178,7 +237,21 @@ def prepare(events: DataFrame, analyzer: Analyzer, query: Clause) -> tuple[DataF
             n_docs[f] = int(row[f"n{i}"] or 0)
             avgdl[f] = float(row[f"s{i}"]) / n_docs[f] if n_docs[f] else 0.0
         df = {fw: int(row[f"d{j}"]) for j, fw in enumerate(wanted)}
-    return base, _Context(analyzer, terms, n_docs, avgdl, df)
+    expansions: dict[tuple[str, str], list] = {}
+    fuzzy = query.fuzzy_texts()
+    if fuzzy:
+        from seiscope.operators.fuzzy import expand_terms
+
+        words = sorted({(f, w) for f, t in fuzzy for w in terms[t]})
+        vocab = base.select(
+            F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.array_distinct(_tokens(f)).alias("t")) for f in fields])).alias("_v")
+        ).select(F.col("_v.field").alias("field"), F.explode("_v.t").alias("term"))
+        vocab = vocab.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+        asked = spark.createDataFrame(words, "field string, query_word string")
+        # At most 50 expansions per word: a bounded list, read into the plan as constants.
+        for r in expand_terms(asked, vocab, ["field"]).collect():
+            expansions.setdefault((r.field, r.query_word), []).append(r)
+    return base, _Context(analyzer, terms, n_docs, avgdl, df, expansions)
 
 
 def search(

@@ -102,3 +102,26 @@ def test_clause_api_reproduces_ranked_search(spark, table, data_root):
     got = run_query(load_index(spark, data_dir), analyzer, query, 15, sort=[F.col("score").desc(), F.col("magnitude").desc()])
     want = [(h.id, round(h.score, 9)) for h in search.ranked_search(spark, data_dir).collect()]
     assert [(h.id, round(h.score, 9)) for h in got.collect()] == want
+
+
+def test_clause_api_reproduces_fuzzy_search(spark, table):
+    from seiscope.operators.query import Bool, FunctionScore, FuzzyMatch, Range
+    from seiscope.operators.query import search as run_query
+    from seiscope.operators.text import Analyzer
+    from seiscope.plans.common import load_index, load_stop_words
+
+    data_dir = table[0]
+    analyzer = Analyzer.from_table(load_stop_words(spark, data_dir))
+    inner = Bool(
+        filter=[Range("magnitude", gte=1.5)],
+        should=[
+            FuzzyMatch("place", "california", 2.0),
+            FuzzyMatch("place", "alaska", 1.5),
+            FuzzyMatch("place", "oklahoma", 1.0),
+            FuzzyMatch("title", "seismic earthquake", 1.2),
+        ],
+        minimum_should_match=1,
+    )
+    got = run_query(load_index(spark, data_dir), analyzer, FunctionScore(inner, "magnitude", 1.2), 20)
+    want = [(h.id, round(h.score, 9)) for h in search.fuzzy_search(spark, data_dir).collect()]
+    assert [(h.id, round(h.score, 9)) for h in got.collect()] == want
