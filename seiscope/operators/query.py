@@ -3,11 +3,14 @@
 A clause yields two Columns for each event: whether it matches and what it adds to the score.
 ``search`` gathers the collection statistics every word clause needs in one aggregation over
 the whole table (before any filter), computes each searched field's tokens once per row, and
-returns the top hits. Clauses:
+returns the top hits, optionally with the matched words of chosen fields wrapped in <em></em>.
+Clauses:
 
 * ``Match(field, text, boost)``: any analysed word of the text in the field; BM25 summed.
 * ``FuzzyMatch(field, text, boost)``: each word expanded to field words within the automatic
   edit distance (at most 50, nearest first), weighted, scored with the expansions' largest df.
+* ``PartialMatch(field, text, boost)``: a 3- or 4-gram of a query word among the grams of the
+  field's words (stop words kept); BM25 of the matched grams over the n-gram form.
 * ``MultiMatch(text, {field: boost})``: best fields, the largest boosted field score.
 * ``Term(column, value)``, ``Range(column, gte=..., lt=...)``: exact predicates, no score.
 * ``Boosted(predicate, boost)``: a flat bonus when the predicate holds; always matches.
@@ -27,21 +30,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seiscope.operators.rows import with_computed
-from seiscope.operators.text import Analyzer, bm25, count_of
+from seiscope.operators.text import Analyzer, bm25, count_of, highlight, ngrams, words
+
+NGRAM = ".ngram"
 
 
 @dataclass
 class _Context:
     analyzer: Analyzer
-    terms: dict[str, list[str]]  # query text -> analysed words
+    terms: dict[tuple[str, str], list[str]]  # ("words" or "grams", query text) -> query terms
     n_docs: dict[str, int]
     avgdl: dict[str, float]
     df: dict[tuple[str, str], int]
     expansions: dict[tuple[str, str], list] = field(default_factory=dict)  # (field, word) -> rows
 
 
-def _tokens(f: str) -> Column:
-    return F.col(f"_tok_{f}")
+def _token_name(form: str) -> str:
+    return "_tok_" + form.replace(".", "__")
+
+
+def _tokens(form: str) -> Column:
+    return F.col(_token_name(form))
+
+
+def _kind(form: str) -> str:
+    return "grams" if form.endswith(NGRAM) else "words"
+
+
+def _merge(*maps: dict[str, list[str]]) -> dict[str, list[str]]:
+    out: dict[str, list[str]] = {}
+    for m in maps:
+        for f, ws in m.items():
+            out.setdefault(f, [])
+            out[f] += [w for w in ws if w not in out[f]]
+    return out
 
 
 class Clause:
@@ -53,6 +75,10 @@ class Clause:
         """(field, text) pairs whose words must be expanded to the field vocabulary."""
         return []
 
+    def marks(self, ctx: _Context) -> dict[str, list[str]]:
+        """Field words this clause matches on, for highlighting."""
+        return {}
+
     def compile(self, ctx: _Context) -> tuple[Column, Column]:
         raise NotImplementedError
 
@@ -66,21 +92,40 @@ class Match(Clause):
     def texts(self):
         return [(self.field, self.text)]
 
+    def marks(self, ctx):
+        return {self.field: ctx.terms[("words", self.text)]}
+
     def compile(self, ctx):
+        return self.compile_terms(ctx, ctx.terms[("words", self.text)])
+
+    def compile_terms(self, ctx, query_words):
         tok = _tokens(self.field)
-        words = ctx.terms[self.text]
-        if not words:
+        if not query_words:
             return F.lit(False), F.lit(0.0)
         n, avgdl = float(ctx.n_docs[self.field]), ctx.avgdl[self.field]
         parts = []
-        for w in words:
+        for w in query_words:
             tf = count_of(tok, w)
             s = bm25(tf.cast("double"), F.lit(float(ctx.df[(self.field, w)])), F.lit(n), F.lit(avgdl), F.size(tok).cast("double"))
             parts.append(F.when(tf > 0, s).otherwise(F.lit(0.0)))
-        matched = F.coalesce(F.arrays_overlap(tok, F.array(*[F.lit(w) for w in words])), F.lit(False))
+        matched = F.coalesce(F.arrays_overlap(tok, F.array(*[F.lit(w) for w in query_words])), F.lit(False))
         return matched, F.lit(self.boost) * sum(parts[1:], parts[0])
 
 
+@dataclass
+class PartialMatch(Clause):
+    field: str
+    text: str
+    boost: float = 1.0
+
+    def texts(self):
+        return [(self.field + NGRAM, self.text)]
+
+    def compile(self, ctx):
+        form = self.field + NGRAM
+        return Match(form, self.text, self.boost).compile_terms(ctx, ctx.terms[("grams", self.text)])
+
+
 @dataclass
 class FuzzyMatch(Clause):
     field: str
@@ -93,11 +138,14 @@ class FuzzyMatch(Clause):
     def fuzzy_texts(self):
         return [(self.field, self.text)]
 
+    def marks(self, ctx):
+        return {self.field: sorted({e.term for w in ctx.terms[("words", self.text)] for e in ctx.expansions.get((self.field, w), [])})}
+
     def compile(self, ctx):
         tok = _tokens(self.field)
         n, avgdl = float(ctx.n_docs[self.field]), ctx.avgdl[self.field]
         parts, marked = [], []
-        for w in ctx.terms[self.text]:
+        for w in ctx.terms[("words", self.text)]:
             for e in ctx.expansions.get((self.field, w), []):
                 tf = count_of(tok, e.term)
                 s = bm25(tf.cast("double"), F.lit(float(e.df_blended)), F.lit(n), F.lit(avgdl), F.size(tok).cast("double"))
@@ -122,6 +170,9 @@ class FunctionScore(Clause):
     def fuzzy_texts(self):
         return self.query.fuzzy_texts()
 
+    def marks(self, ctx):
+        return self.query.marks(ctx)
+
     def compile(self, ctx):
         matched, score = self.query.compile(ctx)
         value = F.coalesce(F.col(self.column).cast("double"), F.lit(self.missing))
@@ -136,6 +187,9 @@ class MultiMatch(Clause):
     def texts(self):
         return [(f, self.text) for f in self.boosts]
 
+    def marks(self, ctx):
+        return {f: ctx.terms[("words", self.text)] for f in self.boosts}
+
     def compile(self, ctx):
         compiled = [Match(f, self.text, b).compile(ctx) for f, b in self.boosts.items()]
         matched = F.lit(False)
@@ -193,6 +247,9 @@ class Bool(Clause):
     def fuzzy_texts(self):
         return [t for c in (*self.must, *self.filter, *self.should) for t in c.fuzzy_texts()]
 
+    def marks(self, ctx):
+        return _merge(*[c.marks(ctx) for c in (*self.must, *self.should)])
+
     def compile(self, ctx):
         matched, score = F.lit(True), F.lit(0.0)
         for c in self.must:
@@ -211,29 +268,37 @@ class Bool(Clause):
         return matched & (hits >= F.lit(msm)), score
 
 
+def _form_tokens(analyzer: Analyzer, form: str) -> Column:
+    if form.endswith(NGRAM):
+        return ngrams(words(form[: -len(NGRAM)]))
+    return analyzer.tokens(form)
+
+
 def prepare(events: DataFrame, analyzer: Analyzer, query: Clause) -> tuple[DataFrame, _Context]:
-    """Analyse the query texts, compute each searched field's tokens once per row, and collect
+    """Analyse the query texts, compute each searched form's tokens once per row, and collect
     every needed statistic in one aggregation over the whole table."""
     spark = events.sparkSession
     pairs = query.texts()
     texts = sorted({t for _, t in pairs})
-    fields = sorted({f for f, _ in pairs})
-    terms: dict[str, list[str]] = {}
+    forms = sorted({f for f, _ in pairs})
+    terms: dict[tuple[str, str], list[str]] = {}
     if texts:
         rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
-        for r in rows.select("i", analyzer.tokens("text").alias("t")).collect():
-            terms[texts[r.i]] = list(dict.fromkeys(r.t or []))
-    base = with_computed(events, {f"_tok_{f}": analyzer.tokens(f) for f in fields}) if fields else events
-    wanted = sorted({(f, w) for f, t in pairs for w in terms[t]})
+        analysed = rows.select("i", analyzer.tokens("text").alias("w"), F.array_distinct(ngrams(words("text"))).alias("g"))
+        for r in analysed.collect():
+            terms[("words", texts[r.i])] = list(dict.fromkeys(r.w or []))
+            terms[("grams", texts[r.i])] = list(r.g or [])
+    base = with_computed(events, {_token_name(f): _form_tokens(analyzer, f) for f in forms}) if forms else events
+    wanted = sorted({(f, w) for f, t in pairs for w in terms[(_kind(f), t)]})
     n_docs, avgdl, df = {}, {}, {}
-    if fields:
+    if forms:
         aggs = []
-        for i, f in enumerate(fields):
+        for i, f in enumerate(forms):
             tok = _tokens(f)
             aggs += [F.count_if(F.size(tok) > 0).alias(f"n{i}"), F.sum(F.when(F.size(tok) > 0, F.size(tok))).alias(f"s{i}")]
         aggs += [F.count_if(F.coalesce(F.array_contains(_tokens(f), F.lit(w)), F.lit(False))).alias(f"d{j}") for j, (f, w) in enumerate(wanted)]
-        row = base.select(*[_tokens(f) for f in fields]).agg(*aggs).first()
-        for i, f in enumerate(fields):
+        row = base.select(*[_tokens(f) for f in forms]).agg(*aggs).first()
+        for i, f in enumerate(forms):
             n_docs[f] = int(row[f"n{i}"] or 0)
             avgdl[f] = float(row[f"s{i}"]) / n_docs[f] if n_docs[f] else 0.0
         df = {fw: int(row[f"d{j}"]) for j, fw in enumerate(wanted)}
@@ -242,12 +307,13 @@ def prepare(events: DataFrame, analyzer: Analyzer, query: Clause) -> tuple[DataF
     if fuzzy:
         from seiscope.operators.fuzzy import expand_terms
 
-        words = sorted({(f, w) for f, t in fuzzy for w in terms[t]})
+        asked_words = sorted({(f, w) for f, t in fuzzy for w in terms[("words", t)]})
+        fuzzy_forms = sorted({f for f, _ in fuzzy})
         vocab = base.select(
-            F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.array_distinct(_tokens(f)).alias("t")) for f in fields])).alias("_v")
+            F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.array_distinct(_tokens(f)).alias("t")) for f in fuzzy_forms])).alias("_v")
         ).select(F.col("_v.field").alias("field"), F.explode("_v.t").alias("term"))
         vocab = vocab.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-        asked = spark.createDataFrame(words, "field string, query_word string")
+        asked = spark.createDataFrame(asked_words, "field string, query_word string")
         # At most 50 expansions per word: a bounded list, read into the plan as constants.
         for r in expand_terms(asked, vocab, ["field"]).collect():
             expansions.setdefault((r.field, r.query_word), []).append(r)
@@ -261,12 +327,23 @@ def search(
     size: int,
     fields: Sequence[str] = (),
     sort: Sequence[Column] | None = None,
+    highlights: Sequence[str] = (),
 ) -> DataFrame:
     """Top ``size`` matching events with ``score`` and the listed ``fields``; ordered by score
-    then id, or by ``sort`` (then id) when given. The cut is a distributed top-k."""
+    then id, or by ``sort`` (then id) when given. The cut is a distributed top-k. For each field
+    in ``highlights`` a ``<field>_highlight`` column holds the text with the words the query
+    matched wrapped in <em></em>, or null when the field matched nothing; it is computed on the
+    kept hits only."""
     base, ctx = prepare(events, analyzer, query)
     matched, score = query.compile(ctx)
     hits = base.where(matched).withColumn("score", score)
     order = list(sort) if sort is not None else [F.col("score").desc()]
-    cols = ["id", "score", *fields]
-    return hits.orderBy(*order, F.col("id").asc()).limit(size).select(*cols)
+    top = hits.orderBy(*order, F.col("id").asc()).limit(size)
+    marks = query.marks(ctx)
+    extra = []
+    for f in highlights:
+        marked = marks.get(f, [])
+        arr = F.array(*[F.lit(w) for w in marked]) if marked else F.array().cast("array<string>")
+        hit = F.coalesce(F.arrays_overlap(_tokens(f), arr), F.lit(False)) if marked else F.lit(False)
+        extra.append(F.when(hit, highlight(f, arr)).alias(f"{f}_highlight"))
+    return top.select("id", "score", *fields, *extra).orderBy(*order, F.col("id").asc())

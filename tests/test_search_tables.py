@@ -99,9 +99,12 @@ def test_clause_api_reproduces_ranked_search(spark, table, data_root):
         filter=[Range("magnitude", gte=2.5), Term("type", "earthquake")],
         should=[Boosted(F.col("magnitude") >= 4.5, 2.0), Boosted(F.col("tsunami") == 1, 3.0)],
     )
-    got = run_query(load_index(spark, data_dir), analyzer, query, 15, sort=[F.col("score").desc(), F.col("magnitude").desc()])
-    want = [(h.id, round(h.score, 9)) for h in search.ranked_search(spark, data_dir).collect()]
-    assert [(h.id, round(h.score, 9)) for h in got.collect()] == want
+    got = run_query(
+        load_index(spark, data_dir), analyzer, query, 15,
+        sort=[F.col("score").desc(), F.col("magnitude").desc()], highlights=["place", "title"],
+    )
+    want = [(h.id, round(h.score, 9), h.place_highlight, h.title_highlight) for h in search.ranked_search(spark, data_dir).collect()]
+    assert [(h.id, round(h.score, 9), h.place_highlight, h.title_highlight) for h in got.collect()] == want
 
 
 def test_clause_api_reproduces_fuzzy_search(spark, table):
@@ -125,3 +128,16 @@ def test_clause_api_reproduces_fuzzy_search(spark, table):
     got = run_query(load_index(spark, data_dir), analyzer, FunctionScore(inner, "magnitude", 1.2), 20)
     want = [(h.id, round(h.score, 9)) for h in search.fuzzy_search(spark, data_dir).collect()]
     assert [(h.id, round(h.score, 9)) for h in got.collect()] == want
+
+
+def test_partial_clause_matches_partial_match(spark, table):
+    from seiscope.operators.query import PartialMatch
+    from seiscope.operators.query import search as run_query
+    from seiscope.operators.text import Analyzer
+    from seiscope.plans.common import load_index, load_stop_words
+
+    data_dir = table[0]
+    analyzer = Analyzer.from_table(load_stop_words(spark, data_dir))
+    got = run_query(load_index(spark, data_dir), analyzer, PartialMatch("place", "Alas"), 100000)
+    want = {r.id: round(r.score, 9) for r in search.partial_match(spark, data_dir).collect()}
+    assert {r.id: round(r.score, 9) for r in got.collect()} == want
