@@ -389,3 +389,42 @@ SELECT w.week, k.severity, k.severity_order, coalesce(c.n, 0) AS n_events
 FROM w CROSS JOIN k LEFT JOIN c ON c.week = w.week AND c.severity = k.severity
 ORDER BY w.week, k.severity_order
 """
+
+
+# --- regions over months -----------------------------------------------------------------------
+
+
+def region_monthly_profile_of(events: DataFrame) -> DataFrame:
+    """Per (region, UTC calendar month) with events: counts, magnitude mean, sample deviation
+    and maximum over non-null magnitudes, and mean depth; the data behind regional charts.
+
+    The region comes from the place text as in ``extract_region``. One region may hold a large
+    share of the events; the (region, month) key spreads it over its months and the partial
+    aggregation shrinks it to one buffer per key and task before the shuffle.
+    """
+    keyed = events.select(
+        extract_region("place").alias("region"),
+        F.date_trunc("month", F.col("time")).cast("date").alias("month"),
+        "magnitude",
+        "depth",
+    ).where(F.col("month").isNotNull())
+    return keyed.groupBy("region", "month").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count("magnitude").alias("n_with_magnitude"),
+        F.avg("magnitude").alias("mag_avg"),
+        F.stddev_samp("magnitude").alias("mag_stddev"),
+        F.max("magnitude").alias("mag_max"),
+        F.avg("depth").alias("depth_avg"),
+    )
+
+
+def region_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return region_monthly_profile_of(load_index(spark, data_dir))
+
+
+REGION_MONTHLY_PROFILE_SQL = f"""
+SELECT {_REGION_SQL} AS region, CAST(date_trunc('month', time AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*) AS n_events, count(magnitude) AS n_with_magnitude, avg(magnitude) AS mag_avg,
+       stddev_samp(magnitude) AS mag_stddev, max(magnitude) AS mag_max, avg(depth) AS depth_avg
+FROM quake_index WHERE time IS NOT NULL GROUP BY 1, 2
+"""
