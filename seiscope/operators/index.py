@@ -1,0 +1,72 @@
+"""A stored search index: analyse once, answer many queries from the postings.
+
+``SearchIndex.build`` writes three Parquet tables below a folder:
+
+* ``postings``: (field, term, id, tf, dl), range-partitioned and sorted by (field, term, id), so a
+  query's term filter is pushed to the scan and skips every row group whose term range cannot
+  hold it; a term held by many events still spreads over several files.
+* ``terms``: (field, term, df), sorted the same way.
+* ``fields``: (field, n_docs, avgdl), one row per searchable form.
+
+A word query then reads only the postings of its terms, joins the per-term df (one row per query
+term) and sums BM25 per event, without tokenizing the event table again. Rebuild the index after
+the stored table changes: it is a snapshot.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seiscope.operators.text import Analyzer, bm25, field_statistics, postings
+
+
+@dataclass
+class SearchIndex:
+    path: str
+
+    @staticmethod
+    def build(events: DataFrame, analyzer: Analyzer, path: str, fields: Sequence[str] = ("place", "title")) -> SearchIndex:
+        """Write the index of ``fields`` of ``events`` (keyed by ``id``) into the new folder ``path``."""
+        spark = events.sparkSession
+        post = postings(events, analyzer, fields=fields)
+        post.repartitionByRange("field", "term", "id").sortWithinPartitions("field", "term", "id").write.mode(
+            "errorifexists"
+        ).parquet(f"{path}/postings")
+        stored = spark.read.parquet(f"{path}/postings")
+        terms = stored.groupBy("field", "term").agg(F.count(F.lit(1)).cast("bigint").alias("df"))
+        terms.repartitionByRange("field", "term").sortWithinPartitions("field", "term").write.mode("errorifexists").parquet(
+            f"{path}/terms"
+        )
+        field_statistics(events, analyzer, fields=fields).write.mode("errorifexists").parquet(f"{path}/fields")
+        return SearchIndex(path)
+
+    def postings(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/postings")
+
+    def field_stats(self, spark: SparkSession, field: str) -> tuple[int, float]:
+        """(n_docs, avgdl) of one form: a one-row read."""
+        row = spark.read.parquet(f"{self.path}/fields").where(F.col("field") == field).first()
+        return (int(row.n_docs), float(row.avgdl)) if row else (0, 0.0)
+
+    def match(self, spark: SparkSession, field: str, terms: Sequence[str], boost: float = 1.0) -> DataFrame:
+        """``(id, score, matched)``: every event holding a query term in ``field``, with the summed
+        BM25 (times ``boost``) and the terms it holds. Only the query terms' postings are read."""
+        terms = list(dict.fromkeys(terms))
+        schema = "id string, score double, matched array<string>"
+        if not terms:
+            return spark.createDataFrame([], schema)
+        n_docs, avgdl = self.field_stats(spark, field)
+        wanted = (F.col("field") == field) & F.col("term").isin(*terms)
+        post = self.postings(spark).where(wanted)
+        # One df row per query term: a broadcast bounded by the query, not by the data.
+        dfs = spark.read.parquet(f"{self.path}/terms").where(wanted).select("term", "df")
+        scored = post.join(F.broadcast(dfs), "term").select(
+            "id",
+            "term",
+            bm25(F.col("tf").cast("double"), F.col("df").cast("double"), F.lit(float(n_docs)), F.lit(avgdl), F.col("dl").cast("double")).alias("s"),
+        )
+        return scored.groupBy("id").agg((F.lit(boost) * F.sum("s")).alias("score"), F.collect_set("term").alias("matched"))

@@ -141,3 +141,20 @@ def test_partial_clause_matches_partial_match(spark, table):
     got = run_query(load_index(spark, data_dir), analyzer, PartialMatch("place", "Alas"), 100000)
     want = {r.id: round(r.score, 9) for r in search.partial_match(spark, data_dir).collect()}
     assert {r.id: round(r.score, 9) for r in got.collect()} == want
+
+
+def test_index_answers_match_and_ranked_search(spark, table, scratch):
+    from seiscope.operators.index import SearchIndex
+    from seiscope.operators.text import Analyzer
+    from seiscope.plans.common import load_index, load_stop_words
+
+    data_dir = table[0]
+    analyzer = Analyzer.from_table(load_stop_words(spark, data_dir))
+    events = load_index(spark, data_dir)
+    index = SearchIndex.build(events, analyzer, f"{scratch}/index")
+    got = {r.id: (round(r.score, 9), r.n_terms) for r in search.match_bm25_from_index(spark, index, analyzer).collect()}
+    want = {r.id: (round(r.score, 9), r.n_terms) for r in search.match_bm25(spark, data_dir).collect()}
+    assert got == want
+    ranked = [tuple(r) for r in search.ranked_search_from_index(events, index, analyzer).collect()]
+    direct = [tuple(r) for r in search.ranked_search(spark, data_dir).collect()]
+    assert [(r[0], round(r[1], 9), r[8], r[9]) for r in ranked] == [(r[0], round(r[1], 9), r[8], r[9]) for r in direct]
