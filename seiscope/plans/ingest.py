@@ -160,6 +160,58 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(path)
 
 
+def lost_poll_windows_of(pages: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+    """Failed live polls (status other than 200) whose time window no successful live page
+    covers: the windows whose events the feed ingest may have missed.
+
+    Coverage is an interval-containment test done as a bucketed equi-join: each successful
+    window is listed under every time bucket it touches, each failed window under the bucket of
+    its start, and only pairs sharing a bucket are compared. No failed window is compared with
+    every page.
+    """
+    live = pages.where(F.col("phase") == "live")
+    failed = live.where(F.col("http_status") != feed_ops.OK).select(
+        "page_id", "requested_at", "http_status", "range_start", "range_end"
+    )
+
+    def bucket(ts):
+        return F.floor(F.unix_seconds(ts) / F.lit(bucket_seconds)).cast("bigint")
+
+    ok = live.where(F.col("http_status") == feed_ops.OK).select(
+        F.col("page_id").alias("_by"),
+        F.col("range_start").alias("_s"),
+        F.col("range_end").alias("_e"),
+        F.explode(F.sequence(bucket(F.col("range_start")), bucket(F.col("range_end")))).alias("_b"),
+    )
+    starts = failed.select("page_id", "range_start", "range_end", bucket(F.col("range_start")).alias("_b"))
+    covered = (
+        starts.join(ok, "_b")
+        .where((F.col("_s") <= F.col("range_start")) & (F.col("_e") >= F.col("range_end")))
+        .select("page_id")
+        .distinct()
+    )
+    lost = failed.join(covered, "page_id", "left_anti")
+    return lost.select(
+        "page_id", "requested_at", "http_status", "range_start", "range_end",
+        ((F.unix_micros("range_end") - F.unix_micros("range_start")) / F.lit(60_000_000.0)).alias("minutes"),
+    )
+
+
+def lost_poll_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lost_poll_windows_of(load_feed_pages(spark, data_dir))
+
+
+LOST_POLL_WINDOWS_SQL = """
+WITH p AS (SELECT * FROM feed_pages WHERE phase = 'live')
+SELECT f.page_id, f.requested_at, f.http_status, f.range_start, f.range_end,
+       (epoch_us(f.range_end) - epoch_us(f.range_start)) / 60000000.0 AS minutes
+FROM p f
+WHERE f.http_status <> 200
+  AND NOT EXISTS (SELECT 1 FROM p s WHERE s.http_status = 200
+                  AND s.range_start <= f.range_start AND s.range_end >= f.range_end)
+"""
+
+
 # --- the stored table -------------------------------------------------------------------------
 
 
