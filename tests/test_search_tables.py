@@ -36,9 +36,9 @@ def _field(rows, idx, stop):
     return toks, len(docs), sum(len(t) for t in docs) / len(docs), Counter(w for t in docs for w in set(t))
 
 
-@pytest.fixture(scope="module")
-def table(data_root):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def table(request, data_root):
+    data_dir = f"{data_root}/{request.param}"
     return data_dir, *_load(data_dir)
 
 
