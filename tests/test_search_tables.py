@@ -158,3 +158,42 @@ def test_index_answers_match_and_ranked_search(spark, table, scratch):
     ranked = [tuple(r) for r in search.ranked_search_from_index(events, index, analyzer).collect()]
     direct = [tuple(r) for r in search.ranked_search(spark, data_dir).collect()]
     assert [(r[0], round(r[1], 9), r[8], r[9]) for r in ranked] == [(r[0], round(r[1], 9), r[8], r[9]) for r in direct]
+
+
+def _grams(word_list):
+    return {w[i:i + n] for w in word_list for n in (3, 4) for i in range(len(w) - n + 1)}
+
+
+def test_saved_search_counts_match_python(spark, table):
+    from seiscope.plans import batch_search
+
+    data_dir, stop, rows = table
+    requests = duckdb.sql(
+        f"SELECT search_id, query_text, field, mode, min_magnitude FROM '{data_dir}/saved_searches.parquet'"
+    ).fetchall()
+    words_of = {f: {r[0]: [w for w in regex.findall(WORD_PATTERN, r[i].lower())] if r[i] is not None else [] for r in rows} for f, i in (("place", 2), ("title", 3))}
+    toks_of = {f: {k: [w for w in v if w not in stop] for k, v in m.items()} for f, m in words_of.items()}
+    vocab = {f: sorted({w for v in m.values() for w in v}) for f, m in toks_of.items()}
+    mags = {r[0]: r[1] for r in rows}
+    want = {}
+    for sid, text, field, mode, min_mag in requests:
+        fields = ["place", "title"] if field == "both" else [field]
+        qwords = [w for w in regex.findall(WORD_PATTERN, text.lower())] if text is not None else []
+        hits = set()
+        for f in fields:
+            if mode == "partial":
+                q = _grams(qwords)
+                hits |= {i for i, ws in words_of[f].items() if q & _grams(ws)}
+                continue
+            q = [w for w in qwords if w not in stop]
+            targets = set(q)
+            if mode == "fuzzy":
+                targets = set()
+                for w in q:
+                    k = 0 if len(w) <= 2 else 1 if len(w) <= 5 else 2
+                    near = sorted((osa_distance_py(w, t), t) for t in vocab[f] if abs(len(t) - len(w)) <= k and osa_distance_py(w, t) <= k)
+                    targets |= {t for _, t in near[:50]}
+            hits |= {i for i, ws in toks_of[f].items() if targets & set(ws)}
+        want[sid] = sum(1 for i in hits if min_mag is None or (mags[i] is not None and mags[i] >= min_mag))
+    got = {r.search_id: r.n_matches for r in batch_search.saved_search_match_counts(spark, data_dir).collect()}
+    assert got == want
