@@ -197,3 +197,42 @@ def test_saved_search_counts_match_python(spark, table):
         want[sid] = sum(1 for i in hits if min_mag is None or (mags[i] is not None and mags[i] >= min_mag))
     got = {r.search_id: r.n_matches for r in batch_search.saved_search_match_counts(spark, data_dir).collect()}
     assert got == want
+
+
+def test_analysis_tables_match_python(spark, table):
+    data_dir, stop, rows = table
+    got_tokens = {(r.id, r.field): r.tokens for r in search.analyze_text(spark, data_dir).collect()}
+    want_tokens = {}
+    for r in rows:
+        for f, i in (("place", 2), ("title", 3)):
+            if r[i] is not None:
+                want_tokens[(r[0], f)] = _tokens(r[i], stop)
+    assert got_tokens == want_tokens
+
+    got_grams = {(r.id, r.gram): r.n for r in search.ngram_terms(spark, data_dir).collect()}
+    want_grams = Counter()
+    for r in rows:
+        if r[2] is not None:
+            for w in regex.findall(WORD_PATTERN, r[2].lower()):
+                for n in (3, 4):
+                    for i in range(len(w) - n + 1):
+                        want_grams[(r[0], w[i:i + n])] += 1
+    assert got_grams == dict(want_grams)
+
+    stats = {(r.field, r.term): (r.df, r.n_docs, round(r.avgdl, 9)) for r in search.term_statistics_query(spark, data_dir).collect()}
+    toks, n, avgdl, df = _field(rows, 2, stop)
+    assert {t: v for (f, t), v in stats.items() if f == "place"} == {t: (c, n, round(avgdl, 9)) for t, c in df.items()}
+
+
+def test_highlights_match_python(spark, table):
+    data_dir, stop, rows = table
+    piece = regex.compile(f"({WORD_PATTERN}|[^\\p{{L}}\\p{{M}}\\p{{N}}]+)")
+    want = {}
+    for r in rows:
+        toks = _tokens(r[2], stop) or []
+        if {"norvik", "alaska"} & set(toks):
+            parts = piece.findall(r[2])
+            marked = [f"<em>{p}</em>" if p.lower() in ("norvik", "alaska") else p for p in parts]
+            want[r[0]] = ("".join(marked), sum(1 for p in parts if p.lower() in ("norvik", "alaska")))
+    got = {r.id: (r.place_highlight, r.n_marked) for r in search.highlight_matches(spark, data_dir).collect()}
+    assert got == want
