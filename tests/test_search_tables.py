@@ -236,3 +236,45 @@ def test_highlights_match_python(spark, table):
             want[r[0]] = ("".join(marked), sum(1 for p in parts if p.lower() in ("norvik", "alaska")))
     got = {r.id: (r.place_highlight, r.n_marked) for r in search.highlight_matches(spark, data_dir).collect()}
     assert got == want
+
+
+def test_more_search_queries_match_python(spark, table):
+    data_dir, stop, rows = table
+    place, pn, pavg, pdf = _field(rows, 2, stop)
+    title, tn, tavg, tdf = _field(rows, 3, stop)
+
+    want_mm = {}
+    for r in rows:
+        p, t = place[r[0]] or [], title[r[0]] or []
+        sp = 3 * _bm25(p.count("california"), pdf["california"], pn, pavg, len(p)) if "california" in p else 0.0
+        st = 2 * _bm25(t.count("california"), tdf["california"], tn, tavg, len(t)) if "california" in t else 0.0
+        if sp or st:
+            want_mm[r[0]] = (round(max(sp, st), 9), "place" if sp >= st else "title")
+    got_mm = {r.id: (round(r.score, 9), r.best_field) for r in search.multi_match_best_fields(spark, data_dir).collect()}
+    assert got_mm == want_mm
+
+    alaska = [_bm25(t.count("alaska"), pdf["alaska"], pn, pavg, len(t)) for t in place.values() if t and "alaska" in t]
+    c = search.count_matches(spark, data_dir).first()
+    assert (c.n_matches, round(c.max_score, 9), c.total_capped, c.relation) == (
+        len(alaska), round(max(alaska), 9), min(len(alaska), 10000), "eq" if len(alaska) <= 10000 else "gte"
+    )
+
+    want_exp = {}
+    for field, vocab, words in (("place", pdf, ["california", "alaska", "oklahoma"]), ("title", tdf, ["seismic", "earthquake"])):
+        for q in words:
+            k = 0 if len(q) <= 2 else 1 if len(q) <= 5 else 2
+            near = sorted((osa_distance_py(q, t), t) for t in vocab if abs(len(t) - len(q)) <= k and osa_distance_py(q, t) <= k)[:50]
+            for d, t in near:
+                want_exp[(q, field, t)] = (d, vocab[t], max(vocab[x] for _, x in near))
+    got_exp = {(r.query_word, r.field, r.term): (r.distance, r.df, r.df_blended) for r in search.fuzzy_term_expansion(spark, data_dir).collect()}
+    assert got_exp == want_exp
+
+    q = {"ala", "las", "alas"}
+    want_partial = {}
+    for r in rows:
+        if r[2] is None:
+            continue
+        g = {w[i:i + n] for w in regex.findall(WORD_PATTERN, r[2].lower()) for n in (3, 4) for i in range(len(w) - n + 1)}
+        if q & g:
+            want_partial[r[0]] = len(q & g)
+    assert {r.id: r.n_grams for r in search.partial_match(spark, data_dir).collect()} == want_partial
