@@ -314,3 +314,90 @@ def test_stream_equals_batch(spark, data_root, folder):
     empty = spark.createDataFrame([], CHANGE_SCHEMA).select(*INDEX_COLUMNS)
     batch = {r.id: tuple(r) for r in ingest.merge_topic_into_index_of(empty, load_messages(spark, data_dir)).collect()}
     assert streamed == batch
+
+
+def _epoch(ms):
+    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+
+
+def _py_time(v):
+    if _is_number(v):
+        return _epoch(int(v))
+    d = dt.datetime.fromisoformat(v.replace("Z", "+00:00"))
+    return d.astimezone(dt.timezone.utc).replace(tzinfo=None) if d.tzinfo else d
+
+
+def _typed(v, kind):
+    if kind == "string":
+        return v if isinstance(v, str) else None
+    if kind == "double":
+        return float(v) if _is_number(v) else None
+    if kind == "int":
+        return v if isinstance(v, int) and not isinstance(v, bool) else None
+    return None
+
+
+_KINDS = {
+    "id": "string", "magnitude": "double", "place": "string", "type": "string", "title": "string",
+    "status": "string", "tsunami": "int", "sig": "int", "net": "string", "nst": "int", "dmin": "double",
+    "rms": "double", "gap": "double", "mag_type": "string", "longitude": "double", "latitude": "double",
+    "depth": "double", "url": "string",
+}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_decoded_values_match_python_json(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = duckdb.sql(
+        f"SELECT DISTINCT topic_partition, topic_offset, msg_value FROM '{data_dir}/quake_messages.parquet'"
+    ).fetchall()
+    want = {}
+    for p, o, v in rows:
+        if _message_reason(v) is None:
+            doc = json.loads(v)
+            rec = {c: _typed(doc.get(c), k) for c, k in _KINDS.items()}
+            rec["time"], rec["updated"] = _py_time(doc["time"]), _py_time(doc["updated"])
+            want[(p, o)] = rec
+    got = {(r.topic_partition, r.topic_offset): r.asDict() for r in ingest.decode_messages(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for key, rec in want.items():
+        for c, v in rec.items():
+            assert got[key][c] == v, (key, c, got[key][c], v)
+
+
+_FEED_DEFAULTS = {"place": "", "title": "", "status": "", "net": "", "url": "", "type": "earthquake", "tsunami": 0, "sig": 0, "magType": ""}
+_FEED_KINDS = {
+    "magnitude": ("mag", "double"), "place": ("place", "string"), "type": ("type", "string"), "title": ("title", "string"),
+    "status": ("status", "string"), "tsunami": ("tsunami", "int"), "sig": ("sig", "int"), "net": ("net", "string"),
+    "nst": ("nst", "int"), "dmin": ("dmin", "double"), "rms": ("rms", "double"), "gap": ("gap", "double"),
+    "mag_type": ("magType", "string"), "url": ("url", "string"),
+}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_feed_ingest_values_match_python_json(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    pages = duckdb.sql(f"SELECT page_id, http_status, body FROM '{data_dir}/feed_pages.parquet' ORDER BY page_id").fetchall()
+    want = {}
+    for page_id, status, body in pages:
+        try:
+            doc = json.loads(body) if status == 200 and body is not None else None
+        except ValueError:
+            doc = None
+        feats = doc.get("features") if isinstance(doc, dict) else None
+        for f in feats if isinstance(feats, list) else []:
+            if _feature_reason(f) is not None:
+                continue
+            props = f["properties"]
+            rec = {}
+            for c, (key, kind) in _FEED_KINDS.items():
+                rec[c] = _typed(props[key], kind) if key in props else _FEED_DEFAULTS.get(key)
+            coords = f["geometry"]["coordinates"]
+            rec.update(id=f["id"], time=_epoch(props["time"]), updated=_epoch(props["updated"]),
+                       longitude=float(coords[0]), latitude=float(coords[1]), depth=float(coords[2]))
+            want[f["id"]] = rec  # later pages and later positions replace earlier ones
+    got = {r.id: r.asDict() for r in ingest.ingest_feed_files(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for key, rec in want.items():
+        for c, v in rec.items():
+            assert got[key][c] == v, (key, c, got[key][c], v)
