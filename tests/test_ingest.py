@@ -401,3 +401,34 @@ def test_feed_ingest_values_match_python_json(spark, data_root, folder):
     for key, rec in want.items():
         for c, v in rec.items():
             assert got[key][c] == v, (key, c, got[key][c], v)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_upsert_rule_matches_python(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = duckdb.sql(
+        f"SELECT DISTINCT topic_partition, topic_offset, msg_value FROM '{data_dir}/quake_messages.parquet'"
+    ).fetchall()
+    versions = {}
+    for p, o, v in rows:
+        if _message_reason(v) is None:
+            doc = json.loads(v)
+            versions.setdefault(doc["id"], []).append((o, p, _py_time(doc["updated"]), doc))
+    want_stale = {}
+    winners = {}
+    for i, vs in versions.items():
+        vs.sort(key=lambda x: (x[0], x[1]))
+        win = vs[-1]
+        winners[i] = win[3]
+        newest = max(x[2] for x in vs)
+        if win[2] < newest:
+            want_stale[i] = (len(vs), win[0], win[2], newest)
+    got_stale = {r.id: (r.n_records, r.winner_offset, r.winner_updated, r.newest_updated) for r in ingest.stale_overwrites(spark, data_dir).collect()}
+    assert got_stale == want_stale
+
+    stored = {i: m for (i, m) in duckdb.sql(f"SELECT id, magnitude FROM '{data_dir}/quake_index.parquet'").fetchall()}
+    merged = {r.id: r.magnitude for r in ingest.merge_topic_into_index(spark, data_dir).collect()}
+    want = dict(stored)
+    for i, doc in winners.items():
+        want[i] = _typed(doc.get("magnitude"), "double")
+    assert merged == want
