@@ -41,3 +41,34 @@ def test_published_messages_parse_back(spark, data_root, folder):
         for c in EVENT_COLUMNS:
             want = _iso(row[c]) if isinstance(row[c], dt.datetime) else row[c]
             assert doc[c] == want, (c, doc[c], want)
+
+
+def test_fallback_validation_and_batch_outputs(spark, data_root, scratch):
+    import os
+
+    from seiscope.plans.analyses import load_events_for_analysis, run_batch_analyses
+    from seiscope.sources.sinks import export_table
+    from seiscope.sources.tables import ValidationError
+
+    data_dir = f"{data_root}/sf0.001"
+    export = export_table(load_index(spark, data_dir), f"{scratch}/export")
+    # An unreadable primary (made-up text in place of a table) falls back to the JSON export.
+    os.makedirs(f"{scratch}/broken")
+    with open(f"{scratch}/broken/part-0.parquet", "w") as fh:
+        fh.write("not a parquet file")
+    events = load_events_for_analysis(spark, f"{scratch}/broken", export)
+    assert events.count() == load_index(spark, data_dir).count()
+    # An empty but readable primary fails validation and does not fall back.
+    load_index(spark, data_dir).limit(0).write.parquet(f"{scratch}/empty")
+    with pytest.raises(ValidationError):
+        load_events_for_analysis(spark, f"{scratch}/empty", export)
+    from seiscope.sources.tables import validate
+
+    with pytest.raises(ValidationError):
+        validate(load_index(spark, data_dir).drop("depth"), ["magnitude", "depth"])
+
+    stats, out = run_batch_analyses(events, f"{scratch}/run")
+    for name in ["global_stats", "top_regions", "daily_activity", "depth_band_stats", "mag_type_stats"]:
+        assert spark.read.json(f"{out.analyses[name]}/json").count() > 0
+        assert spark.read.option("header", True).csv(f"{out.analyses[name]}/csv").count() > 0
+    assert spark.read.json(out.correlation).columns == ["pearson"]
