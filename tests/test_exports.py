@@ -72,3 +72,24 @@ def test_fallback_validation_and_batch_outputs(spark, data_root, scratch):
         assert spark.read.json(f"{out.analyses[name]}/json").count() > 0
         assert spark.read.option("header", True).csv(f"{out.analyses[name]}/csv").count() > 0
     assert spark.read.json(out.correlation).columns == ["pearson"]
+
+
+def test_suite_records_errors_and_goes_on(spark, data_root, scratch):
+    from seiscope.operators.text import Analyzer
+    from seiscope.plans import suite
+    from seiscope.plans.common import load_stop_words
+
+    data_dir = f"{data_root}/sf0.001"
+    events = load_index(spark, data_dir)
+    analyzer = Analyzer.from_table(load_stop_words(spark, data_dir))
+
+    def failing(events, analyzer):
+        raise RuntimeError("made-up failure for the test")
+
+    queries = {"ranked_search": suite.STANDING_QUERIES["ranked_search"], "broken": failing,
+               "weekly_timeline": suite.STANDING_QUERIES["weekly_timeline"]}
+    report = {r[0]: r[1:] for r in suite.run_suite(events, analyzer, f"{scratch}/suite", queries)}
+    assert report["broken"] == ("error", None, None)
+    assert report["ranked_search"][0] == "ok" and report["ranked_search"][2] <= 15
+    assert report["weekly_timeline"] == ("ok", events.count(), 0)
+    assert spark.read.json(f"{scratch}/suite/ranked_search/hits").count() == report["ranked_search"][2]
