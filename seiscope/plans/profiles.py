@@ -49,6 +49,7 @@ class DistributionProfile:
     by_type: DataFrame
     depth_ranges: DataFrame
     global_percentiles: DataFrame
+    sets: DataFrame | None = None  # the shared aggregate, persisted when asked for
 
 
 _MAG_STATS = [
@@ -119,7 +120,7 @@ def distribution_profile_of(events: DataFrame, persist: bool = False) -> Distrib
     global_percentiles = g.select(
         F.col("g_p10").alias("p10"), "p25", "p50", "p75", "p90", F.col("g_p95").alias("p95"), "p99"
     )
-    return DistributionProfile(by_type, depth_ranges, global_percentiles)
+    return DistributionProfile(by_type, depth_ranges, global_percentiles, sets if persist else None)
 
 
 def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ A failing query is recorded as "error" and the others still run.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ class Response:
     parts: dict[str, DataFrame]
     matches: DataFrame | None
     hits: DataFrame | None
+    cached: list[DataFrame] = field(default_factory=list)  # released once the response is saved
 
 
 def _ranked(events: DataFrame, analyzer: Analyzer) -> Response:
@@ -39,7 +40,10 @@ def _ranked(events: DataFrame, analyzer: Analyzer) -> Response:
 def _profile(events: DataFrame, analyzer: Analyzer) -> Response:
     p = distribution_profile_of(events, persist=True)
     return Response(
-        {"by_type": p.by_type, "depth_ranges": p.depth_ranges, "global_percentiles": p.global_percentiles}, events, None
+        {"by_type": p.by_type, "depth_ranges": p.depth_ranges, "global_percentiles": p.global_percentiles},
+        events,
+        None,
+        [p.sets] if p.sets is not None else [],
     )
 
 
@@ -48,7 +52,7 @@ def _faceted(events: DataFrame, analyzer: Analyzer) -> Response:
     # Five results read the same matches; keep them once for the run.
     r.matches.persist()
     parts = {"hits": r.hits, "count": r.count, "stats": r.stats, "places": r.places, "histogram": r.histogram}
-    return Response(parts, r.matches, r.hits)
+    return Response(parts, r.matches, r.hits, [r.matches])
 
 
 def _fuzzy(events: DataFrame, analyzer: Analyzer) -> Response:
@@ -81,6 +85,8 @@ def run_suite(events: DataFrame, analyzer: Analyzer, out_dir: str, queries=STAND
                 write_json(df, f"{out_dir}/{name}/{part}")
             n_matches = resp.matches.count() if resp.matches is not None else 0
             n_returned = resp.hits.count() if resp.hits is not None else 0
+            for df in resp.cached:
+                df.unpersist()
             report.append((name, "ok", int(n_matches), int(n_returned)))
         except Exception:
             report.append((name, "error", None, None))
