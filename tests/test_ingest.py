@@ -267,7 +267,6 @@ def test_geojson_files_and_typed_table(spark, scratch):
 def test_live_feed_stream_restarts_without_skips_or_repeats(spark, scratch):
     from seiscope.streaming.feed_stream import ARRIVAL as FEED_ARRIVAL
     from seiscope.streaming.feed_stream import LIVE_COLUMNS, LIVE_SCHEMA, run_live_feed
-    from seiscope.streaming.sources import feed_page_stream
 
     src = f"{scratch}/pages"
     ts = F.lit("2026-01-27T00:00:00Z").cast("timestamp")
