@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seiscope.operators.rows import with_computed
 from seiscope.session import new_output_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -51,3 +52,22 @@ def text_slices(texts: list[str], chars: int) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(ends, before + chars, "right")))
         yield slice(start, stop)
         start = stop
+
+
+def row_identity() -> dict[str, Column]:
+    """A row's doc_id, rows without one coming last, and its text's hash; together they name the row."""
+    return {"id_": F.coalesce("doc_id", F.lit(2**63 - 1)), "text_": F.xxhash64(F.coalesce("text", F.lit("")))}
+
+
+def with_shingles(df: DataFrame, text: Column, name: str, words: int = 5) -> DataFrame:
+    """Add column ``name``: the hashes of all word shingles of ``text``, in order, repeats included.
+
+    Letters are lower-cased; a text shorter than a shingle is one shingle, a blank one has none.
+    """
+    trimmed = F.btrim(F.lower(text), F.lit(WHITE_SPACE))
+    hashed = F.transform(F.split(trimmed, "[ \\t\\n\\x0B\\f\\r]+"), lambda w: F.xxhash64(w))
+    step = with_computed(df, {"hashes_": F.when(F.length(trimmed) > 0, hashed)})
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("hashes_") - (words - 1)))
+    shingles = F.transform(starts, lambda i: F.xxhash64(*[F.try_element_at("hashes_", i + k) for k in range(words)]))
+    empty = F.array().cast("array<bigint>")
+    return with_computed(step, {name: F.when(F.col("hashes_").isNotNull(), shingles).otherwise(empty)}).drop("hashes_")

@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seiscope.llm.common import WHITE_SPACE, ascii_lower, staged
+from seiscope.llm.common import WHITE_SPACE, ascii_lower, row_identity, staged
 from seiscope.operators.rows import with_computed
 from seiscope.sources.tables import read_parquet
 
 MIN_KEY_CHARS = 10
 SPLITS = 64
-LAST_ID = 2**63 - 1
-
-
-def _identity(docs: DataFrame) -> dict[str, Column]:
-    """A row's id, rows without one coming last, and its text's hash; together they name the row."""
-    return {"id_": F.coalesce("doc_id", F.lit(LAST_ID)), "text_": F.xxhash64(F.coalesce("text", F.lit("")))}
 
 
 def _lines(docs: DataFrame) -> Column:
@@ -25,7 +19,7 @@ def _lines(docs: DataFrame) -> Column:
 
 def line_hashes(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """Every line's place and the two hashes of its key, for keys of at least ``min_chars``."""
-    lines = docs.select(*[c.alias(n) for n, c in _identity(docs).items()], F.posexplode(_lines(docs)).alias("line_", "raw_"))
+    lines = docs.select(*[c.alias(n) for n, c in row_identity().items()], F.posexplode(_lines(docs)).alias("line_", "raw_"))
     keyed = with_computed(lines, {"key_": ascii_lower(F.btrim("raw_", F.lit(WHITE_SPACE)))})
     return keyed.where(F.length("key_") >= min_chars).select(
         F.xxhash64("key_").alias("h1"), F.xxhash64(F.lit(1), "key_").alias("h2"), "id_", "text_", "line_"
@@ -66,7 +60,7 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> D
     one empty line. Rows with the same doc_id count as one document, rows without a doc_id as
     the last one.
     """
-    rows = docs.select(F.struct("*").alias("row_"), *[c.alias(n) for n, c in _identity(docs).items()])
+    rows = docs.select(F.struct("*").alias("row_"), *[c.alias(n) for n, c in row_identity().items()])
     joined = rows.join(drop_bitmaps(docs, min_chars), ["id_", "text_"], "left")
     dense = F.transform(F.sequence(F.lit(0), F.col("last_word_")), lambda w: F.coalesce(F.element_at("dropped_", w), F.lit(0)))
     text = F.coalesce("row_.text", F.lit(""))
