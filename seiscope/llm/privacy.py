@@ -105,26 +105,33 @@ def _mentions(found: DataFrame) -> DataFrame:
     )
 
 
+def _disclosure(n_docs: int, n_term: str) -> Column:
+    together = F.least("together", "n_entity", n_term)
+    mutual = F.log2(together * n_docs / (F.col("n_entity") * F.col(n_term)))
+    own = F.log2(F.lit(n_docs) / F.col("n_entity"))
+    return F.when(own > 0, mutual / own).otherwise(0.0)
+
+
 def revealing_terms(docs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """entity, term and disclosure: the share of the entity's information that the term gives away.
+    """entity, term and disclosure, the share of the entity's information that the term gives away.
 
     Disclosure is the pointwise mutual information of term and entity over their co-occurrence in
     the corpus, divided by the entity's own information. Pairs need ``MIN_CONTEXTS`` different
-    contexts, so that copies of one passage prove nothing. Terms are counted in all documents.
+    contexts, so that copies of one passage prove nothing, and a disclosure of ``GENERALISE_FROM``.
+    Terms are counted in all documents, except those that are too frequent near entities alone:
+    a higher count can only lower their disclosure.
     """
+    n_docs = docs.count()
     pairs = mentions.groupBy("entity", "term", "context").agg(F.count_distinct("id_").alias("n"))
     pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-    pairs = staged(pairs.where(F.col("contexts") >= MIN_CONTEXTS), "term_pairs")
     entities = mentions.select("entity", "id_").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    near = mentions.select("term", "id_").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
+    pairs = pairs.where(F.col("contexts") >= MIN_CONTEXTS).join(entities, "entity").join(near, "term")
+    pairs = staged(pairs.where(_disclosure(n_docs, "n_near") >= GENERALISE_FROM), "term_pairs")
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     terms = docs.select(F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi")
-    terms = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    total = docs.agg(F.count("*").alias("n_docs"))
-    known = pairs.join(entities, "entity").join(terms, "term").crossJoin(F.broadcast(total))  # one row
-    together = F.least("together", "n_entity", "n_term")
-    mutual = F.log2(together * F.col("n_docs") / (F.col("n_entity") * F.col("n_term")))
-    own = F.log2(F.col("n_docs") / F.col("n_entity"))
-    return known.select("entity", "term", F.when(own > 0, mutual / own).otherwise(0.0).alias("disclosure"))
+    known = pairs.join(terms.groupBy("term").agg(F.count("*").alias("n_term")), "term")
+    return known.select("entity", "term", _disclosure(n_docs, "n_term").alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -138,7 +145,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     any_span = F.greatest(*[F.size(f"{k}_spans") for k in PATTERNS]) > 0
     found = staged(found.withColumn("text", F.when(any_span, F.col("text"))), "personal_data")
     mentions = staged(_mentions(found.where("text is not null")), "mentions")
-    telling = staged(revealing_terms(docs, mentions).where(F.col("disclosure") >= GENERALISE_FROM), "revealing_terms")
+    telling = staged(revealing_terms(docs, mentions), "revealing_terms")
     action = F.when(F.max("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
     terms = mentions.join(telling, ["entity", "term"]).groupBy("id_", "text_", "start", "end").agg(action.alias("action"))
     terms = terms.groupBy("id_", "text_").agg(F.sort_array(F.collect_list(F.struct("start", "end", "action"))).alias("terms"))
