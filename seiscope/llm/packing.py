@@ -18,7 +18,7 @@ from seiscope.sources.tables import read_parquet
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 GROUP_PIECES = 20_000
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 700_000
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -59,7 +59,7 @@ class WordEncoder:
 
     def forget(self) -> None:
         self.slots = Slots()
-        self.parts: dict[str, np.ndarray] = {"": np.zeros(0, np.uint32)}
+        self.parts: dict[str, bytes] = {"": b""}  # four bytes for each id
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
@@ -94,20 +94,21 @@ class WordEncoder:
         self.encode_parts({*cores, *tails} - self.parts.keys())
         get = self.parts.__getitem__
         ids = [x for pair in zip(map(get, cores), map(get, tails)) for x in pair]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)).reshape(-1, 2).sum(axis=1)
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)).reshape(-1, 2).sum(axis=1) // 4
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, *ids])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.uint32)])
 
     def encode_parts(self, parts: set[str]) -> None:
         plain = [p for p in parts if is_plain(p)]
         for i in range(0, len(plain), 2000):
             some = plain[i : i + 2000]
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
-            cuts = [0, *(np.flatnonzero(self.ends_word[ids]) + 1).tolist()]
-            self.parts.update(zip(some, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+            cuts = [0, *((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()]
+            joined = ids.tobytes()
+            self.parts.update(zip(some, (joined[a:b] for a, b in zip(cuts, cuts[1:]))))
         other = [p for p in parts if not is_plain(p)]
         encoded = self.tokenizer.encode_batch(other, add_special_tokens=False)
-        self.parts.update((p, np.array(e.ids, np.uint32)) for p, e in zip(other, encoded))
+        self.parts.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(other, encoded))
 
 
 def tokenize_pieces(
