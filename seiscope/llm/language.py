@@ -86,10 +86,13 @@ def fit(present: np.ndarray, languages: np.ndarray, landmarks: int = LANDMARKS,
 
 def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Fit on at most ``rows_per_language`` rows (chosen by a hash) of each non-null ``lang``."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("lang is not null and text is not null").select("doc_id", "lang")
-    chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_language)
-    sample = docs.select("doc_id", "text").join(chosen.select("doc_id", "lang"), "doc_id")
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
+    # A share of each language with three times the rows wanted goes on, and of those the first by their hash.
+    share = known.groupBy("lang").agg((3.0 * rows_per_language / F.count("*")).alias("share"))
+    drawn = known.join(share, "lang").where(F.col("draw") < (F.least("share", F.lit(1.0)) * 2 - 1) * 2.0**63)
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    chosen = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_language)
+    sample = docs.select("doc_id", "text").join(staged(chosen.select("doc_id", "lang"), "language_sample_ids"), "doc_id")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters = letter_table()
