@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seiscope.llm.common import row_identity, staged, text_slices
@@ -17,6 +17,12 @@ ANCHOR_BYTES = 16
 SLICE_CHARS = 4_000_000
 BUCKET_BYTES = 12_000_000  # of text that a bucket's pieces come from
 POSITION_BITS = np.uint64(30)
+PIECE_TYPES = np.int64, np.int32, np.uint32, np.uint8, np.uint32  # id, text, start, size and anchor, as they are sent
+
+
+def named_rows() -> dict[str, Column]:
+    """A row's doc_id, rows without one coming last, and a short hash of its text."""
+    return row_identity() | {"text_": F.hash(F.coalesce("text", F.lit(""))).cast("long")}
 
 
 def words_at(text: np.ndarray, order: str = "<u8") -> np.ndarray:
@@ -135,7 +141,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     import zstandard
 
-    texts = docs.where(F.octet_length("text") >= MATCH_BYTES).select("text", *[c.alias(n) for n, c in row_identity().items()])
+    texts = docs.where(F.octet_length("text") >= MATCH_BYTES).select("text", *[c.alias(n) for n, c in named_rows().items()])
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = int(total // BUCKET_BYTES + 1)
 
@@ -157,7 +163,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 for i in np.flatnonzero(count[inverse] > 1).tolist():
                     send[i] = id_[i] <= id_[first.setdefault(joined[start[i] : end[i]], i)]
                 table = pd.DataFrame({"id_": id_, "text_": text_, "start": at, "end": at + end - start})
-                yield merged(table[~send]).assign(bucket=-1, data=None)
+                yield merged(table[~send]).assign(bucket=lambda t: t["start"] % n_buckets, data=None)
                 bucket = (anchor % np.uint64(n_buckets)).astype(np.int64)
                 chosen = np.flatnonzero(send)
                 chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
@@ -165,18 +171,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 rows = []
                 for b in range(n_buckets):
                     if len(some := chosen[cuts[b] : cuts[b + 1]]):
-                        head = np.stack([id_[some], text_[some], at[some], end[some] - start[some], anchor[some].view(np.int64)])
+                        columns = id_[some], text_[some], at[some], end[some] - start[some], anchor[some].astype(np.uint32)
+                        head = b"".join([c.astype(t).tobytes() for c, t in zip(columns, PIECE_TYPES)])
                         body = b"".join([joined[s:e] for s, e in zip(start[some].tolist(), end[some].tolist())])
-                        rows.append((0, 0, 0, 0, b, packer.compress(np.int64(len(some)).tobytes() + head.tobytes() + body)))
+                        rows.append((0, 0, 0, 0, b, packer.compress(np.int64(len(some)).tobytes() + head + body)))
                 yield pd.DataFrame(rows, columns=["id_", "text_", "start", "end", "bucket", "data"])
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
+        known = group.loc[group["data"].isna(), ["id_", "text_", "start", "end"]]
         heads, bodies = [], []
-        for data in group["data"]:
+        for data in group["data"].dropna():
             raw = zstandard.ZstdDecompressor().decompress(data)
-            n = int(np.frombuffer(raw, np.int64, 1)[0])
-            heads.append(np.frombuffer(raw, np.int64, 5 * n, 8).reshape(5, n))
-            bodies.append(raw[8 + 40 * n :])
+            n, at, columns = int(np.frombuffer(raw, np.int64, 1)[0]), 8, []
+            for kind in PIECE_TYPES:
+                columns.append(np.frombuffer(raw, kind, n, at).astype(np.int64))
+                at += columns[-1].size * np.dtype(kind).itemsize
+            heads.append(np.stack(columns))
+            bodies.append(raw[at:])
+        if not heads:
+            return known
         id_, text_, start, size, anchor = np.concatenate(heads, axis=1)
         joined, ends = b"".join(bodies), np.cumsum(size)
         del bodies
@@ -188,7 +201,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         distinct: dict[bytes, int] = {}
         which = np.array([distinct.setdefault(joined[e - s : e], len(distinct)) for s, e in zip(size[order].tolist(), ends[order].tolist())], np.int64)
         if not len(order):
-            return group.iloc[:0][["id_", "text_", "start", "end"]]
+            return known
         _, first = np.unique(which, return_index=True)
         least, begin = least_owner(list(distinct), id_[order][first])
         id_, text_, start, counts = id_[order], text_[order], start[order], size[order] - MATCH_BYTES + 1
@@ -200,12 +213,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         hit = least[begin[which[row]] + within] < id_[row]
         row, at = row[hit], (start[row] + within)[hit]
         table.append(pd.DataFrame({"id_": id_[row], "text_": text_[row], "start": at, "end": at + MATCH_BYTES}))
-        return merged(pd.concat(table))
+        return merged(pd.concat([known, *table]))
 
     spans = "id_ long, text_ long, start long, end long"
-    parts = staged(texts.mapInPandas(cut, spans + ", bucket long, data binary"), "pieces", arrow_rows=2000)
-    met = parts.where("bucket >= 0").groupBy("bucket").applyInPandas(match, spans)
-    return parts.where("bucket < 0").select("id_", "text_", "start", "end").union(met)
+    parts = texts.mapInPandas(cut, spans + ", bucket long, data binary")
+    return parts.groupBy("bucket").applyInPandas(match, spans)
 
 
 def merged(spans: pd.DataFrame) -> pd.DataFrame:
@@ -232,7 +244,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     spans = staged(repeated_spans(docs), "spans", arrow_rows=2000)
     spans = spans.groupBy("id_", "text_").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     spans = spans.select("id_", "text_", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *[c.alias(n) for n, c in row_identity().items()])
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *[c.alias(n) for n, c in named_rows().items()])
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
