@@ -65,8 +65,10 @@ def pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return start[first], start[last] + MATCH_BYTES, hashes[anchor[start[first]]]
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """All positions of ``text`` in the order of what follows them, for MATCH_BYTES bytes at least.
+def suffix_array(text: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Positions of ``text`` in the order of what follows them, for MATCH_BYTES bytes at least.
+
+    Those ``wanted`` (ascending; all by default) are among them, and few others.
 
     Two-stage sorting: only suffixes smaller than their successor are compared. The others are
     placed by one scan over the buckets of first bytes: taking suffixes in order, the one a byte
@@ -80,6 +82,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     small = np.append(text, 0)[end + 1] > text[end]
     small[end == n - 1] = False
     chosen = np.flatnonzero(small)
+    if wanted is not None:  # each is placed from the first small suffix at or after it
+        after = np.searchsorted(chosen, wanted)
+        chosen = chosen[np.unique(after[after < len(chosen)])]
     words = np.append(words_at(text, ">u8"), np.zeros(MATCH_BYTES + 8, np.uint64))
     chosen = chosen[np.lexsort([words[chosen + k] for k in range(8 * (MATCH_BYTES // 8), -1, -8)])]
     bounds = np.searchsorted(text[chosen], np.arange(257))
@@ -118,7 +123,7 @@ def least_owner(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.
     index = np.full(len(text), -1, np.int64)
     places = np.repeat(np.cumsum(sizes) - sizes - begin, counts) + np.arange(counts.sum())
     index[places] = np.arange(len(places))
-    order = suffix_array(text)
+    order = suffix_array(text, places)
     order = order[index[order] >= 0]
     words = np.append(words_at(text), np.zeros(8, np.uint64))
     differs = np.zeros(len(order), bool)

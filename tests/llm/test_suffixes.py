@@ -39,6 +39,10 @@ def test_suffix_array():
         assert sorted(order) == list(range(n))
         found = [text[i : i + 50] for i in order]
         assert found == sorted(found)
+        wanted = np.array(sorted(rng.sample(range(n), n // 4)))
+        some = suffixes.suffix_array(np.frombuffer(text, np.uint8), wanted).tolist()
+        assert len(set(some)) == len(some) and set(wanted.tolist()) <= set(some)
+        assert [text[i : i + 50] for i in some] == sorted(text[i : i + 50] for i in some)
 
 
 def test_real_documents(spark, small_dir, mid_dir):
