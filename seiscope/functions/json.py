@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # JSON numbers in a variant are stored as one of these types (decimals as DECIMAL(p,s)).
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FLOATING = ["FLOAT", "DOUBLE"]
+ISO_TIME = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d([.]\d{1,9})?)?(Z|[+-]\d\d:?\d\d)?)?$"
+EPOCH_MS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)  # the years 1 to 9999
 
 
 def _at(v: Column, path: str) -> Column:
@@ -57,8 +59,13 @@ def json_int(v: Column, path: str) -> Column:
     return F.when(json_type(v, path).isin(*_INTEGRAL), F.try_variant_get(v, path, "int"))
 
 
+def json_epoch_ms(v: Column, path: str) -> Column:
+    """The time given as a number of epoch milliseconds; null outside the years 1 to 9999."""
+    millis = F.when(json_is_number(v, path), F.try_variant_get(v, path, "bigint"))
+    return F.when(millis.between(*EPOCH_MS_RANGE), F.timestamp_millis(millis))
+
+
 def json_time(v: Column, path: str) -> Column:
-    """A time given either as ISO 8601 text or as a number of epoch milliseconds, in UTC."""
+    """A time given either as ISO 8601 text with a date, or as epoch milliseconds, in UTC."""
     text = json_string(v, path)
-    millis = F.when(json_is_number(v, path), F.try_variant_get(v, path, "bigint"))
-    return F.coalesce(F.try_to_timestamp(text), F.timestamp_millis(millis))
+    return F.coalesce(F.when(text.rlike(ISO_TIME), F.try_to_timestamp(text)), json_epoch_ms(v, path))

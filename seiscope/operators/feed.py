@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seiscope.functions.events import geo_point, severity
 from seiscope.functions.json import (
     json_double,
+    json_epoch_ms,
     json_int,
     json_is_number,
     json_present,
@@ -76,7 +77,7 @@ def _coord(f: Column, i: int) -> str:
 def feature_reason(f: Column) -> Column:
     """First reason a feature cannot be stored, or null."""
     id_ok = F.coalesce(json_string(f, "$.id") != "", F.lit(False))
-    time_ok = json_is_number(f, "$.properties.time") & json_is_number(f, "$.properties.updated")
+    time_ok = _epoch_ms(f, "$.properties.time").isNotNull() & _epoch_ms(f, "$.properties.updated").isNotNull()
     coords_ok = json_is_number(f, _coord(f, 0)) & json_is_number(f, _coord(f, 1)) & json_is_number(f, _coord(f, 2))
     return F.when(~id_ok, F.lit(MISSING_ID)).when(~time_ok, F.lit(BAD_TIME)).when(~coords_ok, F.lit(BAD_COORDINATES))
 
@@ -104,7 +105,7 @@ def _prop(f: Column, key: str, typed) -> Column:
 
 
 def _epoch_ms(f: Column, path: str) -> Column:
-    return F.timestamp_millis(F.when(json_is_number(f, path), F.try_variant_get(f, path, "bigint")))
+    return json_epoch_ms(f, path)
 
 
 def flatten_features(features: DataFrame, keep_invalid: bool = False) -> DataFrame:

@@ -68,8 +68,13 @@ def message_reason(value: Column, v: Column) -> Column:
 
 
 def parse_messages(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Add ``_v`` (the parsed value) and ``reason`` (null when valid) to each record."""
-    parsed = with_computed(records, {"_v": F.try_parse_json(F.col(value_col))})
+    """Add ``_v`` (the parsed value) and ``reason`` (null when valid) to each record.
+
+    The parser stops at the end of the first value; as the only element of a list, the text must be
+    one value and nothing else.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value_col, F.lit("]"))) == 1
+    parsed = with_computed(records, {"_v": F.when(alone, F.try_parse_json(F.col(value_col)))})
     return with_computed(parsed, {"reason": message_reason(F.col(value_col), F.col("_v"))})
 
 

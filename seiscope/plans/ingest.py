@@ -169,15 +169,15 @@ def lost_poll_windows_of(pages: DataFrame, bucket_seconds: int = 86_400) -> Data
     its start, and only pairs sharing a bucket are compared. No failed window is compared with
     every page.
     """
-    live = pages.where(F.col("phase") == "live")
-    failed = live.where(F.col("http_status") != feed_ops.OK).select(
+    live = feed_ops.parse_pages(pages.where(F.col("phase") == "live"))
+    failed = live.where(F.col("page_reason").isNotNull()).select(
         "page_id", "requested_at", "http_status", "range_start", "range_end"
     )
 
     def bucket(ts):
         return F.floor(F.unix_seconds(ts) / F.lit(bucket_seconds)).cast("bigint")
 
-    ok = live.where(F.col("http_status") == feed_ops.OK).select(
+    ok = live.where(F.col("page_reason").isNull()).select(
         F.col("page_id").alias("_by"),
         F.col("range_start").alias("_s"),
         F.col("range_end").alias("_e"),
@@ -202,12 +202,15 @@ def lost_poll_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOST_POLL_WINDOWS_SQL = """
-WITH p AS (SELECT * FROM feed_pages WHERE phase = 'live')
+WITH p AS (
+  SELECT *, http_status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.features') = 'ARRAY' END, false) AS readable
+  FROM feed_pages WHERE phase = 'live'
+)
 SELECT f.page_id, f.requested_at, f.http_status, f.range_start, f.range_end,
        (epoch_us(f.range_end) - epoch_us(f.range_start)) / 60000000.0 AS minutes
 FROM p f
-WHERE f.http_status <> 200
-  AND NOT EXISTS (SELECT 1 FROM p s WHERE s.http_status = 200
+WHERE NOT f.readable
+  AND NOT EXISTS (SELECT 1 FROM p s WHERE s.readable
                   AND s.range_start <= f.range_start AND s.range_end >= f.range_end)
 """
 

@@ -9,6 +9,11 @@ from seiscope.schema import FEED_PAGE_SCHEMA, MESSAGE_SCHEMA
 from seiscope.session import use_utc
 
 
+def _as_glob(folder: str, name: str) -> str:
+    """``name`` in ``folder`` as a pattern, which a stream reads whether it is a file or a folder of part files."""
+    return f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]"
+
+
 def message_stream(
     spark: SparkSession,
     folder: str | None = None,
@@ -40,12 +45,12 @@ def message_stream(
         )
     if folder is None:
         raise ValueError("a folder or kafka options are needed")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if recursive:
+        return reader.option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true").parquet(folder)
+    return reader.parquet(_as_glob(folder, file_glob))
 
 
 def feed_page_stream(
@@ -53,7 +58,7 @@ def feed_page_stream(
 ) -> DataFrame:
     """Landed feed responses as a stream, each file read once, in arrival order."""
     use_utc(spark)
-    reader = spark.readStream.schema(FEED_PAGE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(FEED_PAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(_as_glob(folder, file_glob))
