@@ -203,7 +203,7 @@ def lost_poll_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOST_POLL_WINDOWS_SQL = """
 WITH p AS (
-  SELECT *, http_status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.features') = 'ARRAY' END, false) AS readable
+  SELECT *, http_status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS readable
   FROM feed_pages WHERE phase = 'live'
 )
 SELECT f.page_id, f.requested_at, f.http_status, f.range_start, f.range_end,
