@@ -23,9 +23,11 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_desc: Sequence
 
 def upsert(current: DataFrame, changes: DataFrame, key: str, arrival: str, columns: Sequence[str]) -> DataFrame:
     """Merge ``changes`` into ``current``: a key with changes takes its latest change (by
-    ``arrival``) as a whole row, nulls included; other keys keep their current row."""
+    ``arrival``) as a whole row, nulls included; other keys keep their current row.
+
+    The stored rows are only tested against the changed keys, never sorted with the changes.
+    ``changes`` is read twice; store it first where computing it is dear.
+    """
     cols = list(columns)
-    cur = current.select(*cols, F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_arrival"))
-    chg = changes.select(*cols, F.lit(1).alias("_src"), F.col(arrival).cast("bigint").alias("_arrival"))
-    both = cur.unionByName(chg)
-    return latest_per_key(both, key, ["_src", "_arrival"]).select(*cols)
+    latest = latest_per_key(changes.where(F.col(key).isNotNull()), key, [arrival]).select(*cols)
+    return current.select(*cols).join(latest.select(key), key, "left_anti").select(*cols).unionByName(latest)

@@ -7,6 +7,7 @@ computed in decimal arithmetic and rounded half away from zero.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,12 @@ from seiscope.operators.metrics import approx_median, count_where, pearson
 from seiscope.operators.series import moving_avg
 from seiscope.plans.common import load_index
 from seiscope.schema import INDEX_SCHEMA
-from seiscope.session import new_output_dir
+from seiscope.session import new_output_dir, use_utc
 from seiscope.sources.sinks import write_csv, write_json
-from seiscope.sources.tables import load_with_fallback, read_json, read_table
+from seiscope.sources.tables import load_with_fallback, read_json, table_path
 
 REQUIRED_COLUMNS = ["magnitude", "depth"]
+ANALYSED_COLUMNS = ["magnitude", "depth", "tsunami", "place", "time", "mag_type"]
 
 
 def _mean_sql(col: str, digits: int) -> str:
@@ -225,45 +227,76 @@ class BatchRunOutputs:
     correlation: str
 
 
-def run_batch_analyses(events: DataFrame, out_dir: str) -> tuple[DataFrame, BatchRunOutputs]:
+def run_batch_analyses(events: DataFrame, out_dir: str) -> tuple[dict[str, DataFrame], BatchRunOutputs]:
     """Compute the five analyses and the correlation over the validated events and write each
     analysis as JSON records and as CSV with a header, and the coefficient as one JSON record.
 
-    The filtered rows are persisted once and reused by all six jobs. Any write error raises.
+    Each small result is computed once and written twice. Any write error raises. Returns the
+    analyses as read back from what was written.
     """
-    base = with_magnitude(events).persist()
     results = {
-        "global_stats": global_stats_of(base),
-        "top_regions": top_regions_of(base),
-        "daily_activity": daily_activity_of(base),
-        "depth_band_stats": depth_band_stats_of(base),
-        "mag_type_stats": mag_type_stats_of(base),
+        "global_stats": global_stats_of(events),
+        "top_regions": top_regions_of(events),
+        "daily_activity": daily_activity_of(events),
+        "depth_band_stats": depth_band_stats_of(events),
+        "mag_type_stats": mag_type_stats_of(events),
     }
-    written = {}
+    written, stored = {}, {}
     for name, df in results.items():
-        write_json(df, f"{out_dir}/{name}/json")
-        write_csv(df, f"{out_dir}/{name}/csv")
         written[name] = f"{out_dir}/{name}"
-    corr_path = write_json(magnitude_depth_correlation_of(base).select("pearson").coalesce(1), f"{out_dir}/correlation")
-    base.unpersist()
-    return results["global_stats"], BatchRunOutputs(out_dir, written, corr_path)
+        path = write_json(df, f"{out_dir}/{name}/json")
+        stored[name] = read_json(df.sparkSession, path, df.schema)
+        write_csv(stored[name], f"{out_dir}/{name}/csv")
+    corr_path = write_json(magnitude_depth_correlation_of(events).select("pearson").coalesce(1), f"{out_dir}/correlation")
+    return stored, BatchRunOutputs(out_dir, written, corr_path)
 
 
 def load_events_for_analysis(spark: SparkSession, primary: str, fallback_json: str) -> DataFrame:
-    """The stored events from the primary store, or from its JSON export if the primary cannot
-    be read; validated to hold magnitude and depth and at least one row."""
+    """The columns that the analyses use, from the primary store or, if that cannot be read, from
+    its JSON export; validated to hold magnitude and depth and at least one row, and persisted."""
     return load_with_fallback(
-        lambda: read_table(spark, primary, INDEX_SCHEMA, exclude=["location"], empty_as_null=False),
-        lambda: read_json(spark, fallback_json, INDEX_SCHEMA).drop("location"),
+        lambda: spark.read.schema(INDEX_SCHEMA).parquet(primary).select(*ANALYSED_COLUMNS),
+        lambda: read_json(spark, fallback_json, INDEX_SCHEMA).select(*ANALYSED_COLUMNS),
         REQUIRED_COLUMNS,
     )
 
 
-def batch_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_analysis_run(spark: SparkSession, data_dir: str, export: str | None = None) -> DataFrame:
     """Load and validate the stored events, run all analyses, write them below the shared
-    folder, and return the global figures read back from what was written."""
-    load_index(spark, data_dir)
-    out = new_output_dir(spark, "batch_analysis")
-    events = load_events_for_analysis(spark, f"{data_dir.rstrip('/')}/quake_index.parquet", f"{out}/missing-export")
-    _, outputs = run_batch_analyses(events, out)
-    return read_json(spark, f"{outputs.analyses['global_stats']}/json", global_stats_of(events).schema)
+    folder, and return the global figures read back from what was written.
+
+    If the stored table cannot be read, its JSON export is used: ``export``, or by default
+    ``quake_index.json`` beside the table.
+    """
+    use_utc(spark)
+    primary = table_path(data_dir, "quake_index")
+    events = load_events_for_analysis(spark, primary, export or f"{data_dir.rstrip('/')}/quake_index.json")
+    try:
+        return run_batch_analyses(events, new_output_dir(spark, "batch_analysis"))[0]["global_stats"]
+    finally:
+        events.unpersist()
+
+
+def analysis_report(spark: SparkSession, primary: str, export: str) -> DataFrame:
+    """The whole batch run as one report: per analysis and group, events and mean magnitude.
+
+    Reads the table at ``primary``, or the JSON records at ``export`` if that fails.
+    """
+    use_utc(spark)
+    events = load_events_for_analysis(spark, primary, export)
+    try:
+        stored, _ = run_batch_analyses(events, new_output_dir(spark, "analysis_report"))
+    finally:
+        events.unpersist()
+    groups = {
+        "global": ("global_stats", F.lit("all")),
+        "region": ("top_regions", F.col("region")),
+        "day": ("daily_activity", F.date_format("date", "yyyy-MM-dd")),
+        "depth": ("depth_band_stats", F.col("depth_band")),
+        "mag_type": ("mag_type_stats", F.col("mag_type")),
+    }
+    parts = [
+        stored[name].select(F.lit(analysis).alias("analysis"), group.alias("group_key"), "n_events", "mag_avg")
+        for analysis, (name, group) in groups.items()
+    ]
+    return reduce(DataFrame.unionByName, parts).where(F.col("group_key").isNotNull())

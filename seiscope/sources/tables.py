@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,14 +93,18 @@ def load_with_fallback(
 ) -> DataFrame:
     """Load ``primary``; on any read error load ``fallback`` instead; then validate.
 
-    The primary is forced inside the ``try`` so that lazy read errors surface there. An empty
-    but readable primary fails validation and does not fall back.
+    The primary is read to its end inside the ``try``, so that a damaged file anywhere in it
+    surfaces there, and the result stays persisted for the caller, who releases it. An empty but
+    readable primary fails validation and does not fall back.
     """
+    df = None
     try:
-        df = primary()
-        df.isEmpty()
+        df = primary().persist()
+        df.count()
     except Exception:
-        df = fallback()
+        if df is not None:
+            df.unpersist()
+        df = fallback().persist()
     return validate(df, required)
 
 
@@ -119,10 +124,18 @@ def create_table(df: DataFrame, target: str, schema: T.StructType, time_column:
     gets its own, so nothing already stored is deleted).
 
     Every schema field is cast with ``try_cast`` (a value that does not fit reads as null) and
-    the table is partitioned by the UTC month of ``time_column``, so time-range scans read
-    only the months they need.
+    the table is partitioned by ``month``, the first day of the UTC month of ``time_column``, so
+    that :func:`in_time_range` reads only the months it needs. Rows are brought together by month
+    before the write; adaptive execution splits a month that holds a large share of them.
     """
     cols = [F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-    typed = df.select(*cols).withColumn("month", F.date_format(F.col(time_column), "yyyy-MM"))
-    typed.write.mode("errorifexists").partitionBy("month").parquet(target)
+    typed = df.select(*cols).withColumn("month", F.trunc(time_column, "month"))
+    typed.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(target)
     return target
+
+
+def in_time_range(table: DataFrame, start: dt.datetime, end: dt.datetime, time_column: str = "time") -> DataFrame:
+    """Rows of a table stored by month with ``start`` <= time < ``end``, reading only those months."""
+    first, last = F.trunc(F.lit(start), "month"), F.trunc(F.lit(end), "month")
+    t = F.col(time_column)
+    return table.where((F.col("month") >= first) & (F.col("month") <= last) & (t >= F.lit(start)) & (t < F.lit(end)))

@@ -1,0 +1,56 @@
+"""Tables that jobs replace as a whole."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class ReplaceableTable:
+    """A table at a fixed location whose content is replaced in one step.
+
+    New content goes to a new folder; a line in the log then makes it the table. A job that fails
+    before that line leaves the table as it was, and running readers keep the folder they opened.
+    Earlier folders stay until whoever runs the storage removes them. One job writes at a time.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: T.StructType):
+        self.spark, self.location, self.schema = spark, location.rstrip("/"), schema
+
+    def _newest(self):
+        log = self.spark.read.schema("version bigint, folder string, note string")
+        try:
+            return log.json(f"{self.location}/log").orderBy(F.col("version").desc()).first()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def note(self) -> str | None:
+        """What the last replacement noted, such as the last day it took in."""
+        newest = self._newest()
+        return newest and newest.note
+
+    def read(self, otherwise: DataFrame | None = None) -> DataFrame | None:
+        """The table, or ``otherwise`` if nothing was stored yet."""
+        newest = self._newest()
+        if newest is None:
+            return otherwise
+        return self.spark.read.schema(self.schema).parquet(f"{self.location}/{newest.folder}")
+
+    def replace(self, write: Callable[[str], object], note: str | None = None) -> DataFrame:
+        """Let ``write`` fill a new folder, make it the table and return it."""
+        newest = self._newest()
+        version = 1 if newest is None else newest.version + 1
+        folder = f"version-{version}-{uuid.uuid4().hex}"
+        write(f"{self.location}/{folder}")
+        line = self.spark.range(1).select(
+            F.lit(version).cast("bigint").alias("version"), F.lit(folder).alias("folder"), F.lit(note).cast("string").alias("note")
+        )
+        line.write.mode("append").json(f"{self.location}/log")
+        return self.read()

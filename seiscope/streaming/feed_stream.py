@@ -1,13 +1,14 @@
 """Live feed responses as a stream into the keyed event table.
 
 Pages are taken as they land (a trigger about every minute); the checkpoint records which files
-were read, so a restart neither skips nor repeats a page. A failed poll lands as a failed page
-and is quarantined; its time window is asked for again by the next poll, whose page then
-carries the events.
+were read, so a restart neither skips nor repeats a page. The time window of a
+failed or unreadable poll is written out beside the table, so that the poller can ask for it again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,21 +48,34 @@ def live_rows(pages: DataFrame, min_magnitude: float = 1.0) -> DataFrame:
     return flat.select(*LIVE_COLUMNS, *ARRIVAL)
 
 
+def polls_to_repeat(pages: DataFrame) -> DataFrame:
+    """The time windows of live polls that failed or whose body cannot be read."""
+    live = feed_ops.parse_pages(pages.where(F.col("phase") == "live"))
+    return live.where(F.col("page_reason").isNotNull()).select("page_id", "range_start", "range_end", "min_magnitude")
+
+
 def run_live_feed(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = False, interval: str = "60 seconds"):
+    """Start the keyed ingest of live pages; polls to repeat go to ``polls_to_repeat`` in the table's folder."""
     table = KeyedChangeLog(table_path, "id", ARRIVAL)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(newest_in_batch(live_rows(batch), "id", ARRIVAL), batch_id)
+        lost = polls_to_repeat(batch)
+        lost.write.mode("errorifexists").parquet(f"{table_path}/polls_to_repeat/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def live_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_feed_stream(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Take every landed live page once (the run stops when nothing more is available) and
-    return the keyed table: one row per id from the greatest page, then the last in it."""
-    out = new_output_dir(spark, "live_feed")
+    return the keyed table: one row per id from the greatest page, then the last in it.
+
+    Table and progress are kept at ``location``, where a later call resumes; by default each call
+    starts anew.
+    """
+    out = location or new_output_dir(spark, "live_feed")
     query = run_live_feed(feed_page_stream(spark, data_dir), f"{out}/table", f"{out}/checkpoint", available_now=True)
     query.awaitTermination()
     return KeyedChangeLog(f"{out}/table", "id", ARRIVAL).table(spark, LIVE_SCHEMA, LIVE_COLUMNS)

@@ -18,6 +18,9 @@ from seiscope.session import new_output_dir
 from seiscope.streaming.keyed import KeyedChangeLog, newest_in_batch
 from seiscope.streaming.sources import message_stream
 
+# Files a micro-batch takes at most; the next one takes what is left.
+FILES_PER_BATCH = 1000
+
 ARRIVAL = ["topic_offset", "topic_partition"]
 CHANGE_SCHEMA = T.StructType(
     list(INDEX_SCHEMA.fields)
@@ -55,11 +58,15 @@ def run_topic_ingest(
     return writer.start()
 
 
-def ingest_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_topic_stream(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Consume the topic from the earliest record until nothing more is available, keeping
-    the newest valid record per id; return the keyed table."""
-    out = new_output_dir(spark, "topic_ingest")
-    query = run_topic_ingest(message_stream(spark, data_dir), f"{out}/table", f"{out}/checkpoint")
+    the newest valid record per id; return the keyed table.
+
+    Table and progress are kept at ``location``, where a later call resumes; by default each call
+    starts anew.
+    """
+    out = location or new_output_dir(spark, "topic_ingest")
+    query = run_topic_ingest(message_stream(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH), f"{out}/table", f"{out}/checkpoint")
     query.awaitTermination()
     return KeyedChangeLog(f"{out}/table", "id", ARRIVAL).table(spark, CHANGE_SCHEMA, INDEX_COLUMNS)
 

@@ -261,7 +261,7 @@ def test_geojson_files_and_typed_table(spark, scratch):
     )
     path = create_table(events, f"{scratch}/table", INDEX_SCHEMA)
     back = {r.id: (r.magnitude, r.month) for r in spark.read.parquet(path).collect()}
-    assert back == {"x1": (2.5, "2025-09"), "x2": (None, "2025-10")}
+    assert back == {"x1": (2.5, dt.date(2025, 9, 1)), "x2": (None, dt.date(2025, 10, 1))}
 
 
 def test_live_feed_stream_restarts_without_skips_or_repeats(spark, scratch):
