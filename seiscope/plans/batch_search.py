@@ -1,9 +1,8 @@
 """Saved searches run as one batch: every request's matches counted, and its top hits scored.
 
 Requests are turned into a table of (request, field, term, weight) rows, one per analysed query
-word, fuzzy expansion or n-gram, and joined with the postings on (field, term): an equi-join,
-so the work follows the matching postings, never requests x events. Adaptive execution splits
-the join partition of a term that a large share of events hold.
+word, fuzzy expansion or n-gram, and joined with the terms of the events on (field, term): an
+equi-join, so the work follows the matching terms, never requests x events.
 """
 
 from __future__ import annotations
@@ -17,6 +16,10 @@ from seiscope.plans.common import load_index, load_saved_searches, load_stop_wor
 from seiscope.plans.search import vocabulary
 
 SEARCH_FIELDS = ("place", "title")
+# Weights of the fields for requests on both; the better field counts.
+FIELD_BOOSTS = {"place": 3.0, "title": 2.0}
+# Request terms up to this many rows (some 100 MB) go to every executor; more are shuffled.
+MAX_BROADCAST_TERMS = 1_000_000
 
 
 def search_terms(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -66,16 +69,23 @@ def _matching_postings(events: DataFrame, analyzer: Analyzer, terms: DataFrame)
 
 
 def saved_search_match_counts_of(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Per saved search, the stored events it matches under its mode, fields and magnitude bound."""
+    """Per saved search, the stored events it matches under its mode, fields and magnitude bound.
+
+    Events are dealt by id before their terms are listed. With the request terms on every
+    executor, all matches of an event then meet in one task, which removes repeats there; only
+    counts per request are shuffled.
+    """
     terms = materialized_terms(searches, events, analyzer)
+    small = terms.count() <= MAX_BROADCAST_TERMS
     # The forms the requests use (at most four) decide which term tables are built.
     forms = [r.field for r in terms.select("field").distinct().collect()]
-    post = term_presence(events, analyzer, forms, fields=SEARCH_FIELDS, carry=["magnitude"])
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = events.select("id", "magnitude", *SEARCH_FIELDS).repartition(tasks, "id")
+    post = term_presence(dealt, analyzer, forms, fields=SEARCH_FIELDS, carry=["magnitude"])
     bounds = searches.select("search_id", "min_magnitude")
+    wanted = terms.select("search_id", "field", "term").join(bounds, "search_id")
     hits = (
-        terms.select("search_id", "field", "term")
-        .join(post.select("field", "term", "id", "magnitude"), ["field", "term"])
-        .join(bounds, "search_id")
+        post.join(wanted.hint("broadcast" if small else "merge"), ["field", "term"])
         .where(F.col("min_magnitude").isNull() | (F.col("magnitude") >= F.col("min_magnitude")))
         .select("search_id", "id")
         .distinct()
@@ -91,10 +101,13 @@ def saved_search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_search_match_counts_of(load_saved_searches(spark, data_dir), load_index(spark, data_dir), analyzer)
 
 
-def batch_saved_searches_of(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Per saved search, its ``top_k`` hits: BM25 summed over the request's terms per field
-    (fuzzy terms weighted, with their blended df), the better field kept, ties by id; each hit
-    with its matched words (or, for partial requests, words holding a matched gram) marked."""
+def ranked_hits(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Per saved search, its ``top_k`` events with ``rank`` and ``score`` and the terms matched.
+
+    A field scores BM25 summed over the request's terms, fuzzy terms weighted and with the largest
+    document frequency among the expansions of their word. A request on both fields takes the
+    better of the weighted field scores. Scores are rounded to six decimals; ties go by id.
+    """
     terms = materialized_terms(searches, events, analyzer)
     post = _matching_postings(events, analyzer, terms)
     dfs = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
@@ -103,7 +116,7 @@ def batch_saved_searches_of(searches: DataFrame, events: DataFrame, analyzer: An
         terms.join(post, ["field", "term"])
         .join(dfs, ["field", "term"])
         .join(F.broadcast(fstats), "field")
-        .join(searches.select("search_id", "min_magnitude", "top_k"), "search_id")
+        .join(searches.select("search_id", "min_magnitude", "top_k", (F.col("field") == "both").alias("both")), "search_id")
         .where(F.col("min_magnitude").isNull() | (F.col("magnitude") >= F.col("min_magnitude")))
     )
     score = F.col("weight") * bm25(
@@ -113,14 +126,17 @@ def batch_saved_searches_of(searches: DataFrame, events: DataFrame, analyzer: An
         F.col("avgdl"),
         F.col("dl").cast("double"),
     )
-    per_field = scored_terms.groupBy("search_id", "top_k", "id", "field").agg(
+    per_field = scored_terms.groupBy("search_id", "top_k", "both", "id", "field").agg(
         F.sum(score).alias("field_score"), F.collect_set("term").alias("matched")
     )
     def terms_of(field: str):
         return F.flatten(F.collect_list(F.when(F.col("field") == field, F.col("matched"))))
 
+    boost = F.lit(1.0)
+    for name, value in FIELD_BOOSTS.items():
+        boost = F.when(F.col("both") & F.col("field").startswith(name), F.lit(value)).otherwise(boost)
     per_event = per_field.groupBy("search_id", "top_k", "id").agg(
-        F.max("field_score").alias("score"),
+        F.round(F.max(F.col("field_score") * boost), 6).alias("score"),
         *[terms_of(f).alias(f"_{f}_words") for f in SEARCH_FIELDS],
         *[terms_of(f"{f}.ngram").alias(f"_{f}_grams") for f in SEARCH_FIELDS],
     )
@@ -130,8 +146,13 @@ def batch_saved_searches_of(searches: DataFrame, events: DataFrame, analyzer: An
     max_k = searches.agg(F.max("top_k")).first()[0] or 0
     w = Window.partitionBy("search_id").orderBy(F.col("score").desc(), F.col("id").asc())
     ranked = per_event.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(int(max_k)))
-    top = ranked.where(F.col("rank") <= F.col("top_k"))
-    hits = top.join(events.select("id", "place", "title", "magnitude", "time"), "id")
+    return ranked.where(F.col("rank") <= F.col("top_k"))
+
+
+def batch_saved_searches_of(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The ranked hits of every saved search with the event's fields, matched words marked (for
+    partial requests, words holding a matched gram)."""
+    hits = ranked_hits(searches, events, analyzer).join(events.select("id", "place", "title", "magnitude", "time"), "id")
     return hits.select(
         "search_id", "rank", "id", "score", "magnitude", "time", "place", "title",
         *[_mark(f, f"_{f}_words", f"_{f}_grams").alias(f"{f}_highlight") for f in SEARCH_FIELDS],
@@ -154,3 +175,10 @@ def _mark(text: str, matched_words: str, matched_grams: str):
 def batch_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     analyzer = Analyzer.from_table(load_stop_words(spark, data_dir))
     return batch_saved_searches_of(load_saved_searches(spark, data_dir), load_index(spark, data_dir), analyzer)
+
+
+def batch_saved_searches_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank and score of every hit, without the event's own fields."""
+    analyzer = Analyzer.from_table(load_stop_words(spark, data_dir))
+    hits = ranked_hits(load_saved_searches(spark, data_dir), load_index(spark, data_dir), analyzer)
+    return hits.select("search_id", "rank", "id", "score")
