@@ -13,14 +13,13 @@ from seiscope.functions.json import (
     json_double,
     json_int,
     json_is_number,
-    json_long,
     json_present,
     json_string,
     json_time,
     json_type,
 )
 from seiscope.functions.numeric import exact_avg, round_half_away
-from seiscope.functions.time import epoch_ms_to_iso, month_start, parse_time, utc_date, week_start
+from seiscope.functions.time import epoch_ms_to_iso, utc_date, week_start
 
 __all__ = [
     "band",
@@ -34,13 +33,10 @@ __all__ = [
     "json_double",
     "json_int",
     "json_is_number",
-    "json_long",
     "json_present",
     "json_string",
     "json_time",
     "json_type",
-    "month_start",
-    "parse_time",
     "round_half_away",
     "severity",
     "utc_date",

@@ -49,10 +49,6 @@ def json_double(v: Column, path: str) -> Column:
     return F.when(json_is_number(v, path), F.try_variant_get(v, path, "double"))
 
 
-def json_long(v: Column, path: str) -> Column:
-    """The whole number at ``path`` as a bigint, else null."""
-    return F.when(json_type(v, path).isin(*_INTEGRAL), F.try_variant_get(v, path, "bigint"))
-
 
 def json_int(v: Column, path: str) -> Column:
     """The whole number at ``path`` as an int (null when out of range), else null."""

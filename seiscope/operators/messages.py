@@ -20,7 +20,7 @@ from seiscope.functions.json import (
     json_type,
 )
 from seiscope.operators.rows import with_computed
-from seiscope.schema import EVENT_FIELDS, INDEX_COLUMNS
+from seiscope.schema import EVENT_FIELDS
 from seiscope.session import spread_rows
 
 RECORD_KEY = ["topic_partition", "topic_offset"]
@@ -102,8 +102,3 @@ def enrich(events: DataFrame) -> DataFrame:
     return events.withColumn("event_ts", F.col("time")).withColumn(
         "location", geo_point("latitude", "longitude")
     ).withColumn("severity", severity("magnitude"))
-
-
-def as_index_rows(events: DataFrame) -> DataFrame:
-    """Enriched events in stored-table column order (plus any key columns kept by the caller)."""
-    return enrich(events).select(*INDEX_COLUMNS)

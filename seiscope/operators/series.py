@@ -22,7 +22,3 @@ def moving_avg(value: str, order: str, rows: int = 3, include_current: bool = Tr
 def cumulative_sum(value: str, order: str) -> Column:
     """Running total of ``value`` in ``order``."""
     return F.sum(F.col(value)).over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
-
-
-def with_moving_avg(df: DataFrame, value: str, order: str, name: str, rows: int = 3, include_current: bool = True) -> DataFrame:
-    return df.withColumn(name, moving_avg(value, order, rows, include_current))

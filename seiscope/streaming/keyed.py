@@ -67,7 +67,3 @@ class KeyedChangeLog:
 def newest_in_batch(rows: DataFrame, key: str, arrival: Sequence[str]) -> DataFrame:
     """Thin a micro-batch to one row per key before it is written."""
     return latest_per_key(rows, key, list(arrival))
-
-
-def ensure_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
