@@ -44,12 +44,21 @@ def json_string(v: Column, path: str) -> Column:
     return F.when(json_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
 
 
+def geojson_features(text: Column, parsed: Column) -> Column:
+    """The ``features`` of a FeatureCollection as variants, given its text and the parsed text.
+
+    One variant holds at most 128 MB. A longer collection has a null ``parsed``, and its features
+    are then parsed one by one.
+    """
+    one_by_one = F.transform(F.from_json(text, "features array<string>")["features"], lambda f: F.try_parse_json(f))
+    return F.when(parsed.isNotNull(), F.try_variant_get(parsed, "$.features", "array<variant>")).otherwise(one_by_one)
+
+
 def json_double(v: Column, path: str) -> Column:
     """The number at ``path`` as a double, else null."""
     return F.when(json_is_number(v, path), F.try_variant_get(v, path, "double"))
 
 
-
 def json_int(v: Column, path: str) -> Column:
     """The whole number at ``path`` as an int (null when out of range), else null."""
     return F.when(json_type(v, path).isin(*_INTEGRAL), F.try_variant_get(v, path, "int"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seiscope.functions.events import geo_point, severity
 from seiscope.functions.json import (
+    geojson_features,
     json_double,
     json_epoch_ms,
     json_int,
@@ -23,6 +24,7 @@ from seiscope.schema import EVENT_COLUMNS, INDEX_COLUMNS
 from seiscope.session import spread_rows
 
 OK = 200
+LONG_BODY_BYTES = 16_000_000  # a variant holds 128 MB, and small values take more room in it than as text
 HTTP_ERROR = "http_error"
 BAD_BODY = "bad_body"
 MISSING_ID = "missing_id"
@@ -47,11 +49,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``_body`` (the parsed body) and ``page_reason`` to each page row.
 
     A body counts as readable when it parses as JSON and its first non-blank character opens an
-    object; testing that character avoids walking a large body to learn its type.
+    object; testing that character avoids walking a large body to learn its type. A body too large
+    for one variant has a null ``_body``; its features are parsed one by one.
     """
     body = F.col("body")
     parsed = with_computed(spread_rows(pages), {"_body": F.try_parse_json(body)})
-    is_object = body.rlike(r"^[ \t\r\n]*\{") & F.col("_body").isNotNull()
+    long_object = (F.octet_length(body) > LONG_BODY_BYTES) & F.json_object_keys(body).isNotNull()
+    is_object = body.rlike(r"^[ \t\r\n]*\{") & (F.col("_body").isNotNull() | long_object)
     reason = (
         F.when(F.col("http_status") != OK, F.lit(HTTP_ERROR))
         .when(body.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit(BAD_BODY))
@@ -64,8 +68,7 @@ def explode_features(parsed_pages: DataFrame, keep: list[str] | None = None) ->
     Pages without a features array give no rows."""
     keep = keep or ["page_id"]
     ok = parsed_pages.where(F.col("page_reason").isNull())
-    feats = F.try_variant_get(F.col("_body"), "$.features", "array<variant>")
-    return ok.select(*keep, F.posexplode(feats).alias("position", "_f")).withColumn(
+    return ok.select(*keep, F.posexplode(geojson_features(F.col("body"), F.col("_body"))).alias("position", "_f")).withColumn(
         "position", F.col("position").cast("int")
     )
 
@@ -177,7 +180,7 @@ def feed_items(parsed_pages: DataFrame) -> DataFrame:
     flat event fields. Jobs that need both the stored rows and the quarantine derive them from
     this table, so each body is parsed and exploded once."""
     page_reason = F.col("page_reason")
-    feats = F.when(page_reason.isNull(), F.try_variant_get(F.col("_body"), "$.features", "array<variant>"))
+    feats = F.when(page_reason.isNull(), geojson_features(F.col("body"), F.col("_body")))
     rows = parsed_pages.select("page_id", "page_reason", F.posexplode_outer(feats).alias("position", "_f"))
     # A readable page without features yields nothing; a failed page yields its one row.
     rows = rows.where(page_reason.isNotNull() | F.col("position").isNotNull())

@@ -15,7 +15,7 @@ from seiscope.operators import feed as feed_ops
 from seiscope.operators import messages as msg_ops
 from seiscope.operators.upsert import latest_per_key, upsert
 from seiscope.plans.common import load_feed_pages, load_index, load_messages
-from seiscope.schema import INDEX_COLUMNS, INDEX_SCHEMA
+from seiscope.schema import EVENT_FIELDS, INDEX_COLUMNS, INDEX_SCHEMA
 from seiscope.session import new_output_dir
 from seiscope.sources.sinks import export_table, to_messages, write_messages
 from seiscope.sources.tables import create_table, read_json, read_table, table_path
@@ -236,6 +236,37 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(path)
 
 
+def publish_feed(pages: DataFrame, out: str) -> DataFrame:
+    """Publish every event of the landed GeoJSON documents to the topic below ``out``, repeated
+    events included, and return the messages with the page and position they come from.
+
+    History is published in full before anything live. Unreadable documents and features that
+    cannot be stored go to the quarantine beside the topic, each with its reason.
+    """
+    spark, origin = pages.sparkSession, ["page_id", "position"]
+    historic = F.col("phase").eqNullSafe("history")
+    for part, chosen in (("1-history", historic), ("2-live", ~historic)):
+        landed = pages.where(chosen & (F.col("http_status") == feed_ops.OK))
+        items_path = write_table(feed_ops.feed_items(feed_ops.parse_pages(landed)), f"{out}/items/{part}")
+        items = spark.read.parquet(items_path)
+        refused = items.where(F.col("reason").isNotNull()).select(*origin, "feature_id", "reason")
+        write_table(refused, f"{out}/quarantine/{part}")
+        write_messages(to_messages(items.where(F.col("reason").isNull()), keep=origin), f"{out}/topic/{part}")
+    return spark.read.schema("page_id bigint, position int, msg_key string, msg_value string").json(f"{out}/topic/*")
+
+
+def collect_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the collector over the landed feed responses and return the fields of each message as a
+    consumer of the topic reads them, times as text."""
+    messages = publish_feed(load_feed_pages(spark, data_dir), new_output_dir(spark, "collector"))
+    fields = ", ".join(
+        f"{name} {'string' if name in ('time', 'updated') else kind.simpleString()}" for name, kind in EVENT_FIELDS
+    )
+    return messages.select("page_id", "position", "msg_key", F.from_json("msg_value", fields).alias("_event")).select(
+        "page_id", "position", "msg_key", "_event.*"
+    )
+
+
 def lost_poll_windows_of(pages: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Failed live polls (status other than 200) whose time window no successful live page
     covers: the windows whose events the feed ingest may have missed.

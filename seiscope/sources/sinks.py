@@ -5,6 +5,8 @@ Writes raise on error; nothing is swallowed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,10 +47,10 @@ def export_table(df: DataFrame, path: str) -> str:
     return write_json(df, path)
 
 
-def to_messages(df: DataFrame, key: str = "id") -> DataFrame:
+def to_messages(df: DataFrame, key: str = "id", keep: Sequence[str] = ()) -> DataFrame:
     """Keyed JSON messages of flat events: ``msg_key`` is the id (null when it is ""), and
     ``msg_value`` holds the twenty event fields with nulls written out and times as UTC ISO
-    8601 text ending in Z."""
+    8601 text ending in Z. Columns named in ``keep`` stay beside the message."""
     fields = []
     for c in EVENT_COLUMNS:
         if c in ("time", "updated"):
@@ -56,7 +58,7 @@ def to_messages(df: DataFrame, key: str = "id") -> DataFrame:
         else:
             fields.append(F.col(c))
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return df.select(F.nullif(F.col(key), F.lit("")).alias("msg_key"), value.alias("msg_value"))
+    return df.select(*keep, F.nullif(F.col(key), F.lit("")).alias("msg_key"), value.alias("msg_value"))
 
 
 def write_messages(messages: DataFrame, target: str, fmt: str = "json", topic: str | None = None) -> str:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seiscope.functions.json import geojson_features
+
 
 class ValidationError(ValueError):
     """The loaded event data cannot be analysed (missing columns or no rows)."""
@@ -113,10 +115,9 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     feature with its file, 0-based position and the feature as a variant. A collection
     without ``features`` gives no rows; an unreadable file gives none either."""
     files = spark.read.option("wholetext", True).text(path).select(
-        F.input_file_name().alias("source"), F.try_parse_json("value").alias("_doc")
+        F.input_file_name().alias("source"), "value", F.try_parse_json("value").alias("_doc")
     )
-    feats = F.try_variant_get(F.col("_doc"), "$.features", "array<variant>")
-    return files.select("source", F.posexplode(feats).alias("position", "feature"))
+    return files.select("source", F.posexplode(geojson_features(F.col("value"), F.col("_doc"))).alias("position", "feature"))
 
 
 def create_table(df: DataFrame, target: str, schema: T.StructType, time_column: str = "time") -> str:
