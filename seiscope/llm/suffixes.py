@@ -16,6 +16,7 @@ MATCH_BYTES = 50
 ANCHOR_BYTES = 16
 SLICE_CHARS = 4_000_000
 BUCKET_BYTES = 12_000_000  # of text that a bucket's pieces come from
+SORTED_BYTES = 3_000_000  # of pieces that are sorted at a time
 POSITION_BITS = np.uint64(30)
 PIECE_TYPES = np.int64, np.int32, np.uint32, np.uint8, np.uint32  # id, text, start, size and anchor, as they are sent
 
@@ -65,6 +66,28 @@ def pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return start[first], start[last] + MATCH_BYTES, hashes[anchor[start[first]]]
 
 
+def in_text_order(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``at`` in the order of the MATCH_BYTES bytes from each place on; ``words`` has eight of them as one number.
+
+    After the first eight bytes only places that are still equal are compared further.
+    """
+    order = at[np.argsort(words[at])]
+    slots, key, depth = np.arange(len(order)), words[order], 8
+    while depth < MATCH_BYTES:
+        same = key[1:] == key[:-1]
+        equal = np.append(same, False) | np.append(False, same)[: len(key)]
+        slots, key = slots[equal], key[equal]
+        if not len(slots):
+            break
+        group = np.cumsum(np.append(False, key[1:] != key[:-1])).astype(np.uint64)
+        more = min((64 - int(group[-1]).bit_length()) // 8, 7)  # bytes that fit beside the group's number
+        key = group << np.uint64(8 * more) | words[order[slots] + depth] >> np.uint64(64 - 8 * more)
+        by = np.argsort(key)
+        order[slots], key = order[slots][by], key[by]
+        depth += more
+    return order
+
+
 def suffix_array(text: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
     """Positions of ``text`` in the order of what follows them, for MATCH_BYTES bytes at least.
 
@@ -86,7 +109,7 @@ def suffix_array(text: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarr
         after = np.searchsorted(chosen, wanted)
         chosen = chosen[np.unique(after[after < len(chosen)])]
     words = np.append(words_at(text, ">u8"), np.zeros(MATCH_BYTES + 8, np.uint64))
-    chosen = chosen[np.lexsort([words[chosen + k] for k in range(8 * (MATCH_BYTES // 8), -1, -8)])]
+    chosen = in_text_order(words, chosen)
     bounds = np.searchsorted(text[chosen], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[text[-1]].append(np.array([n - 1]))
@@ -138,6 +161,29 @@ def least_owner(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.
     return out, begin
 
 
+def earlier(order, id_, text_, start, size, bodies: list[bytes]) -> list[pd.DataFrame]:
+    """Spans of the pieces numbered in ``order``, with these ``bodies``, that another of them with a smaller id holds.
+
+    Pieces of one anchor come by id.
+    """
+    distinct: dict[bytes, int] = {}
+    which = np.array([distinct.setdefault(body, len(distinct)) for body in bodies], np.int64)
+    _, first = np.unique(which, return_index=True)
+    least, begin = least_owner(list(distinct), id_[order][first])
+    id_, text_, start, size = id_[order], text_[order], start[order], size[order]
+    counts = size - MATCH_BYTES + 1
+    whole = np.maximum.reduceat(least, begin)[which] < id_  # every string of the piece came earlier
+    rest = np.flatnonzero(~whole & (np.minimum.reduceat(least, begin)[which] < id_))
+    row = np.repeat(rest, counts[rest])
+    within = np.arange(len(row)) - np.repeat(np.cumsum(counts[rest]) - counts[rest], counts[rest])
+    hit = least[begin[which[row]] + within] < id_[row]
+    row, at = row[hit], (start[row] + within)[hit]
+    return [
+        pd.DataFrame({"id_": id_, "text_": text_, "start": start, "end": start + size})[whole],
+        pd.DataFrame({"id_": id_[row], "text_": text_[row], "start": at, "end": at + MATCH_BYTES}),
+    ]
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Byte spans (id_, text_, start, end) of ``docs`` that an earlier document holds too.
 
@@ -201,24 +247,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         order = np.lexsort([id_, anchor])
         groups = np.flatnonzero(np.diff(anchor[order], prepend=anchor[order[0]] - 1))
         lengths = np.diff(np.append(groups, len(order)))
-        shared = np.repeat(id_[order[groups]] != id_[order[groups + lengths - 1]], lengths)
-        order = order[shared]  # only anchors of several documents; by document within each
-        distinct: dict[bytes, int] = {}
-        which = np.array([distinct.setdefault(joined[e - s : e], len(distinct)) for s, e in zip(size[order].tolist(), ends[order].tolist())], np.int64)
+        shared = id_[order[groups]] != id_[order[groups + lengths - 1]]
+        order, lengths = order[np.repeat(shared, lengths)], lengths[shared]  # only anchors of several documents
         if not len(order):
             return known
-        _, first = np.unique(which, return_index=True)
-        least, begin = least_owner(list(distinct), id_[order][first])
-        id_, text_, start, counts = id_[order], text_[order], start[order], size[order] - MATCH_BYTES + 1
-        whole = np.maximum.reduceat(least, begin)[which] < id_  # every string of the piece came earlier
-        table = [pd.DataFrame({"id_": id_, "text_": text_, "start": start, "end": start + size[order]})[whole]]
-        rest = np.flatnonzero(~whole & (np.minimum.reduceat(least, begin)[which] < id_))
-        row = np.repeat(rest, counts[rest])
-        within = np.arange(len(row)) - np.repeat(np.cumsum(counts[rest]) - counts[rest], counts[rest])
-        hit = least[begin[which[row]] + within] < id_[row]
-        row, at = row[hit], (start[row] + within)[hit]
-        table.append(pd.DataFrame({"id_": id_[row], "text_": text_[row], "start": at, "end": at + MATCH_BYTES}))
-        return merged(pd.concat([known, *table]))
+        ends_of = np.cumsum(lengths)
+        filled = np.cumsum(size[order])[ends_of - 1] // SORTED_BYTES
+        table = [known]
+        for part in np.split(order, ends_of[:-1][np.diff(filled) > 0]):  # equal strings have equal anchors
+            table += earlier(part, id_, text_, start, size, [joined[e - s : e] for s, e in zip(size[part].tolist(), ends[part].tolist())])
+        return merged(pd.concat(table))
 
     spans = "id_ long, text_ long, start long, end long"
     parts = texts.mapInPandas(cut, spans + ", bucket long, data binary")

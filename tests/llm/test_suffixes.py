@@ -57,6 +57,7 @@ def test_shared_passages(spark, prose, monkeypatch):
     """Passages that overlap, touch, repeat within a document, and vary at their ends; many small buckets."""
     monkeypatch.setattr(suffixes, "BUCKET_BYTES", 3000)
     monkeypatch.setattr(suffixes, "SLICE_CHARS", 2000)
+    monkeypatch.setattr(suffixes, "SORTED_BYTES", 700)
     rng = random.Random(2)
     long = prose(50, 400)
     rows = []
