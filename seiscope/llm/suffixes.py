@@ -197,7 +197,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     n_buckets = int(total // BUCKET_BYTES + 1)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=5)
         for batch in batches:
             batch = batch.sort_values(["id_", "text_"])
             for part in text_slices(batch["text"].tolist(), SLICE_CHARS):
