@@ -44,12 +44,11 @@ def depth_range_key(depth: str = "depth"):
 
 @dataclass
 class DistributionProfile:
-    """The three results of one profiling pass."""
+    """The three results of a profile."""
 
     by_type: DataFrame
     depth_ranges: DataFrame
     global_percentiles: DataFrame
-    sets: DataFrame | None = None  # the shared aggregate, persisted when asked for
 
 
 _MAG_STATS = [
@@ -58,81 +57,77 @@ _MAG_STATS = [
 ]
 
 
-def distribution_profile_of(events: DataFrame, persist: bool = False) -> DistributionProfile:
-    """Profile per magnitude type, per named depth range, and global percentiles in one scan.
+def profile_by_type_of(events: DataFrame, size: int = PROFILE_TYPES) -> DataFrame:
+    """The ``size`` most frequent magnitude types with their statistics.
 
-    One grouping-sets aggregation ((mag_type), (range), ()) reads the table once and shuffles
-    one partial buffer per set and task; the three results are cut from its small output.
+    Distinct places are counted beside the other figures, from (type, place) pairs, whose shuffle the
+    places spread; in one aggregation every pair would carry the percentiles' counters along.
     """
-    keyed = events.select(
-        "mag_type", "magnitude", "depth", "place", "tsunami", depth_range_key().alias("range_key")
-    )
-    aggs = [
+    typed = events.where(F.col("mag_type").isNotNull())
+    figures = typed.groupBy("mag_type").agg(
         F.count(F.lit(1)).alias("n_events"),
         *extended_stats("magnitude", prefix="mag_"),
         *percentiles("magnitude", TYPE_PERCENTS),
-        *percentiles("magnitude", [10, 95], names=["g_p10", "g_p95"]),
         F.avg("depth").alias("depth_avg"),
-        F.count_distinct("place").alias("distinct_places"),
-        count_where(F.col("tsunami") == 1).cast("bigint").alias("n_tsunami"),
-        F.grouping_id().alias("_gid"),
-    ]
-    sets = keyed.groupingSets([["mag_type"], ["range_key"], []], "mag_type", "range_key").agg(*aggs)
-    if persist:
-        # Keep the small aggregated output when all three results are consumed.
-        sets = sets.persist()
-
-    type_rows = sets.where((F.col("_gid") == 1) & F.col("mag_type").isNotNull())
-    top = type_rows.orderBy(F.col("n_events").desc(), F.col("mag_type").asc()).limit(PROFILE_TYPES)
-    by_type = top.select(
+    )
+    places = typed.where(F.col("place").isNotNull()).select("mag_type", "place").distinct()
+    places = places.groupBy("mag_type").agg(F.count(F.lit(1)).alias("distinct_places"))
+    order = F.col("n_events").desc(), F.col("mag_type").asc()
+    top = figures.orderBy(*order).limit(size).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return top.join(places, "mag_type", "left").orderBy("rank").select(
         "mag_type",
-        F.row_number().over(Window.orderBy(F.col("n_events").desc(), F.col("mag_type").asc())).cast("int").alias("rank"),
-        F.col("n_events").cast("bigint").alias("n_events"),
-        *[F.col(f"mag_{s}").alias(f"mag_{s}") for s in _MAG_STATS],
-        *[F.col(f"p{p}") for p in TYPE_PERCENTS],
+        "rank",
+        "n_events",
+        *[f"mag_{s}" for s in _MAG_STATS],
+        *[f"p{p}" for p in TYPE_PERCENTS],
         "depth_avg",
-        F.col("distinct_places").cast("bigint").alias("distinct_places"),
+        F.coalesce("distinct_places", F.lit(0)).cast("bigint").alias("distinct_places"),
     )
 
-    spark = events.sparkSession
-    spine = spark.createDataFrame(
+
+def depth_ranges_of(events: DataFrame) -> DataFrame:
+    """Figures of every named depth range in order, those without events included."""
+    ranges = events.select("magnitude", "tsunami", depth_range_key().alias("range_key")).where(F.col("range_key").isNotNull())
+    figures = ranges.groupBy("range_key").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.avg("magnitude").alias("mag_avg"),
+        F.max("magnitude").alias("mag_max"),
+        count_where(F.col("tsunami") == 1).alias("n_tsunami"),
+    )
+    spine = events.sparkSession.createDataFrame(
         [(k, lo, hi, i) for i, (k, lo, hi) in enumerate(DEPTH_RANGES)],
         "range_key string, range_from double, range_to double, range_order int",
     )
-    range_rows = sets.where((F.col("_gid") == 2) & F.col("range_key").isNotNull())
-    depth_ranges = (
-        spine.join(range_rows, "range_key", "left")
-        .select(
-            "range_key",
-            "range_from",
-            "range_to",
-            F.coalesce(F.col("n_events"), F.lit(0)).cast("bigint").alias("n_events"),
-            F.col("mag_avg"),
-            F.col("mag_max"),
-            F.coalesce(F.col("n_tsunami"), F.lit(0)).cast("bigint").alias("n_tsunami"),
-            "range_order",
-        )
-        .orderBy("range_order")
-        .drop("range_order")
+    return spine.join(figures, "range_key", "left").orderBy("range_order").select(
+        "range_key",
+        "range_from",
+        "range_to",
+        F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"),
+        "mag_avg",
+        "mag_max",
+        F.coalesce("n_tsunami", F.lit(0)).cast("bigint").alias("n_tsunami"),
     )
 
-    g = sets.where(F.col("_gid") == 3)
-    global_percentiles = g.select(
-        F.col("g_p10").alias("p10"), "p25", "p50", "p75", "p90", F.col("g_p95").alias("p95"), "p99"
-    )
-    return DistributionProfile(by_type, depth_ranges, global_percentiles, sets if persist else None)
+
+def global_percentiles_of(events: DataFrame) -> DataFrame:
+    return events.agg(*percentiles("magnitude", GLOBAL_PERCENTS))
+
+
+def distribution_profile_of(events: DataFrame) -> DistributionProfile:
+    """Profile per magnitude type and per named depth range, and global percentiles."""
+    return DistributionProfile(profile_by_type_of(events), depth_ranges_of(events), global_percentiles_of(events))
 
 
 def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distribution_profile_of(load_index(spark, data_dir)).by_type
+    return profile_by_type_of(load_index(spark, data_dir))
 
 
 def depth_range_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distribution_profile_of(load_index(spark, data_dir)).depth_ranges
+    return depth_ranges_of(load_index(spark, data_dir))
 
 
 def magnitude_percentiles_global(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distribution_profile_of(load_index(spark, data_dir)).global_percentiles
+    return global_percentiles_of(load_index(spark, data_dir))
 
 
 DEPTH_RANGE_BUCKETS_SQL = """

@@ -5,6 +5,7 @@ A failing query is recorded as "error" and the others still run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -19,6 +20,7 @@ from seiscope.plans.timelines import timeline_of
 from seiscope.session import new_output_dir
 from seiscope.sources.sinks import write_json
 
+log = logging.getLogger(__name__)
 REPORT_SCHEMA = "query_name string, status string, n_matches bigint, n_returned bigint"
 
 
@@ -38,12 +40,11 @@ def _ranked(events: DataFrame, analyzer: Analyzer) -> Response:
 
 
 def _profile(events: DataFrame, analyzer: Analyzer) -> Response:
-    p = distribution_profile_of(events, persist=True)
+    p = distribution_profile_of(events)
     return Response(
         {"by_type": p.by_type, "depth_ranges": p.depth_ranges, "global_percentiles": p.global_percentiles},
         events,
         None,
-        [p.sets] if p.sets is not None else [],
     )
 
 
@@ -79,17 +80,20 @@ def run_suite(events: DataFrame, analyzer: Analyzer, out_dir: str, queries=STAND
     return one report row per query."""
     report = []
     for name, build in queries.items():
+        resp = None
         try:
             resp = build(events, analyzer)
             for part, df in resp.parts.items():
                 write_json(df, f"{out_dir}/{name}/{part}")
             n_matches = resp.matches.count() if resp.matches is not None else 0
             n_returned = resp.hits.count() if resp.hits is not None else 0
-            for df in resp.cached:
-                df.unpersist()
             report.append((name, "ok", int(n_matches), int(n_returned)))
         except Exception:
+            log.exception("standing query %s failed", name)
             report.append((name, "error", None, None))
+        finally:
+            for df in resp.cached if resp else ():
+                df.unpersist()
     return report
 
 
