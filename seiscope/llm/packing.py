@@ -35,8 +35,11 @@ class Slots(dict):
 
 
 def is_plain(word: str) -> bool:
-    """Whether ``word`` has Latin letters only, which the tokenizer never splits before encoding."""
-    return word.isalpha() and (word.isascii() or max(word) < "ɐ")
+    """Whether ``word`` has Latin letters only, which the tokenizer never splits before encoding.
+
+    The capital dotted I is lower-cased to two characters, at which the tokenizer splits a word.
+    """
+    return word.isalpha() and (word.isascii() or max(word) < "ɐ" and "İ" not in word)
 
 
 class WordEncoder:
@@ -100,13 +103,16 @@ class WordEncoder:
 
     def encode_parts(self, parts: set[str]) -> None:
         plain = [p for p in parts if is_plain(p)]
+        other = [p for p in parts if not is_plain(p)]
         for i in range(0, len(plain), 2000):
             some = plain[i : i + 2000]
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
             cuts = [0, *((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()]
+            if len(cuts) != len(some) + 1:  # a word was split after all
+                other += some
+                continue
             joined = ids.tobytes()
             self.parts.update(zip(some, (joined[a:b] for a, b in zip(cuts, cuts[1:]))))
-        other = [p for p in parts if not is_plain(p)]
         encoded = self.tokenizer.encode_batch(other, add_special_tokens=False)
         self.parts.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(other, encoded))
 

@@ -48,7 +48,7 @@ def test_real_documents(spark, mid_dir, tokenizer):
 
 
 def test_odd_rows(odd_docs, no_docs, tokenizer):
-    strange = ["It's  x's.. ÀÉ ΑΣ. 12,3 \t\r q <|endoftext|>b", "éa ́b", "日本 語。"]
+    strange = ["It's  x's.. ÀÉ ΑΣ. 12,3 \t\r q <|endoftext|>b", "éa ́b", "日本 語。", "from İstanbul to İzmir and back"]
     docs = odd_docs.where("doc_id is not null").dropDuplicates().select("doc_id", "text")
     docs = docs.union(docs.sparkSession.createDataFrame([(100 + i, t) for i, t in enumerate(strange)], docs.schema))
     check(packing.pack_documents(docs, FILE).collect(), dict(docs.collect()), tokenizer)
@@ -56,6 +56,17 @@ def test_odd_rows(odd_docs, no_docs, tokenizer):
     assert packing.pack_documents(no_docs, FILE).count() == 0
 
 
+def test_words_split_by_the_tokenizer(tokenizer, monkeypatch):
+    """Words keep their own ids, also when one in their batch has several end marks."""
+    words = ["road", "İstanbul", "ferry", "aİb", "harbour", "winter"]
+    ids = {w: tokenizer.encode(w, add_special_tokens=False).ids for w in words}
+    for plain in (packing.is_plain, str.isalpha):
+        monkeypatch.setattr(packing, "is_plain", plain)
+        encoder = packing.WordEncoder(tokenizer.to_str())
+        encoder.encode_parts(set(words))
+        assert {w: np.frombuffer(encoder.parts[w], np.uint32).tolist() for w in words} == ids
+
+
 def test_sequences_hold_the_ids(odd_docs, tokenizer):
     pieces = packing.staged(packing.tokenize_pieces(odd_docs, FILE, with_ids=True), "test_pieces")
     packed = packing.pack_pieces(pieces)
