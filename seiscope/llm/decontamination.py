@@ -40,22 +40,24 @@ def _blocks(fingerprint: str) -> Column:
 def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Item-sized windows of documents that could be as similar to an item as is asked for.
 
-    That takes shingles of items of that size at ``MIN_SIMILARITY`` of the window's places, so
-    only windows with so many are made, from all documents: id_, text_, doc_id, size, start (in
-    shingles) and the window's shingles.
+    A document with fewer shingles than the item is one window. That likeness takes shingles of items
+    of that size at ``MIN_SIMILARITY`` of the places that window and item have on average, so only
+    windows with so many are made, from all documents: id_, text_, doc_id, size (the item's), start
+    (in shingles) and the window's shingles.
     """
     known = items.select(F.explode("shingles").alias("hash"), "size").distinct()
     identity = [c.alias(n) for n, c in row_identity().items()]
     texts = docs.select("doc_id", "text", *identity)
     places = with_shingles(texts.select("id_", "text_", "text"), F.col("text"), "all_", SHINGLE_WORDS)
-    places = places.select("id_", "text_", F.posexplode("all_").alias("place", "hash")).join(known, "hash")
-    places = places.groupBy("id_", "text_", "size").agg(F.sort_array(F.collect_set("place")).alias("places"))
-    needed = F.ceil(F.col("size") * MIN_SIMILARITY - 1e-9).cast("int")
+    places = places.select("id_", "text_", F.size("all_").alias("length"), F.posexplode("all_").alias("place", "hash")).join(known, "hash")
+    span = F.least("size", F.max("length")).alias("span")
+    places = places.groupBy("id_", "text_", "size").agg(F.sort_array(F.collect_set("place")).alias("places"), span)
+    needed = F.ceil((F.col("size") + F.col("span")) / 2 * MIN_SIMILARITY - 1e-9).cast("int")
     places = staged(places.withColumn("needed", needed).where(F.size("places") >= F.col("needed")), "item_places")
 
     def starts(i: Column) -> Column:
         first, last = F.get("places", i), F.get("places", i + F.col("needed") - 1)
-        earliest = F.greatest(last - F.col("size") + 1, F.lit(0))
+        earliest = F.greatest(last - F.col("span") + 1, F.lit(0))
         return F.when(earliest <= first, F.sequence(earliest, first)).otherwise(F.array().cast("array<int>"))
 
     runs = F.transform(F.sequence(F.lit(0), F.size("places") - F.col("needed")), starts)
@@ -65,7 +67,9 @@ def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = with_shingles(found, F.col("text"), "all_", SHINGLE_WORDS).drop("text")
     found = found.select("doc_id", "id_", "text_", "all_", F.inline("ranges")).select("*", F.explode("starts").alias("start"))
     window = F.slice("all_", F.col("start") + 1, F.col("size"))
-    return found.select("doc_id", "id_", "text_", "size", "start", window.alias("shingles")).where(F.size("shingles") == F.col("size"))
+    return found.select("doc_id", "id_", "text_", "size", "start", window.alias("shingles"), F.size("all_").alias("length")).where(
+        F.size("shingles") == F.least("size", "length")
+    ).drop("length")
 
 
 def similarity(a: str, b: str) -> Column:
@@ -78,7 +82,7 @@ def similarity(a: str, b: str) -> Column:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (doc_id, text) that hold a text of ``benchmark`` (item_id, text), nearly or in full.
 
-    Windows of an item's size are fingerprinted with SimHash. Two fingerprints at most
+    Windows of an item's size, or whole documents that are shorter, are fingerprinted with SimHash. Two fingerprints at most
     ``MAX_DISTANCE`` bits apart have a byte that differs in two bits at most, so joining on bytes,
     with the item's bytes also in all forms with one or two bits changed, finds every such pair; the
     shingles then decide. Returns for each document and item its best window: doc_id, item_id,
@@ -103,7 +107,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = pairs.select("window", "item_id", "distance").distinct()
     own = items.select("item_id", F.col("shingles").alias("item_shingles"))
     checked = with_computed(pairs.join(windows, "window").join(own, "item_id"), {"similarity": similarity("shingles", "item_shingles")})
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "size", "distance")).alias("best")
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), F.size("shingles").alias("size"), "distance")).alias("best")
     found = checked.where(F.col("similarity") >= MIN_SIMILARITY).groupBy("doc_id", "id_", "text_", "item_id").agg(best)
     n_words = (F.col("best.size") + SHINGLE_WORDS - 1).alias("n_words")
     return found.select("doc_id", "item_id", (-F.col("best.back")).alias("start_word"), n_words, "best.distance", "best.similarity", "id_", "text_")

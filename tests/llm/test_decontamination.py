@@ -21,7 +21,8 @@ def expected(docs, items):
             n = sum(want.values())
             if not n or len(known & want.keys()) < 0.5 * len(want):
                 continue
-            best = max((sum((Counter(own[s : s + n]) & want).values()) / n for s in range(len(own) - n + 1)), default=0)
+            size = min(n, len(own))  # a shorter document is one window
+            best = max(2 * sum((Counter(own[s : s + size]) & want).values()) / (n + size) for s in range(len(own) - size + 1))
             if best >= 0.8:
                 out[doc_id, item_id] = round(best, 6)
     return out
@@ -53,6 +54,16 @@ def test_changed_passages(spark, prose):
     assert {1, 2, 8, 10, 11} <= {d for d, _ in got} and not {7, 9} & {d for d, _ in got}
 
 
+def test_documents_shorter_than_the_item(spark, prose):
+    item = prose(21, 38).split()
+    parts = {1: item[:-2], 2: item[3:], 3: item[:27], 4: item[:26], 5: item[:20], 6: item[:15] + ["new"] + item[16:-1], 7: item}
+    docs, items = [(k, " ".join(v)) for k, v in parts.items()], [(1, " ".join(item)), (2, prose(22, 30))]
+    rows = dc.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    want = expected(docs, items)
+    assert found(rows) == want and {(1, 1), (2, 1), (3, 1), (7, 1)} <= want.keys() and (5, 1) not in want
+    assert {r.doc_id: (r.start_word, r.n_words) for r in rows.collect()}[1] == (0, 36)
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = odd_docs.where("length(text) < 1000").select(F.col("doc_id").alias("item_id"), "text", "source")
     got = dc.contaminated(odd_docs, items)
