@@ -1,12 +1,14 @@
 """Finding personal data and the terms that give it away.
 
-E-mail addresses, IP addresses, card and phone numbers are found by their form. Words near them are
-then judged by how much they reveal: if a word keeps company with one address all over the corpus,
-and hardly occurs elsewhere, leaving it in tells a reader what was removed.
+E-mail addresses, IP addresses, card and phone numbers are found by their form. The words of
+the same documents are then judged by how much they reveal: if a word keeps company with one address
+all over the corpus, and hardly occurs elsewhere, leaving it in anywhere tells a reader what was removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-WORD = r"(?<=[^\p{L}])\p{L}{3,}(?=[^\p{L}])"
-CONTEXT_CHARS = 60
+WORD = r"\p{L}{3,}+"
 MIN_CONTEXTS = 3
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
@@ -48,10 +49,10 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def spans_of(text: Column, matches: Column, pattern: str) -> Column:
+def spans_of(text: Column, matches: Column, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
     """start, end (exclusive) and value of each of ``matches``, all that ``pattern`` finds in ``text``.
 
-    Positions are code points, summed from the lengths of the matches and of what lies between.
+    With ``keep``, only values for which it holds are returned. Positions are code points, summed from the lengths of the matches and of what lies between.
     """
     empty = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
     between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
@@ -60,7 +61,8 @@ def spans_of(text: Column, matches: Column, pattern: str) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.length(part["value"])
         found = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
+        more = F.concat(done["found"], F.array(found))
+        return F.struct(end.alias("at"), (F.when(keep(part["value"]), more).otherwise(done["found"]) if keep else more).alias("found"))
 
     parts = F.arrays_zip(between.alias("gap"), matches.alias("value"))
     start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
@@ -82,73 +84,73 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
     return out.withColumns({f"{k}_spans": _valid(k, f"{k}_spans") for k in PATTERNS})
 
 
-def _mentions(found: DataFrame) -> DataFrame:
-    """Each entity's occurrences with the words near it: entity, context, term, start, end."""
-    spans = F.explode(F.concat(*[F.col(f"{k}_spans") for k in PATTERNS])).alias("span_")
-    text = F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" "))  # every word has a neighbour
-    near = found.select("id_", "text_", text.alias("padded_"), spans)
-    begin = F.greatest(F.col("span_.start") + 1 - CONTEXT_CHARS, F.lit(0))
-    after = F.col("span_.end") + 1
-    sides = F.explode(
-        F.array(
-            F.struct(begin.alias("at"), F.substring("padded_", begin + 1, F.col("span_.start") + 1 - begin).alias("side")),
-            F.struct(after.alias("at"), F.substring("padded_", after + 1, F.lit(CONTEXT_CHARS)).alias("side")),
-        )
-    ).alias("side_")
-    near = near.select("id_", "text_", F.lower("span_.value").alias("entity"), sides)
-    near = with_computed(near, {"words_": F.regexp_extract_all("side_.side", F.lit(WORD), F.lit(0))})
-    near = with_computed(near, {"terms_": spans_of(F.col("side_.side"), F.col("words_"), WORD)})
-    shift = F.col("side_.at") - 1
-    return near.select("id_", "text_", "entity", F.xxhash64("side_.side").alias("context"), shift.alias("shift_"), F.explode("terms_").alias("term_")).select(
-        "id_", "text_", "entity", "context", F.lower("term_.value").alias("term"),
-        (F.col("term_.start") + F.col("shift_")).alias("start"), (F.col("term_.end") + F.col("shift_")).alias("end"),
-    )
+def _outside_addresses(text: Column) -> Column:
+    """``text`` with e-mail addresses blanked: their parts aren't words, and positions stay."""
+    blanks = F.transform(F.regexp_extract_all(text, F.lit(PATTERNS["email"]), F.lit(0)), lambda m: F.repeat(F.lit(" "), F.length(m)))
+    parts = F.arrays_zip(F.split(text, PATTERNS["email"], -1).alias("gap"), blanks.alias("blank"))
+    joined = F.array_join(F.transform(parts, lambda p: F.concat(p["gap"], F.coalesce(p["blank"], F.lit("")))), "")
+    return F.when(F.contains(text, F.lit("@")), joined).otherwise(text)
+
+
+def _terms(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and term: a row for each distinct word of each text, in lower case."""
+    words = with_computed(docs.where("text is not null"), {"words_": F.regexp_extract_all(_outside_addresses(F.col("text")), F.lit(WORD), F.lit(0))})
+    return words.select(*columns, F.explode(F.array_distinct(F.transform("words_", lambda w: F.lower(w)))).alias("term"))
 
 
-def _disclosure(n_docs: int, n_term: str) -> Column:
-    together = F.least("together", "n_entity", n_term)
-    mutual = F.log2(together * n_docs / (F.col("n_entity") * F.col(n_term)))
+def _disclosure(n_docs: int) -> Column:
+    mutual = F.log2(F.col("together") * n_docs / (F.col("n_entity") * F.col("n_term")))
     own = F.log2(F.lit(n_docs) / F.col("n_entity"))
     return F.when(own > 0, mutual / own).otherwise(0.0)
 
 
-def revealing_terms(docs: DataFrame, mentions: DataFrame) -> DataFrame:
+def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """entity, term and disclosure, the share of the entity's information that the term gives away.
 
-    Disclosure is the pointwise mutual information of term and entity over their co-occurrence in
-    the corpus, divided by the entity's own information. Pairs need ``MIN_CONTEXTS`` different
-    contexts, so that copies of one passage prove nothing, and a disclosure of ``GENERALISE_FROM``.
-    Terms are counted in all documents, except those that are too frequent near entities alone:
-    a higher count can only lower their disclosure.
+    ``found`` has the texts of ``docs`` with addresses or numbers, and their spans. Disclosure is the
+    pointwise mutual information of term and entity over the documents that hold both, divided by the
+    entity's own information. Pairs need ``MIN_CONTEXTS`` different texts, so that copies of one text
+    prove nothing, and a disclosure of ``GENERALISE_FROM``.
     """
-    n_docs = docs.count()
-    pairs = mentions.groupBy("entity", "term", "context").agg(F.count_distinct("id_").alias("n"))
-    pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-    entities = mentions.select("entity", "id_").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    near = mentions.select("term", "id_").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
-    pairs = pairs.where(F.col("contexts") >= MIN_CONTEXTS).join(entities, "entity").join(near, "term")
-    pairs = staged(pairs.where(_disclosure(n_docs, "n_near") >= GENERALISE_FROM), "term_pairs")
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    terms = docs.select(F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi")
-    known = pairs.join(terms.groupBy("term").agg(F.count("*").alias("n_term")), "term")
-    return known.select("entity", "term", _disclosure(n_docs, "n_term").alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
+    spans = F.concat(*[F.col(f"{k}_spans") for k in PATTERNS])
+    entities = F.explode(F.array_distinct(F.transform(spans, lambda s: F.lower(s["value"])))).alias("entity")
+    held = staged(found.select("text_", entities).groupBy("entity", "text_").agg(F.count("*").alias("n")), "entities")
+    shared = held.groupBy("entity").agg(F.sum("n").alias("n_entity"), F.count("*").alias("texts")).where(F.col("texts") >= MIN_CONTEXTS)
+    shared = staged(held.join(shared.drop("texts"), "entity"), "shared_entities")
+    texts = found.join(shared.select("text_").distinct(), "text_", "left_semi").select("text_", "text").dropDuplicates(["text_"])
+    pairs = shared.join(_terms(texts, "text_"), "text_").groupBy("entity", "n_entity", "term")
+    pairs = pairs.agg(F.sum("n").alias("together"), F.count("*").alias("texts")).where(F.col("texts") >= MIN_CONTEXTS)
+    known = pairs.join(_terms(docs).groupBy("term").agg(F.count("*").alias("n_term")), "term")
+    return known.select("entity", "term", _disclosure(docs.count()).alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
+
+
+def _marked(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """id_, text_ and terms: every occurrence in ``docs`` of the terms of ``telling`` (term, action)."""
+    texts = docs.select("text", *[c.alias(n) for n, c in row_identity().items()])
+    own = _terms(texts, "id_", "text_").join(telling, "term").groupBy("id_", "text_")
+    own = staged(own.agg(F.map_from_entries(F.collect_set(F.struct("term", "action"))).alias("actions")), "own_terms")
+    held = with_computed(texts.join(own, ["id_", "text_"]), {"outside_": _outside_addresses(F.col("text"))}).drop("text")
+    held = with_computed(held, {"words_": F.regexp_extract_all("outside_", F.lit(WORD), F.lit(0))})
+    action = lambda value: F.element_at("actions", F.lower(value))
+    spans = spans_of(F.col("outside_"), F.col("words_"), WORD, lambda value: F.map_contains_key("actions", F.lower(value)))
+    held = with_computed(held, {"spans_": spans})
+    terms = F.transform("spans_", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), action(s["value"]).alias("action")))
+    return held.select("id_", "text_", terms.alias("terms")).dropDuplicates(["id_", "text_"])
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in ``docs`` (doc_id, text): a column of spans per kind, and ``terms``.
 
-    ``terms`` holds the start, end and action (``generalise`` or ``remove``) of each word near an
-    address or number that discloses at least ``GENERALISE_FROM`` of it. Every row of ``docs`` gives
+    ``terms`` holds the start, end and action (``generalise`` or ``remove``) of each word that
+    discloses at least ``GENERALISE_FROM`` of an address or number anywhere in ``docs``. Every row of ``docs`` gives
     a row; a null text is empty. Also returns id_ and text_, which name the row's text.
     """
     found = with_base_spans(docs.select("doc_id", "text").withColumns(row_identity()))
     any_span = F.greatest(*[F.size(f"{k}_spans") for k in PATTERNS]) > 0
     found = staged(found.withColumn("text", F.when(any_span, F.col("text"))), "personal_data")
-    mentions = staged(_mentions(found.where("text is not null")), "mentions")
-    telling = staged(revealing_terms(docs, mentions), "revealing_terms")
     action = F.when(F.max("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
-    terms = mentions.join(telling, ["entity", "term"]).groupBy("id_", "text_", "start", "end").agg(action.alias("action"))
-    terms = terms.groupBy("id_", "text_").agg(F.sort_array(F.collect_list(F.struct("start", "end", "action"))).alias("terms"))
+    telling = revealing_terms(docs, found.where("text is not null")).groupBy("term").agg(action.alias("action"))
+    terms = _marked(docs, staged(telling, "revealing_terms"))
     none = F.expr("cast(array() as array<struct<start:int,end:int,action:string>>)")
     return found.drop("text").join(terms, ["id_", "text_"], "left").withColumn("terms", F.coalesce("terms", none))
 
