@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from seiscope.functions.time import epoch_ms_to_iso
 from seiscope.schema import EVENT_COLUMNS
+from seiscope.session import new_output_dir
 
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -77,3 +78,14 @@ def write_messages(messages: DataFrame, target: str, fmt: str = "json", topic: s
         return topic
     messages.write.mode("errorifexists").option("ignoreNullFields", "false").json(target)
     return target
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared one and read it back.
+
+    Later steps then read what was written: rows keep their values even where computing them again
+    would give others, and a lost executor costs one step and not all before it.
+    """
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
