@@ -36,41 +36,41 @@ def leaf_digest(columns: dict[str, Column]) -> Column:
 def tree_levels(leaves: DataFrame) -> list[DataFrame]:
     """Hash ``leaves`` (tree, rank from 0, digest) upwards, all trees at once.
 
-    Returns the levels above the leaves: tree, rank, digest and children, the digests in the run that
-    gave it. A tree ends at the level where it has a single row; a tree of one leaf is in none.
+    Returns the levels from the leaves up: tree, rank, digest and, above the leaves, children, the digests in the
+    run that gave it. The first row of a tree also has size, its rows at that level; a tree ends where that is 1.
+    Only first rows need the size, so a tree with most of the leaves is not gathered in one task.
     """
-    sizes = leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    level = leaves.join(sizes, "tree")
+    sizes = staged(leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size")), "tree_sizes")
     largest = sizes.agg(F.max("size")).first()[0] or 1
-    levels = []
+    first = leaves.where("rank = 0").join(sizes, "tree").select("tree", "rank", "digest", "size")
+    levels = [first.unionAll(leaves.where("rank > 0").select("tree", "rank", "digest", F.lit(None).cast("bigint")))]
     while largest > 1:
         members = F.sort_array(F.collect_list(F.struct("rank", "digest")))
-        runs = level.where("size > 1").groupBy("tree", F.floor(F.col("rank") / RUN).alias("rank"))
-        runs = runs.agg(F.ceil(F.first("size") / RUN).alias("size"), members["digest"].alias("children"))
-        level = staged(runs.withColumn("digest", digest(F.array_join("children", ""))), "manifest")
-        levels.append(level)
+        rows = levels[-1].where("rank > 0 or size > 1")
+        runs = rows.groupBy("tree", F.floor(F.col("rank") / RUN).alias("rank"))
+        runs = runs.agg(F.ceil(F.max("size") / RUN).alias("size"), members["digest"].alias("children"))
+        levels.append(staged(runs.withColumn("digest", digest(F.array_join("children", ""))), "manifest"))
         largest = -(-largest // RUN)
     return levels
 
 
-def tree_roots(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def tree_roots(levels: list[DataFrame]) -> DataFrame:
     """tree, digest and height (levels above the leaves) of every root."""
-    tops = [level.where("size = 1").select("tree", "digest", F.lit(h).alias("height")) for h, level in enumerate(levels, 1)]
-    single = leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size"), F.first("digest").alias("digest")).where("size = 1")
-    return reduce(DataFrame.unionAll, tops, single.select("tree", "digest", F.lit(0).alias("height")))
+    tops = [level.where("size = 1").select("tree", "digest", F.lit(h).alias("height")) for h, level in enumerate(levels)]
+    return reduce(DataFrame.unionAll, tops)
 
 
 def paths_to_leaves(roots: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The siblings met between each leaf and the top: tree, rank and path, an array from the leaf upwards.
+    """The siblings met between each leaf and the top: tree, rank, top and path, an array from the leaf upwards.
 
     ``roots`` has tree, digest, height and path, what lies above it. The records of a level (a digest and its
     children) are looked up by digest, so equal parts are stored once. The digits of a leaf's rank choose the
     child to go on with; the children not chosen, ``left`` and ``right`` of it, are the next part of the path.
     """
-    start = roots.select("tree", F.lit(0).cast("bigint").alias("rank"), "digest", "path", "height")
-    below = start.where(F.col("height") == len(levels)).drop("height")
-    for height in range(len(levels), 0, -1):
-        records = levels[height - 1].select("digest", "children").dropDuplicates(["digest"])
+    start = roots.select("tree", F.lit(0).cast("bigint").alias("rank"), "digest", F.col("digest").alias("top"), "path", "height")
+    below = start.where(F.col("height") == len(levels) - 1).drop("height")
+    for height in range(len(levels) - 1, 0, -1):
+        records = levels[height].select("digest", "children").dropDuplicates(["digest"])
         children = F.transform(
             "children",
             lambda child, digit: F.struct(
@@ -80,11 +80,15 @@ def paths_to_leaves(roots: DataFrame, levels: list[DataFrame]) -> DataFrame:
                 F.array_join(F.slice("children", digit + 2, F.lit(RUN)), "").alias("right"),
             ),
         )
-        chosen = below.join(records, "digest").select("tree", "path", F.explode(children).alias("child"))
+        chosen = below.join(records, "digest").select("tree", "top", "path", F.explode(children).alias("child"))
         below = chosen.select(
-            "tree", "child.rank", "child.digest", F.array_append("path", F.struct("child.left", "child.right")).alias("path")
+            "tree",
+            "child.rank",
+            "child.digest",
+            "top",
+            F.array_append("path", F.struct("child.left", "child.right")).alias("path"),
         ).unionAll(start.where(F.col("height") == height - 1).drop("height"))
-    return below.select("tree", "rank", F.reverse("path").alias("path"))
+    return below.select("tree", "rank", "top", F.reverse("path").alias("path"))
 
 
 def folded(leaf: Column, path: Column) -> Column:
@@ -113,21 +117,20 @@ def proofs(docs: DataFrame, tampered: Column) -> DataFrame:
     leaves = staged(ranked(staged(rows, "leaves"), ["doc_id", "digest"], ["tree"]), "leaves")
     levels = tree_levels(leaves.select("tree", "rank", "digest"))
 
-    subroots = tree_roots(leaves, levels).select("digest", "height", F.col("tree").alias("source_tree"), F.lit("").alias("tree"))
+    subroots = tree_roots(levels).select("digest", "height", F.col("tree").alias("source_tree"), F.lit("").alias("tree"))
     sources = staged(ranked(staged(subroots, "subroots"), ["source_tree"], ["tree"]), "subroots")
     upper = tree_levels(sources.select("tree", "rank", "digest"))
-    top = tree_roots(sources, upper).withColumn("path", F.array().cast("array<struct<left:string,right:string>>"))
+    top = tree_roots(upper).withColumn("path", F.array().cast("array<struct<left:string,right:string>>"))
     root = F.lit((top.first() or {"digest": None})["digest"]).cast("string")
     above = paths_to_leaves(top, upper).join(sources.drop("tree"), "rank")
     above = staged(above.select(F.col("source_tree").alias("tree"), "digest", "height", F.reverse("path").alias("path")), "paths")
 
     found = leaves.join(paths_to_leaves(above, levels), ["tree", "rank"])
-    found = found.join(above.select("tree", F.col("digest").alias("subroot")), "tree")
     siblings = F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), "")
     found = found.select(
         "doc_id",
         F.col("digest").alias("leaf"),
-        "subroot",
+        F.col("top").alias("subroot"),
         root.alias("root"),
         digest(siblings).alias("proof_sha256"),
         folded(F.coalesce("changed", "digest"), F.col("path")).alias("folded_root"),

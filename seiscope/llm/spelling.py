@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from seiscope.llm.common import staged
 
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 MIN_LETTERS = 6
 MIN_COUNT = 5
 FORM_FACTOR = 5
@@ -28,6 +27,11 @@ COUNTED_WORDS = 500_000
 SEARCHED_AT_ONCE = 100_000
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of Latin letters in ``text``, A-Z lower-cased."""
+    return WORD.findall(text.encode().lower().decode())
+
+
 def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
     """word and n: how often each run of Latin letters, A-Z lower-cased, occurs in ``docs`` (text)."""
 
@@ -35,7 +39,7 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
         found: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"].dropna():
-                found.update(WORD.findall(text.translate(LOWER)))
+                found.update(words_of(text))
             if len(found) > COUNTED_WORDS:
                 yield pd.DataFrame(found.items(), columns=["word", "n"], dtype=object)
                 found.clear()

@@ -50,7 +50,7 @@ def test_every_pair(spark, monkeypatch, part_words):
 
 def test_words_of_odd_texts(spark, odd_docs, no_docs):
     rows = spelling.word_counts(odd_docs, min_letters=1, min_count=1).collect()
-    counts = Counter(w for r in odd_docs.collect() for w in spelling.WORD.findall((r.text or "").translate(spelling.LOWER)))
+    counts = Counter(w for r in odd_docs.collect() for w in spelling.words_of(r.text or ""))
     assert {r.word: r.n for r in rows} == counts
     assert spelling.spelling_variants(spelling.word_counts(no_docs)).count() == 0
 
