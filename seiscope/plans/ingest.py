@@ -3,12 +3,10 @@ with quarantines of what cannot be stored; plus exports and messages of the stor
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seiscope.functions import utc_date
 from seiscope.operators import feed as feed_ops
@@ -17,9 +15,9 @@ from seiscope.operators.upsert import latest_per_key, upsert
 from seiscope.plans.common import load_feed_pages, load_index, load_messages
 from seiscope.schema import EVENT_FIELDS, INDEX_COLUMNS, INDEX_SCHEMA
 from seiscope.session import new_output_dir
-from seiscope.sources.sinks import export_table, to_messages, write_messages
-from seiscope.sources.tables import create_table, read_json, read_table, table_path
-from seiscope.sources.versions import ReplaceableTable
+from seiscope.sources.monthly import MonthlyTable
+from seiscope.sources.sinks import export_table, stored, to_messages, write_messages
+from seiscope.sources.tables import read_json, read_table, table_path
 
 # --- the event topic --------------------------------------------------------------------------
 
@@ -97,43 +95,39 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def merge_topic_into_index(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merge the topic into the stored table and return the table that replaces it.
+def merge_topic_into_index(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the topic into the catalogue table ``table``, rewriting only the months it touches, and return it.
 
-    The table is kept at ``location``, where the next merge continues with it; the first merge
-    starts from the landed table. Without a location each call works on a new one.
+    The first merge starts from the landed table; without a name each call works on a new one.
     """
-    location = location or new_output_dir(spark, "quake_index")
-    table = ReplaceableTable(spark, location, INDEX_SCHEMA)
-    changes = latest_per_key(topic_changes(load_messages(spark, data_dir)), "id", ["topic_offset"])
-    path = write_table(changes, f"{location}/changes/{uuid.uuid4().hex}")
-    stored = spark.read.schema(changes.schema).parquet(path)
-    merged = upsert(table.read(otherwise=load_index(spark, data_dir)), stored, "id", "topic_offset", INDEX_COLUMNS)
-    return table.replace(lambda folder: write_table(merged, folder))
+    events, messages = MonthlyTable(spark, table), load_messages(spark, data_dir)
+    if not events.exists():
+        return events.create(merge_topic_into_index_of(load_index(spark, data_dir), messages)).select(*INDEX_COLUMNS)
+    changes = latest_per_key(topic_changes(messages), "id", ["topic_offset"])
+    return events.merge(stored(changes, "changes"), "topic_offset").select(*INDEX_COLUMNS)
 
 
-def refresh_index(table: ReplaceableTable, landed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Apply every day of the topic that the table has not taken in yet, and report each day.
+def refresh_index(events: MonthlyTable, landed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Apply the topic records that the table has not taken in yet, and report what each day brought.
 
-    A valid record replaces the row of its id; the greatest offset of the latest day wins. The
-    table notes the last day applied, so a later call reads only records of later days, and a
-    repeated call changes nothing. Several waiting days are merged in one pass, which gives the
-    same table and the same report as a merge per day. Invalid records are stored with a reason.
+    The table keeps the greatest offset applied for each partition, so a later call goes on exactly there, be it
+    in the middle of a day, and a repeated call changes nothing. A valid record replaces the row of its id;
+    the greatest offset of the latest day wins. Several waiting days are merged in one pass, which
+    gives the same table and the same report as a merge per day. Invalid records are stored with a reason.
 
-    Returns per day with records: ``n_records``, ``n_invalid``, ``n_new`` ids, ``n_replaced`` ids
-    and ``n_events``, the rows of the table after that day.
+    Returns per day with new records: ``n_records``, ``n_invalid``, ``n_new`` ids, ``n_replaced`` ids and
+    ``n_events``, the rows of the table after that day.
     """
-    spark, last_day = table.spark, table.note()
-    before = table.read(otherwise=landed)
-    if last_day is not None:
-        messages = messages.where(F.col("msg_time") >= F.date_add(F.lit(last_day).cast("date"), 1).cast("timestamp"))
+    before = events.read().select(*INDEX_COLUMNS) if events.exists() else landed.select(*INDEX_COLUMNS)
+    applied = events.noted("applied_offsets") or {}
+    if applied:
+        known = F.create_map(*[F.lit(x) for p, o in applied.items() for x in (int(p), int(o))])
+        messages = messages.where(F.col("topic_offset") > F.coalesce(F.try_element_at(known, F.col("topic_partition")), F.lit(-1)))
     parsed = msg_ops.parse_messages(msg_ops.distinct_records(messages))
     decoded = parsed.select(
         *msg_ops.RECORD_KEY, "msg_key", "reason", utc_date("msg_time").alias("run_date"), *msg_ops.decoded_fields(F.col("_v"))
     )
-    records = msg_ops.enrich(decoded).drop("event_ts")
-    path = write_table(records, f"{table.location}/runs/{uuid.uuid4().hex}/records")
-    records = spark.read.schema(records.schema).parquet(path)
+    records = stored(msg_ops.enrich(decoded).drop("event_ts"), "refresh_records")
     valid = records.where(F.col("reason").isNull())
 
     daily = records.groupBy("run_date").agg(
@@ -144,37 +138,35 @@ def refresh_index(table: ReplaceableTable, landed: DataFrame, messages: DataFram
     ids = ids.join(before.select("id", F.lit(True).alias("_stored")), "id", "left")
     new = F.col("_first") & F.col("_stored").isNull()
     changed = ids.groupBy("run_date").agg(F.count_if(new).alias("n_new"), F.count_if(~new).alias("n_replaced"))
-    n_before = before.count()
     # One row per day from here on.
     so_far = F.sum("n_new").over(Window.orderBy("run_date"))
     report = daily.join(changed, "run_date", "left").na.fill(0, ["n_new", "n_replaced"]).select(
-        "run_date", "n_records", "n_invalid", "n_new", "n_replaced", (so_far + n_before).alias("n_events")
+        "run_date", "n_records", "n_invalid", "n_new", "n_replaced", (so_far + before.count()).alias("n_events")
     )
+    report = stored(report, "refresh_report")  # before the table changes
 
-    newest_day = records.agg(F.max("run_date")).first()[0]
-    if newest_day is not None:
-        invalid = records.where(F.col("reason").isNotNull()).select(*msg_ops.RECORD_KEY, "msg_key", "reason", "run_date")
-        write_table(invalid, path.removesuffix("records") + "quarantine")
+    offsets = records.groupBy("topic_partition").agg(F.max("topic_offset").alias("last")).collect()
+    if offsets:
+        stored(records.where(F.col("reason").isNotNull()).select(*msg_ops.RECORD_KEY, "msg_key", "reason", "run_date"), "quarantine")
         arrived = valid.withColumn("_arrival", F.struct("run_date", "topic_offset"))
-        merged = upsert(before, arrived, "id", "_arrival", INDEX_COLUMNS)
-        table.replace(lambda folder: write_table(merged, folder), note=newest_day.isoformat())
+        now = applied | {str(r.topic_partition): r.last for r in offsets}
+        if events.exists():
+            events.merge(arrived, "_arrival", applied_offsets=now)
+        else:
+            events.create(upsert(before, arrived, "id", "_arrival", INDEX_COLUMNS), applied_offsets=now)
     return report
 
 
-def daily_index_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Bring the event table at ``location`` (a new one by default) up to date with the topic and
-    report what each day added and replaced."""
-    table = ReplaceableTable(spark, location or new_output_dir(spark, "daily_index"), INDEX_SCHEMA)
-    return refresh_index(table, load_index(spark, data_dir), load_messages(spark, data_dir))
+def daily_index_refresh(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Bring the catalogue table ``table`` (a new one by default) up to date with the topic and report what each
+    day added and replaced."""
+    return refresh_index(MonthlyTable(spark, table), load_index(spark, data_dir), load_messages(spark, data_dir))
 
 
-def create_event_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store every landed event in a typed table by month, in place of whatever the table at
-    ``location`` (a new one by default) held before, and return it."""
-    events = load_index(spark, data_dir)
-    schema = T.StructType([*INDEX_SCHEMA.fields, T.StructField("month", T.DateType())])
-    table = ReplaceableTable(spark, location or new_output_dir(spark, "event_table"), schema)
-    return table.replace(lambda folder: create_table(events, folder, INDEX_SCHEMA))
+def create_event_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Store every landed event in a typed table by month, in place of whatever the catalogue table ``table`` (a
+    new one by default) held before, and return it."""
+    return MonthlyTable(spark, table).create(load_index(spark, data_dir))
 
 
 # --- landed feed responses --------------------------------------------------------------------

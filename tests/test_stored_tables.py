@@ -1,16 +1,17 @@
 """Jobs that keep a table: replacing it, resuming, and falling back to its export."""
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from seiscope.plans import analyses, ingest
 from seiscope.plans.common import load_index, load_messages
-from seiscope.schema import INDEX_COLUMNS, INDEX_SCHEMA
-from seiscope.sources.sinks import export_table
+from seiscope.schema import INDEX_COLUMNS
+from seiscope.sources.monthly import MonthlyTable
+from seiscope.sources.sinks import export_table, stored
 from seiscope.sources.tables import in_time_range
-from seiscope.sources.versions import ReplaceableTable
 from seiscope.streaming.feed_stream import live_feed_stream
 from seiscope.streaming.topic_stream import ingest_topic_stream
 
@@ -19,20 +20,65 @@ def rows(df):
     return sorted((tuple(r) for r in df.select(INDEX_COLUMNS).collect()), key=lambda r: r[0])
 
 
-def test_merge_replaces_the_table_that_the_next_merge_reads(spark, small_dir, scratch):
-    first = ingest.merge_topic_into_index(spark, small_dir, f"{scratch}/table")
-    table = ReplaceableTable(spark, f"{scratch}/table", INDEX_SCHEMA)
+def new_name() -> str:
+    return f"events_{uuid.uuid4().hex}"
+
+
+def files_by_month(table):
+    names = {}
+    for path in table.read().inputFiles():
+        names.setdefault(path.split("month=")[1][:10], set()).add(path)
+    return names
+
+
+def test_merge_goes_on_with_the_table_of_the_last(spark, small_dir):
+    name = new_name()
+    first = rows(ingest.merge_topic_into_index(spark, small_dir, name))
+    assert first == rows(ingest.merge_topic_into_index_of(load_index(spark, small_dir), load_messages(spark, small_dir)))
+    table = MonthlyTable(spark, name)
     # A made-up event that only the stored table holds outlives the next merge.
-    own = first.limit(1).withColumn("id", F.lit("only here"))
-    table.replace(lambda folder: first.unionByName(own).write.parquet(folder))
-    again = ingest.merge_topic_into_index(spark, small_dir, f"{scratch}/table")
-    assert rows(again.where("id <> 'only here'")) == rows(first)
-    assert again.count() == first.count() + 1
-    assert rows(table.read()) == rows(again)
+    own = stored(table.read().limit(1).withColumns({"id": F.lit("only here"), "n": F.lit(1)}), "own_event")
+    table.merge(own, "n")
+    again = ingest.merge_topic_into_index(spark, small_dir, name)
+    assert rows(again.where("id <> 'only here'")) == first
+    assert again.count() == len(first) + 1
+
+
+def test_changes_rewrite_only_their_months(spark, small_dir):
+    table = MonthlyTable(spark)
+    events = load_index(spark, small_dir)
+    table.create(events)
+    files = files_by_month(table)
+    # Made up: an event revised in its month, one moved from May to June, and a month left without events.
+    march, may = (events.where(F.trunc("time", "month") == F.lit(m).cast("date")).orderBy("id").limit(1) for m in ("2025-03-01", "2025-05-01"))
+    later = may.withColumn("time", F.col("time") + F.expr("INTERVAL 31 DAYS"))
+    changes = stored(march.withColumn("magnitude", F.lit(9.5)).unionAll(later).withColumn("n", F.lit(1)), "changes")
+    after = table.merge(changes, "n", seen=7)
+    assert rows(after) == rows(ingest.upsert(events, changes, "id", "n", INDEX_COLUMNS))
+    changed = {m for m, paths in files_by_month(table).items() if files.get(m) != paths}
+    assert changed == {"2025-03-01", "2025-05-01", "2025-06-01"}
+    assert table.noted("seen") == 7
+    whole = events.where(F.trunc("time", "month") == F.lit("2025-07-01").cast("date")).withColumn("n", F.lit(1))
+    table.merge(stored(whole.withColumn("time", F.lit("2025-08-02").cast("timestamp")), "changes"), "n")
+    assert table.read().where("month = '2025-07-01'").count() == 0
+    assert table.read().count() == events.count() == table.read().select("id").distinct().count()
+
+
+def test_repeated_merge_changes_nothing(spark, small_dir, monkeypatch):
+    table = MonthlyTable(spark)
+    events = load_index(spark, small_dir)
+    table.create(events)
+    change = stored(events.limit(1).withColumns({"magnitude": F.lit(9.5), "n": F.lit(1)}), "changes")
+    with monkeypatch.context() as stop:
+        stop.setattr(MonthlyTable, "note", lambda *_, **__: 1 / 0)  # as if the job was lost here
+        with pytest.raises(ZeroDivisionError):
+            table.merge(change, "n", seen=1)
+    table.merge(change, "n", seen=1)
+    assert rows(table.read()) == rows(ingest.upsert(events, change, "id", "n", INDEX_COLUMNS))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_daily_refresh_equals_a_merge_per_day(spark, data_root, scratch, folder):
+def test_daily_refresh_equals_a_merge_per_day(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     messages = load_messages(spark, data_dir)
     stored = {r.id for r in load_index(spark, data_dir).select("id").collect()}
@@ -45,10 +91,9 @@ def test_daily_refresh_equals_a_merge_per_day(spark, data_root, scratch, folder)
         ids = {valid[k] for k in days[day] if k in valid}
         want.append((day, len(days[day]), len(days[day] - set(valid)), len(ids - stored), len(ids & stored), len(ids | stored)))
         stored |= ids
-    table = ReplaceableTable(spark, f"{scratch}/table", INDEX_SCHEMA)
     # The first half of the days, then the rest, then nothing new.
     half = dt.datetime.combine(sorted(days)[len(days) // 2], dt.time(), dt.timezone.utc)
-    landed = load_index(spark, data_dir)
+    table, landed = MonthlyTable(spark), load_index(spark, data_dir)
     got = ingest.refresh_index(table, landed, messages.where(F.col("msg_time") < half)).collect()
     got += ingest.refresh_index(table, landed, messages).collect()
     assert sorted(tuple(r) for r in got) == want
@@ -58,9 +103,25 @@ def test_daily_refresh_equals_a_merge_per_day(spark, data_root, scratch, folder)
     assert rows(table.read()) == after
 
 
-def test_event_table_is_replaced_and_read_by_month(spark, mid_dir, scratch, capsys):
-    ingest.create_event_table(spark, mid_dir, f"{scratch}/events")
-    table = ingest.create_event_table(spark, mid_dir, f"{scratch}/events")
+def test_refresh_goes_on_in_the_middle_of_a_day(spark, small_dir):
+    messages, landed = load_messages(spark, small_dir), load_index(spark, small_dir)
+    day = messages.groupBy(F.to_date("msg_time").alias("day")).count().orderBy(F.desc("count")).first().day
+    until = messages.where(F.to_date("msg_time") <= F.lit(day))
+    middle = until.where(F.to_date("msg_time") == F.lit(day)).agg(F.expr("timestamp_seconds(median(unix_seconds(msg_time)))")).first()[0]
+    once, twice = MonthlyTable(spark), MonthlyTable(spark)
+    whole = {r.run_date: r for r in ingest.refresh_index(once, landed, until).collect()}
+    first = ingest.refresh_index(twice, landed, until.where(F.col("msg_time") <= F.lit(middle))).collect()
+    second = ingest.refresh_index(twice, landed, until).collect()
+    assert [r.run_date for r in second] == [day] and second[0].n_records > 0
+    assert rows(twice.read()) == rows(once.read())
+    assert sum(r.n_records for r in first if r.run_date == day) + second[0].n_records == whole[day].n_records
+    assert second[0].n_events == whole[day].n_events
+
+
+def test_event_table_is_replaced_and_read_by_month(spark, mid_dir, capsys):
+    name = new_name()
+    ingest.create_event_table(spark, mid_dir, name)
+    table = ingest.create_event_table(spark, mid_dir, name)
     events = load_index(spark, mid_dir)
     assert rows(table) == rows(events)
     assert table.where(F.col("month") != F.trunc("time", "month")).count() == 0
