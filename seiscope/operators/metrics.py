@@ -48,14 +48,18 @@ def extended_stats(c: str | Column, prefix: str = "", sigma: float = 2.0) -> lis
     ]
 
 
-def percentiles(c: str | Column, percents: Sequence[float], names: Sequence[str] | None = None) -> list[Column]:
+def percentiles(
+    c: str | Column, percents: Sequence[float], names: Sequence[str] | None = None, frequency: str | int = 1
+) -> list[Column]:
     """Exact percentiles, interpolated linearly at rank p/100*(n-1) of the sorted non-null values.
 
+    ``frequency`` names a column that says how often each value counts.
+
     Spark's exact ``percentile`` keeps one counter per distinct value of the group in its
     partial buffer, so its memory follows the number of distinct values, not of rows.
     """
     names = names or [f"p{_pct_name(p)}" for p in percents]
-    arr = F.percentile(_col(c).cast("double"), [p / 100.0 for p in percents])
+    arr = F.percentile(_col(c).cast("double"), [p / 100.0 for p in percents], _col(frequency))
     return [arr[i].alias(n) for i, n in enumerate(names)]
 
 

@@ -19,6 +19,7 @@ from seiscope.operators.metrics import (
     percentiles,
 )
 from seiscope.plans.common import load_index
+from seiscope.sources.sinks import stored
 
 PROFILE_TYPES = 10
 TYPE_PERCENTS = [25, 50, 75, 90, 99]
@@ -57,44 +58,43 @@ _MAG_STATS = [
 ]
 
 
-def profile_by_type_of(events: DataFrame, size: int = PROFILE_TYPES) -> DataFrame:
-    """The ``size`` most frequent magnitude types with their statistics.
-
-    Distinct places are counted beside the other figures, from (type, place) pairs, whose shuffle the
-    places spread; in one aggregation every pair would carry the percentiles' counters along.
-    """
-    typed = events.where(F.col("mag_type").isNotNull())
-    figures = typed.groupBy("mag_type").agg(
+def profile_counts(events: DataFrame) -> DataFrame:
+    """All that the profile needs, from one scan: figures by magnitude type and by depth range, and how often each
+    magnitude, and each place, occurs with each type. ``part`` tells the four groupings apart."""
+    keyed = events.select("mag_type", "place", "magnitude", "depth", "tsunami", depth_range_key().alias("range_key"))
+    keyed = keyed.withColumn("mag", F.col("magnitude"))
+    groupings = [["mag_type"], ["range_key"], ["mag_type", "mag"], ["mag_type", "place"]]
+    parts = keyed.groupingSets(groupings, "mag_type", "range_key", "mag", "place").agg(
+        F.grouping_id("mag_type", "range_key", "mag", "place").alias("part"),
         F.count(F.lit(1)).alias("n_events"),
         *extended_stats("magnitude", prefix="mag_"),
-        *percentiles("magnitude", TYPE_PERCENTS),
         F.avg("depth").alias("depth_avg"),
+        count_where(F.col("tsunami") == 1).alias("n_tsunami"),
     )
-    places = typed.where(F.col("place").isNotNull()).select("mag_type", "place").distinct()
-    places = places.groupBy("mag_type").agg(F.count(F.lit(1)).alias("distinct_places"))
+    names = {0b0111: "type", 0b1011: "range", 0b0101: "type_magnitude", 0b0110: "type_place"}
+    part = F.coalesce(*[F.when(F.col("part") == k, v) for k, v in names.items()])
+    return parts.withColumn("part", part)
+
+
+def profile_by_type_of(counts: DataFrame, size: int = PROFILE_TYPES) -> DataFrame:
+    """The ``size`` most frequent magnitude types with their statistics, from :func:`profile_counts`."""
+    typed = counts.where(F.col("mag_type").isNotNull())
     order = F.col("n_events").desc(), F.col("mag_type").asc()
-    top = figures.orderBy(*order).limit(size).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return top.join(places, "mag_type", "left").orderBy("rank").select(
-        "mag_type",
-        "rank",
-        "n_events",
-        *[f"mag_{s}" for s in _MAG_STATS],
-        *[f"p{p}" for p in TYPE_PERCENTS],
-        "depth_avg",
-        F.coalesce("distinct_places", F.lit(0)).cast("bigint").alias("distinct_places"),
+    top = typed.where("part = 'type'").orderBy(*order).limit(size)
+    top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    top = top.select("mag_type", "rank", "n_events", *[f"mag_{s}" for s in _MAG_STATS], "depth_avg")
+    of_type = typed.where("part in ('type_magnitude', 'type_place')").groupBy("mag_type").agg(
+        *percentiles("mag", TYPE_PERCENTS, frequency="n_events"), F.count("place").alias("distinct_places")
+    )
+    return top.join(of_type, "mag_type").orderBy("rank").select(
+        "mag_type", "rank", "n_events", *[f"mag_{s}" for s in _MAG_STATS], *[f"p{p}" for p in TYPE_PERCENTS], "depth_avg", "distinct_places"
     )
 
 
-def depth_ranges_of(events: DataFrame) -> DataFrame:
-    """Figures of every named depth range in order, those without events included."""
-    ranges = events.select("magnitude", "tsunami", depth_range_key().alias("range_key")).where(F.col("range_key").isNotNull())
-    figures = ranges.groupBy("range_key").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.avg("magnitude").alias("mag_avg"),
-        F.max("magnitude").alias("mag_max"),
-        count_where(F.col("tsunami") == 1).alias("n_tsunami"),
-    )
-    spine = events.sparkSession.createDataFrame(
+def depth_ranges_of(counts: DataFrame) -> DataFrame:
+    """Figures of every named depth range in order, those without events included, from :func:`profile_counts`."""
+    figures = counts.where("part = 'range' and range_key is not null").select("range_key", "n_events", "mag_avg", "mag_max", "n_tsunami")
+    spine = counts.sparkSession.createDataFrame(
         [(k, lo, hi, i) for i, (k, lo, hi) in enumerate(DEPTH_RANGES)],
         "range_key string, range_from double, range_to double, range_order int",
     )
@@ -109,25 +109,37 @@ def depth_ranges_of(events: DataFrame) -> DataFrame:
     )
 
 
-def global_percentiles_of(events: DataFrame) -> DataFrame:
-    return events.agg(*percentiles("magnitude", GLOBAL_PERCENTS))
+def global_percentiles_of(counts: DataFrame) -> DataFrame:
+    return counts.where("part = 'type_magnitude'").agg(*percentiles("mag", GLOBAL_PERCENTS, frequency="n_events"))
 
 
 def distribution_profile_of(events: DataFrame) -> DistributionProfile:
-    """Profile per magnitude type and per named depth range, and global percentiles."""
-    return DistributionProfile(profile_by_type_of(events), depth_ranges_of(events), global_percentiles_of(events))
+    """Profile per magnitude type and per named depth range, and global percentiles, from one scan of ``events``."""
+    counts = stored(profile_counts(events), "profile_counts")
+    return DistributionProfile(profile_by_type_of(counts), depth_ranges_of(counts), global_percentiles_of(counts))
 
 
 def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile_by_type_of(load_index(spark, data_dir))
+    """Write the three results of a profile and return the one by magnitude type."""
+    profile = distribution_profile_of(load_index(spark, data_dir))
+    stored(profile.depth_ranges, "depth_ranges")
+    stored(profile.global_percentiles, "magnitude_percentiles")
+    return stored(profile.by_type, "profile_by_type").orderBy("rank")
 
 
 def depth_range_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return depth_ranges_of(load_index(spark, data_dir))
+    figures = load_index(spark, data_dir).groupBy(depth_range_key().alias("range_key")).agg(
+        F.lit("range").alias("part"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.avg("magnitude").alias("mag_avg"),
+        F.max("magnitude").alias("mag_max"),
+        count_where(F.col("tsunami") == 1).alias("n_tsunami"),
+    )
+    return depth_ranges_of(figures)
 
 
 def magnitude_percentiles_global(spark: SparkSession, data_dir: str) -> DataFrame:
-    return global_percentiles_of(load_index(spark, data_dir))
+    return load_index(spark, data_dir).agg(*percentiles("magnitude", GLOBAL_PERCENTS))
 
 
 DEPTH_RANGE_BUCKETS_SQL = """
