@@ -110,18 +110,30 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     ``found`` has the texts of ``docs`` with addresses or numbers, and their spans. Disclosure is the
     pointwise mutual information of term and entity over the documents that hold both, divided by the
     entity's own information. Pairs need ``MIN_CONTEXTS`` different texts, so that copies of one text
-    prove nothing, and a disclosure of ``GENERALISE_FROM``.
+    prove nothing, and a disclosure of ``GENERALISE_FROM``. Terms too rare or too frequent for that are left
+    out before pairs are made, which changes no result.
     """
     spans = F.concat(*[F.col(f"{k}_spans") for k in PATTERNS])
     entities = F.explode(F.array_distinct(F.transform(spans, lambda s: F.lower(s["value"])))).alias("entity")
     held = staged(found.select("text_", entities).groupBy("entity", "text_").agg(F.count("*").alias("n")), "entities")
     shared = held.groupBy("entity").agg(F.sum("n").alias("n_entity"), F.count("*").alias("texts")).where(F.col("texts") >= MIN_CONTEXTS)
     shared = staged(held.join(shared.drop("texts"), "entity"), "shared_entities")
+    n_docs, most = docs.count(), shared.agg(F.max("n_entity")).first()[0] or 0
+    counts = _terms(docs).groupBy("term").agg(F.count("*").alias("n_term"))
+    counts = staged(counts.where(F.col("n_term").between(MIN_CONTEXTS, _most_documents(F.lit(most), n_docs))), "term_counts")
     texts = found.join(shared.select("text_").distinct(), "text_", "left_semi").select("text_", "text").dropDuplicates(["text_"])
-    pairs = shared.join(_terms(texts, "text_"), "text_").groupBy("entity", "n_entity", "term")
+    pairs = shared.join(_terms(texts, "text_").join(counts, "term"), "text_")
+    pairs = pairs.where(F.col("n_term") <= _most_documents(F.col("n_entity"), n_docs)).groupBy("entity", "n_entity", "term", "n_term")
     pairs = pairs.agg(F.sum("n").alias("together"), F.count("*").alias("texts")).where(F.col("texts") >= MIN_CONTEXTS)
-    known = pairs.join(_terms(docs).groupBy("term").agg(F.count("*").alias("n_term")), "term")
-    return known.select("entity", "term", _disclosure(docs.count()).alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
+    return pairs.select("entity", "term", _disclosure(n_docs).alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
+
+
+def _most_documents(n_entity: Column, n_docs: int) -> Column:
+    """In how many documents a term can be at most if it is to reveal an entity that ``n_entity`` documents hold.
+
+    Both are together in no more documents than the entity is. The margin is for rounding.
+    """
+    return F.pow(n_entity, F.lit(GENERALISE_FROM)) * F.pow(F.lit(float(n_docs)), F.lit(1 - GENERALISE_FROM)) * (1 + 1e-9)
 
 
 def _marked(docs: DataFrame, telling: DataFrame) -> DataFrame:

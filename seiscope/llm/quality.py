@@ -20,21 +20,25 @@ from seiscope.llm.common import staged
 from seiscope.sources.tables import read_parquet
 
 LABELLED_ROWS = 20_000
-MAX_MARKS = 2000
-MIN_ROWS = 5
-MIN_G2 = 25.0  # a chance of one in a million for a mark without meaning
+MAX_MARKS = 300
+MIN_ROWS = 4
+MIN_G2 = 12.0  # a chance of one in two thousand for a mark without meaning
 MIN_LIFT = math.log(3)
+RIDGE = 0.3
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def marks(text: str) -> set[str]:
-    """What a text can be judged by: its words, its odd word endings, and a few shares in tenths."""
+    """What a text can be judged by: its words, how they begin, its odd word endings, and a few shares in tenths."""
     words = text.split()
     distinct = set(words)
     found = set()
     for w in distinct:
         core = w.strip(PUNCTUATION)
-        found.add(core.lower())
+        core = core.lower()
+        found.add(core)
+        if len(core) > 6:
+            found.add(core[:6] + "-")
         if len(w) - len(core) > 1:
             found.add("ending " + w[len(w.rstrip(PUNCTUATION)) :][:4])
     upper = sum(map(str.isupper, words)) / max(len(words), 1)
@@ -45,16 +49,37 @@ def marks(text: str) -> set[str]:
     return found
 
 
+def fitted(present: list[np.ndarray], bad: np.ndarray, n_marks: int) -> np.ndarray:
+    """Weights of ``n_marks`` marks and of the intercept by ridge logistic regression, with Newton's method.
+
+    ``present`` lists each document's marks. Marks that go together share their weight, and a single clear sign
+    is enough where it is enough in the labelled documents.
+    """
+    x = np.zeros((len(present), n_marks + 1))
+    x[:, -1] = 1
+    x[np.repeat(np.arange(len(present)), [len(p) for p in present]), np.concatenate([*present, []]).astype(int)] = 1
+    weights, penalty = np.zeros(n_marks + 1), np.append(np.full(n_marks, RIDGE), 1e-3)
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (bad - chance) - penalty * weights
+        bend = (x * (chance * (1 - chance))[:, None]).T @ x + np.diag(penalty)
+        step = np.linalg.solve(bend, slope)
+        weights += step * min(1.0, 3 / max(np.abs(step).max(), 1e-9))
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights
+
+
 def train(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_ROWS) -> tuple[dict[str, float], float, float]:
     """Weights of the telling marks, the weight of having none, and the log-odds of a bad document.
 
-    Fitted on at most ``limit`` labelled documents, chosen by a hash. A document is bad if its
-    quality is 0 or it is toxic; rows with neither label say nothing.
+    Fitted on at most ``limit`` labelled documents, chosen by a hash, and their at most ``MAX_MARKS`` most telling
+    marks. A document is bad if its quality is 0 or it is toxic; rows with neither label say nothing.
     """
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     known = labels.select("doc_id", F.coalesce(bad, F.col("quality") == 0, F.col("toxic") == 1).alias("bad")).where("bad is not null")
     known = known.groupBy("doc_id").agg(F.max("bad").alias("bad")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    sample = docs.select("doc_id", "text").join(staged(known, "labelled"), "doc_id")
+    sample = staged(docs.select("doc_id", "text").join(staged(known, "labelled"), "doc_id"), "sample")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -75,11 +100,19 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_ROWS) -> tup
     n, n_all = F.col("bad") + F.col("good"), n_bad + n_good
     part = lambda seen, expected: F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
     g2 = part(F.col("bad"), n * n_bad / n_all) + part(F.col("good"), n * n_good / n_all)
-    telling = counts.where("mark is not null").select("mark", F.log(p / q).alias("weight"), F.log((1 - p) / (1 - q)).alias("without"), g2.alias("g2"), n.alias("n"))
-    telling = telling.where((F.col("n") >= MIN_ROWS) & (F.col("g2") >= MIN_G2) & (F.abs("weight") >= MIN_LIFT))
-    rows = telling.orderBy(F.desc("g2"), "mark").limit(MAX_MARKS).collect()
+    telling = counts.where("mark is not null").select("mark", F.abs(F.log(p / q)).alias("lift"), g2.alias("g2"), n.alias("n"))
+    telling = telling.where((F.col("n") >= MIN_ROWS) & (F.col("g2") >= MIN_G2) & (F.col("lift") >= MIN_LIFT))
+    places = {r.mark: i for i, r in enumerate(telling.orderBy(F.desc("g2"), "mark").limit(MAX_MARKS).collect())}
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            present = [[places[m] for m in marks(t) if m in places] for t in batch["text"].fillna("")]
+            yield pd.DataFrame({"marks": present, "bad": batch["bad"]})
+
+    rows = sample.mapInPandas(find, "marks array<int>, bad boolean").collect()  # no more than ``limit``
+    weights = fitted([np.array(r.marks, int) for r in rows], np.array([r.bad for r in rows], float), len(places))
     prior = math.log((n_bad + 0.5) / (n_good + 0.5))
-    return {r.mark: r.weight - r.without for r in rows}, sum(r.without for r in rows), prior
+    return dict(zip(places, weights.tolist())), float(weights[-1]) - prior, prior
 
 
 def evidence(docs: DataFrame, model: tuple[dict[str, float], float, float]) -> DataFrame:
@@ -114,7 +147,8 @@ def _strength(groups: DataFrame, parent: str) -> float:
 def judged(docs: DataFrame, labels: DataFrame, site: Column, path: Column) -> DataFrame:
     """The quality of ``docs`` (doc_id, text): a row for each, with ``keep`` as the decision.
 
-    Returns doc_id, site, path, evidence, site_bad and path_bad (posterior rates of bad documents),
+    Returns doc_id, site, path, evidence, site_bad and path_bad (posterior rates of bad documents, the latter
+    without the document itself),
     quality (the probability that the document is good) and keep (quality of one half or more).
     Null texts are empty, null sites and paths are groups of their own. Without labels, all is kept.
     """
@@ -129,11 +163,12 @@ def judged(docs: DataFrame, labels: DataFrame, site: Column, path: Column) -> Da
     sites = sites.select("site", ((F.col("bad") + weight * overall) / (F.col("n") + weight)).alias("site_bad"))
     paths = paths.join(sites, "site")
     weight = _strength(paths, "site_bad")
-    paths = paths.select("site", "path", "site_bad", ((F.col("bad") + weight * F.col("site_bad")) / (F.col("n") + weight)).alias("path_bad"))
-    prior = F.log((F.col("path_bad") + 1e-9) / (1 - F.col("path_bad") + 1e-9))
+    others = F.greatest(F.lit(0.0), F.col("bad") - chance) + weight * F.col("site_bad")  # its own evidence counts once
+    path_bad = others / (F.col("n") - 1 + weight)
+    prior = F.log((path_bad + 1e-9) / (1 - path_bad + 1e-9))
     quality = _logistic(-F.col("evidence") - prior)
     return scored.join(staged(paths, "paths"), ["site", "path"]).select(
-        "doc_id", "site", "path", "evidence", "site_bad", "path_bad", quality.alias("quality"), (quality >= 0.5).alias("keep")
+        "doc_id", "site", "path", "evidence", "site_bad", path_bad.alias("path_bad"), quality.alias("quality"), (quality >= 0.5).alias("keep")
     )
 
 

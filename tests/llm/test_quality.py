@@ -4,10 +4,11 @@ from seiscope.llm import quality
 
 
 def test_real_documents(spark, data_root):
+    """Fitted on half of the labels and judged on the other half."""
     path = f"{data_root}/sf0.1"
-    labels = spark.read.parquet(f"{path}/labels.parquet")
-    found = quality.document_quality(spark, path)
-    rows = found.join(labels, "doc_id").select("keep", (labels.quality == 1).alias("fine"), labels.toxic).collect()
+    docs, labels = spark.read.parquet(f"{path}/documents.parquet"), spark.read.parquet(f"{path}/labels.parquet")
+    found = quality.judged(docs, labels.where("doc_id % 2 = 0"), F.col("source"), F.col("lang"))
+    rows = found.join(labels.where("doc_id % 2 = 1"), "doc_id").select("keep", (labels.quality == 1).alias("fine"), labels.toxic).collect()
     clean = [r.keep for r in rows if r.fine and not r.toxic]
     assert sum(clean) / len(clean) > 0.98
     # About a tenth of the labels are wrong: those texts hold no insult.
