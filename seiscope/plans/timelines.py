@@ -63,7 +63,11 @@ def weekly_timeline_of(events: DataFrame) -> DataFrame:
     """One row per Monday week from the first to the last event's week, empty weeks included:
     counts, magnitude stats, significant events (>= 4.0), the five leading magnitude types, the
     mean of the previous three weekly means, and the running count."""
-    fine = _fine_counts(events, "week", "week")
+    return weekly_timeline_from(_fine_counts(events, "week", "week"))
+
+
+def weekly_timeline_from(fine: DataFrame) -> DataFrame:
+    """The weekly timeline from partial figures per week and magnitude type."""
     weeks = fine.groupBy("week").agg(
         F.sum("n").alias("n_events"),
         (F.sum("s_mag") / F.sum("c_mag")).alias("mag_avg"),
