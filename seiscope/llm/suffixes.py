@@ -17,6 +17,7 @@ ANCHOR_BYTES = 16
 SLICE_CHARS = 4_000_000
 BUCKET_BYTES = 12_000_000  # of text that a bucket's pieces come from
 SORTED_BYTES = 3_000_000  # of pieces that are sorted at a time
+PIECE_STRINGS = 200  # a piece is at most this long with its last string, less than 256 bytes
 POSITION_BITS = np.uint64(30)
 PIECE_TYPES = np.int64, np.int32, np.uint32, np.uint8, np.uint32  # id, text, start, size and anchor, as they are sent
 
@@ -59,11 +60,14 @@ def pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     start = np.flatnonzero(owner[:n] == owner[MATCH_BYTES - 1 :])  # strings within one document
     if not len(start):
         return start, start, np.zeros(0, np.uint64)
+    own = hashes[anchor[start]]  # by value, so that a run of one letter gives few pieces, not one for each position
     new = np.ones(len(start), bool)
-    new[1:] = (anchor[start[1:]] != anchor[start[:-1]]) | (np.diff(start) > 1)
+    new[1:] = (own[1:] != own[:-1]) | (np.diff(start) > 1)
+    place = np.arange(len(start))
+    new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % PIECE_STRINGS == 0
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start)) - 1
-    return start[first], start[last] + MATCH_BYTES, hashes[anchor[start[first]]]
+    return start[first], start[last] + MATCH_BYTES, own[first]
 
 
 def in_text_order(words: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -218,14 +222,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 bucket = (anchor % np.uint64(n_buckets)).astype(np.int64)
                 chosen = np.flatnonzero(send)
                 chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
-                cuts = np.searchsorted(bucket[chosen], np.arange(n_buckets + 1))
+                own_buckets, cuts = np.unique(bucket[chosen], return_index=True)
                 rows = []
-                for b in range(n_buckets):
-                    if len(some := chosen[cuts[b] : cuts[b + 1]]):
-                        columns = id_[some], text_[some], at[some], end[some] - start[some], anchor[some].astype(np.uint32)
-                        head = b"".join([c.astype(t).tobytes() for c, t in zip(columns, PIECE_TYPES)])
-                        body = b"".join([joined[s:e] for s, e in zip(start[some].tolist(), end[some].tolist())])
-                        rows.append((0, 0, 0, 0, b, packer.compress(np.int64(len(some)).tobytes() + head + body)))
+                for b, some in zip(own_buckets.tolist(), np.split(chosen, cuts[1:])):
+                    columns = id_[some], text_[some], at[some], end[some] - start[some], anchor[some].astype(np.uint32)
+                    head = b"".join([c.astype(t).tobytes() for c, t in zip(columns, PIECE_TYPES)])
+                    body = b"".join([joined[s:e] for s, e in zip(start[some].tolist(), end[some].tolist())])
+                    rows.append((0, 0, 0, 0, b, packer.compress(np.int64(len(some)).tobytes() + head + body)))
                 yield pd.DataFrame(rows, columns=["id_", "text_", "start", "end", "bucket", "data"])
 
     def match(group: pd.DataFrame) -> pd.DataFrame:

@@ -75,3 +75,10 @@ def test_odd_rows(odd_docs, no_docs):
     rows = [(r.doc_id, r.text) for r in odd_docs.collect()]
     assert result(suffixes.without_repeated_passages(odd_docs)) == expected(rows)
     assert suffixes.without_repeated_passages(no_docs).count() == 0
+
+
+def test_one_letter_gives_few_pieces():
+    text = np.frombuffer(b"x" * 400_000, np.uint8)
+    start, end, anchor = suffixes.pieces(text, np.array([200_000, 400_000]))
+    assert len(start) == 2 * 1000 and len(set(anchor.tolist())) == 1
+    assert (end - start).max() < 256 and end.max() == 400_000
