@@ -14,6 +14,7 @@ from seiscope.operators.fuzzy import expand_terms
 from seiscope.operators.text import PIECE_PATTERN, Analyzer, bm25, field_statistics, ngrams, postings, term_presence, words
 from seiscope.plans.common import load_index, load_saved_searches, load_stop_words
 from seiscope.plans.search import vocabulary
+from seiscope.sources.sinks import stored
 
 SEARCH_FIELDS = ("place", "title")
 # Weights of the fields for requests on both; the better field counts.
@@ -62,10 +63,18 @@ def materialized_terms(searches: DataFrame, events: DataFrame, analyzer: Analyze
     return search_terms(searches, events, analyzer).checkpoint(eager=True)
 
 
+def _join_hint(terms: DataFrame) -> str:
+    return "broadcast" if terms.count() <= MAX_BROADCAST_TERMS else "merge"
+
+
 def _matching_postings(events: DataFrame, analyzer: Analyzer, terms: DataFrame) -> DataFrame:
+    """The postings of the requested terms, stored: they are read for document frequencies and for scores.
+
+    The request terms go to every executor if they are few enough, so that no posting is shuffled to find them.
+    """
     post = postings(events, analyzer, fields=SEARCH_FIELDS, carry=["magnitude"])
     wanted = terms.select("field", "term").distinct()
-    return post.join(wanted, ["field", "term"], "left_semi")
+    return stored(post.join(wanted.hint(_join_hint(terms)), ["field", "term"], "left_semi"), "matching_postings")
 
 
 def saved_search_match_counts_of(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -76,7 +85,6 @@ def saved_search_match_counts_of(searches: DataFrame, events: DataFrame, analyze
     counts per request are shuffled.
     """
     terms = materialized_terms(searches, events, analyzer)
-    small = terms.count() <= MAX_BROADCAST_TERMS
     # The forms the requests use (at most four) decide which term tables are built.
     forms = [r.field for r in terms.select("field").distinct().collect()]
     tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -85,7 +93,7 @@ def saved_search_match_counts_of(searches: DataFrame, events: DataFrame, analyze
     bounds = searches.select("search_id", "min_magnitude")
     wanted = terms.select("search_id", "field", "term").join(bounds, "search_id")
     hits = (
-        post.join(wanted.hint("broadcast" if small else "merge"), ["field", "term"])
+        post.join(wanted.hint(_join_hint(terms)), ["field", "term"])
         .where(F.col("min_magnitude").isNull() | (F.col("magnitude") >= F.col("min_magnitude")))
         .select("search_id", "id")
         .distinct()
@@ -113,7 +121,7 @@ def ranked_hits(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> D
     dfs = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     fstats = field_statistics(events, analyzer, fields=SEARCH_FIELDS)
     scored_terms = (
-        terms.join(post, ["field", "term"])
+        post.join(terms.hint(_join_hint(terms)), ["field", "term"])
         .join(dfs, ["field", "term"])
         .join(F.broadcast(fstats), "field")
         .join(searches.select("search_id", "min_magnitude", "top_k", (F.col("field") == "both").alias("both")), "search_id")

@@ -486,48 +486,3 @@ def partial_match_of(events: DataFrame, text: str = "Alas", field: str = "place"
 
 def partial_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return partial_match_of(load_index(spark, data_dir))
-
-
-# --- searches answered from a stored index -----------------------------------------------------
-
-
-def match_bm25_from_index(spark: SparkSession, index, analyzer: Analyzer, text: str = "Norvik Alaska", field: str = "place") -> DataFrame:
-    """``match_bm25`` answered from a stored ``SearchIndex``: only the query terms' postings are
-    read."""
-    terms = analyze_query(spark, analyzer, text)
-    hits = index.match(spark, field, terms)
-    return hits.select("id", "score", F.size("matched").cast("int").alias("n_terms"))
-
-
-def ranked_search_from_index(events: DataFrame, index, analyzer: Analyzer, size: int = 15) -> DataFrame:
-    """``ranked_search`` answered from a stored ``SearchIndex`` built over ``events``.
-
-    Field scores come from the postings of the query word only; the matched events are joined
-    back to the (filter-pushed, column-pruned) event table for the filters, bonuses and the
-    displayed columns, and highlights are made for the kept hits only.
-    """
-    spark = events.sparkSession
-    terms = analyze_query(spark, analyzer, "California")
-    place = index.match(spark, "place", terms, 3.0).select("id", F.col("score").alias("_sp"))
-    title = index.match(spark, "title", terms, 2.0).select("id", F.col("score").alias("_st"))
-    scored = place.join(title, "id", "full_outer").select(
-        "id",
-        F.coalesce("_sp", F.lit(0.0)).alias("_sp"),
-        F.coalesce("_st", F.lit(0.0)).alias("_st"),
-        F.col("_sp").isNotNull().alias("_m_place"),
-        F.col("_st").isNotNull().alias("_m_title"),
-    )
-    base = events.where((F.col("magnitude") >= 2.5) & (F.col("type") == "earthquake")).select(
-        "id", "title", "magnitude", "place", "time", "depth", "tsunami"
-    )
-    bonus = F.when(F.col("magnitude") >= 4.5, F.lit(2.0)).otherwise(F.lit(0.0)) + F.when(
-        F.col("tsunami") == 1, F.lit(3.0)
-    ).otherwise(F.lit(0.0))
-    matches = base.join(scored, "id").withColumn("score", F.greatest("_sp", "_st") + bonus)
-    order = [F.col("score").desc(), F.col("magnitude").desc(), F.col("id").asc()]
-    marked = _lit_array(terms)
-    return matches.orderBy(*order).limit(size).select(
-        "id", "score", "title", "magnitude", "place", "time", "depth", "tsunami",
-        F.when(F.col("_m_place"), highlight("place", marked)).alias("place_highlight"),
-        F.when(F.col("_m_title"), highlight("title", marked)).alias("title_highlight"),
-    ).orderBy(*order)

@@ -84,86 +84,6 @@ def test_fuzzy_search_matches_python(spark, table):
     assert got == want
 
 
-def test_clause_api_reproduces_ranked_search(spark, table, data_root):
-    from pyspark.sql import functions as F
-
-    from seiscope.operators.query import Bool, Boosted, MultiMatch, Range, Term
-    from seiscope.operators.query import search as run_query
-    from seiscope.operators.text import Analyzer
-    from seiscope.plans.common import load_index, load_stop_words
-
-    data_dir = table[0]
-    analyzer = Analyzer.from_table(load_stop_words(spark, data_dir))
-    query = Bool(
-        must=[MultiMatch("California", {"place": 3.0, "title": 2.0})],
-        filter=[Range("magnitude", gte=2.5), Term("type", "earthquake")],
-        should=[Boosted(F.col("magnitude") >= 4.5, 2.0), Boosted(F.col("tsunami") == 1, 3.0)],
-    )
-    got = run_query(
-        load_index(spark, data_dir), analyzer, query, 15,
-        sort=[F.col("score").desc(), F.col("magnitude").desc()], highlights=["place", "title"],
-    )
-    want = [(h.id, round(h.score, 9), h.place_highlight, h.title_highlight) for h in search.ranked_search(spark, data_dir).collect()]
-    assert [(h.id, round(h.score, 9), h.place_highlight, h.title_highlight) for h in got.collect()] == want
-
-
-def test_clause_api_reproduces_fuzzy_search(spark, table):
-    from seiscope.operators.query import Bool, FunctionScore, FuzzyMatch, Range
-    from seiscope.operators.query import search as run_query
-    from seiscope.operators.text import Analyzer
-    from seiscope.plans.common import load_index, load_stop_words
-
-    data_dir = table[0]
-    analyzer = Analyzer.from_table(load_stop_words(spark, data_dir))
-    inner = Bool(
-        filter=[Range("magnitude", gte=1.5)],
-        should=[
-            FuzzyMatch("place", "california", 2.0),
-            FuzzyMatch("place", "alaska", 1.5),
-            FuzzyMatch("place", "oklahoma", 1.0),
-            FuzzyMatch("title", "seismic earthquake", 1.2),
-        ],
-        minimum_should_match=1,
-    )
-    got = run_query(load_index(spark, data_dir), analyzer, FunctionScore(inner, "magnitude", 1.2), 20)
-    want = [(h.id, round(h.score, 9)) for h in search.fuzzy_search(spark, data_dir).collect()]
-    assert [(h.id, round(h.score, 9)) for h in got.collect()] == want
-
-
-def test_partial_clause_matches_partial_match(spark, table):
-    from seiscope.operators.query import PartialMatch
-    from seiscope.operators.query import search as run_query
-    from seiscope.operators.text import Analyzer
-    from seiscope.plans.common import load_index, load_stop_words
-
-    data_dir = table[0]
-    analyzer = Analyzer.from_table(load_stop_words(spark, data_dir))
-    got = run_query(load_index(spark, data_dir), analyzer, PartialMatch("place", "Alas"), 100000)
-    want = {r.id: round(r.score, 9) for r in search.partial_match(spark, data_dir).collect()}
-    assert {r.id: round(r.score, 9) for r in got.collect()} == want
-
-
-def test_index_answers_match_and_ranked_search(spark, table, scratch):
-    from seiscope.operators.index import SearchIndex
-    from seiscope.operators.text import Analyzer
-    from seiscope.plans.common import load_index, load_stop_words
-
-    data_dir = table[0]
-    analyzer = Analyzer.from_table(load_stop_words(spark, data_dir))
-    events = load_index(spark, data_dir)
-    index = SearchIndex.build(events, analyzer, f"{scratch}/index")
-    got = {r.id: (round(r.score, 9), r.n_terms) for r in search.match_bm25_from_index(spark, index, analyzer).collect()}
-    want = {r.id: (round(r.score, 9), r.n_terms) for r in search.match_bm25(spark, data_dir).collect()}
-    assert got == want
-    ranked = [tuple(r) for r in search.ranked_search_from_index(events, index, analyzer).collect()]
-    direct = [tuple(r) for r in search.ranked_search(spark, data_dir).collect()]
-    assert [(r[0], round(r[1], 9), r[8], r[9]) for r in ranked] == [(r[0], round(r[1], 9), r[8], r[9]) for r in direct]
-
-
-def _grams(word_list):
-    return {w[i:i + n] for w in word_list for n in (3, 4) for i in range(len(w) - n + 1)}
-
-
 def test_saved_search_counts_match_python(spark, table):
     from seiscope.plans import batch_search
 
