@@ -7,6 +7,7 @@ all over the corpus, and hardly occurs elsewhere, leaving it in anywhere tells a
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ WORD = r"\p{L}{3,}+"
 MIN_CONTEXTS = 3
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
+MOST_SENT = 100_000  # terms that are sent to every task, a few MB
 
 
 def _digits(text: Column) -> Column:
@@ -136,18 +138,49 @@ def _most_documents(n_entity: Column, n_docs: int) -> Column:
     return F.pow(n_entity, F.lit(GENERALISE_FROM)) * F.pow(F.lit(float(n_docs)), F.lit(1 - GENERALISE_FROM)) * (1 + 1e-9)
 
 
+def _action_of(telling: DataFrame) -> Callable[[Column], Column]:
+    """Look up a term's action (null for most terms) in a hash table that goes to every task with the plan.
+
+    ``telling`` must be small. A map column would be searched from its start for each word.
+    """
+    n = max(telling.count(), 1)
+    slot = lambda term: F.pmod(F.xxhash64(term), F.lit(n)).cast("int")
+    held = telling.groupBy(slot(F.col("term")).alias("slot")).agg(F.collect_list(F.struct("term", "action")).alias("held"))
+    slots = [[] for _ in range(n)]
+    for row in held.collect():  # at most MOST_SENT terms
+        slots[row.slot] = [h.asDict() for h in row.held]
+    table = F.from_json(F.lit(json.dumps(slots)), "array<array<struct<term:string,action:string>>>")
+    return lambda term: F.try_element_at(F.filter(F.get(table, slot(term)), lambda h: h["term"] == term), F.lit(1))["action"]
+
+
 def _marked(docs: DataFrame, telling: DataFrame) -> DataFrame:
-    """id_, text_ and terms: every occurrence in ``docs`` of the terms of ``telling`` (term, action)."""
+    """id_, text_ and terms: every occurrence in ``docs`` of the terms of ``telling`` (term, action).
+
+    Up to ``MOST_SENT`` terms are sent to the texts, which then stay where they are. More terms are
+    joined to the words of all texts.
+    """
     texts = docs.select("text", *[c.alias(n) for n, c in row_identity().items()])
-    own = _terms(texts, "id_", "text_").join(telling, "term").groupBy("id_", "text_")
-    own = staged(own.agg(F.map_from_entries(F.collect_set(F.struct("term", "action"))).alias("actions")), "own_terms")
-    held = with_computed(texts.join(own, ["id_", "text_"]), {"outside_": _outside_addresses(F.col("text"))}).drop("text")
-    held = with_computed(held, {"words_": F.regexp_extract_all("outside_", F.lit(WORD), F.lit(0))})
+    if telling.count() <= MOST_SENT:
+        sent = _action_of(telling)
+        held = _with_words(texts.where("text is not null"))
+        known = F.filter(F.array_distinct(F.transform("words_", lambda w: F.lower(w))), lambda w: sent(w).isNotNull())
+        held = with_computed(held, {"known_": known}).where(F.size("known_") > 0)
+        held = held.withColumn("actions", F.map_from_arrays("known_", F.transform("known_", sent)))
+    else:
+        own = _terms(texts, "id_", "text_").join(telling, "term").groupBy("id_", "text_")
+        own = staged(own.agg(F.map_from_entries(F.collect_set(F.struct("term", "action"))).alias("actions")), "own_terms")
+        held = _with_words(texts.join(own, ["id_", "text_"]))
     action = lambda value: F.element_at("actions", F.lower(value))
     spans = spans_of(F.col("outside_"), F.col("words_"), WORD, lambda value: F.map_contains_key("actions", F.lower(value)))
     held = with_computed(held, {"spans_": spans})
     terms = F.transform("spans_", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), action(s["value"]).alias("action")))
-    return held.select("id_", "text_", terms.alias("terms")).dropDuplicates(["id_", "text_"])
+    return staged(held.select("id_", "text_", terms.alias("terms")), "marked_terms").dropDuplicates(["id_", "text_"])
+
+
+def _with_words(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by outside_, the text with addresses blanked, and words_, its words in order."""
+    held = with_computed(texts, {"outside_": _outside_addresses(F.col("text"))}).drop("text")
+    return with_computed(held, {"words_": F.regexp_extract_all("outside_", F.lit(WORD), F.lit(0))})
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
