@@ -44,27 +44,36 @@ def pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     Neighbouring strings with the same anchor make a piece. Equal strings have equal anchors,
     wherever they stand.
     """
-    words = words_at(text)
-    later = np.concatenate([words[8:], np.zeros(8, np.uint64)])
-    hashes = words * np.uint64(0x9E3779B97F4A7C15) + later * np.uint64(0xC2B2AE3D27D4EB4F)
-    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    least = (hashes >> POSITION_BITS << POSITION_BITS) | np.arange(len(text), dtype=np.uint64)
+    hashes = words_at(text)  # eight bytes a position: changed in place, and let go early
+    later = hashes[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    hashes *= np.uint64(0x9E3779B97F4A7C15)
+    hashes[: len(later)] += later
+    del later
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    least = hashes >> POSITION_BITS
+    least <<= POSITION_BITS
+    least |= np.arange(len(text), dtype=np.uint64)
     width, wanted = 1, MATCH_BYTES - ANCHOR_BYTES + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
         width += step
-    anchor = (least & ((np.uint64(1) << POSITION_BITS) - np.uint64(1))).astype(np.int64)
-    owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    anchor = (least & ((np.uint64(1) << POSITION_BITS) - np.uint64(1))).astype(np.int32)
+    del least
+    owner = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=0))
     n = max(len(text) - MATCH_BYTES + 1, 0)
     start = np.flatnonzero(owner[:n] == owner[MATCH_BYTES - 1 :])  # strings within one document
+    del owner
     if not len(start):
         return start, start, np.zeros(0, np.uint64)
     own = hashes[anchor[start]]  # by value, so that a run of one letter gives few pieces, not one for each position
+    del hashes, anchor
     new = np.ones(len(start), bool)
     new[1:] = (own[1:] != own[:-1]) | (np.diff(start) > 1)
-    place = np.arange(len(start))
-    new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % PIECE_STRINGS == 0
+    place = np.arange(len(start), dtype=np.int32)
+    place -= np.maximum.accumulate(place * new)  # since the piece's start
+    new |= place % PIECE_STRINGS == 0
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start)) - 1
     return start[first], start[last] + MATCH_BYTES, own[first]
