@@ -49,6 +49,19 @@ def test_events_are_numbered_with_their_energy(spark, data_dir, events):
     assert totals[-1] == pytest.approx(energy, rel=1e-12)
 
 
+def test_energy_of_impossible_magnitudes(spark):
+    # Made-up magnitudes, some of them beyond any earthquake.
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [(f"e{k:04}", start + dt.timedelta(minutes=k), None if k % 9 == 0 else k % 80 / 10 + k // 500 * 6.1) for k in range(2000)]
+    events = spark.createDataFrame(rows, "id string, time timestamp, magnitude double")
+    found = sorted(catalogue.running_event_count_of(events).collect(), key=lambda r: r.event_no)
+    assert [r.id for r in found] == [r[0] for r in rows]
+    totals = [r.energy_total for r in found]
+    assert totals == sorted(totals)
+    for k in (1, 499, 1000, 1999):
+        assert totals[k] == pytest.approx(math.fsum(10 ** (1.5 * m + 4.8) for _, _, m in rows[: k + 1] if m is not None), rel=1e-12)
+
+
 def adaptive_cells(points, most, levels, level=0, south=-90.0, west=-180.0):
     """Quarter a cell until it is small enough."""
     if not points:
