@@ -66,15 +66,53 @@ def _make_osa_distance():
 osa_distance_py = _make_osa_distance()
 
 
+def _make_osa_within():
+    def osa_within(a: str, b: str, most: int) -> int:
+        """The distance of two strings if it is at most ``most``, else ``most`` + 1.
+
+        Equal ends are cut off first. Only places at most ``most`` apart can then be aligned, so the work
+        grows with the length of the strings and not with its square.
+        """
+        start, la, lb = 0, len(a), len(b)
+        while start < min(la, lb) and a[start] == b[start]:
+            start += 1
+        while min(la, lb) > start and a[la - 1] == b[lb - 1]:
+            la, lb = la - 1, lb - 1
+        a, b, far = a[start:la], b[start:lb], most + 1
+        la, lb = len(a), len(b)
+        if abs(la - lb) > most:
+            return far
+        prev2: dict[int, int] = {}
+        prev = {j: j for j in range(min(lb, most) + 1)}
+        for i in range(1, la + 1):
+            cur: dict[int, int] = {}
+            for j in range(max(0, i - most), min(lb, i + most) + 1):
+                v = min(prev.get(j, far) + 1, cur.get(j - 1, far) + 1)
+                if j:
+                    v = min(v, prev.get(j - 1, far) + (a[i - 1] != b[j - 1]))
+                if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
+                    v = min(v, prev2.get(j - 2, far) + 1)
+                cur[j] = v
+            if min(*cur.values(), *prev.values(), far) > most:
+                return far
+            prev2, prev = prev, cur
+        return min(prev[lb], far)
+
+    return osa_within
+
+
+osa_within_py = _make_osa_within()
+
+
 def _make_osa_udf(distance):
-    def batch(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([distance(x, y) for x, y in zip(a, b)], dtype="int32")
+    def batch(a: pd.Series, b: pd.Series, most: pd.Series) -> pd.Series:
+        return pd.Series([distance(x, y, k) for x, y, k in zip(a, b, most)], dtype="int32")
 
     return F.pandas_udf(batch, T.IntegerType())
 
 
-# Vectorised (Arrow batch) optimal string alignment distance, for candidate pairs only.
-osa_distance = _make_osa_udf(osa_distance_py)
+# Vectorised (Arrow batch) optimal string alignment distance up to a limit, for candidate pairs only.
+osa_within = _make_osa_udf(osa_within_py)
 
 
 def expand_terms(
@@ -101,7 +139,7 @@ def expand_terms(
     vv = v.select(*keys, "term", "df", F.explode(deletion_variants(F.col("term"), 2)).alias("_var"))
     cand = qv.join(vv, [*keys, "_var"]).select(*keys, "query_word", "_k", "term", "df").distinct()
     cand = cand.where(F.abs(F.length("term") - F.length("query_word")) <= F.col("_k"))
-    scored = cand.withColumn("distance", osa_distance(F.col("query_word"), F.col("term"))).where(
+    scored = cand.withColumn("distance", osa_within(F.col("query_word"), F.col("term"), F.col("_k"))).where(
         F.col("distance") <= F.col("_k")
     )
     w = Window.partitionBy(*keys, "query_word").orderBy(F.col("distance").asc(), F.col("term").asc())

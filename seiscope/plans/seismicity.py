@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seiscope.functions import extract_region, utc_date
 from seiscope.operators import messages as msg_ops
-from seiscope.operators.fuzzy import auto_edits, deletion_variants, osa_distance
+from seiscope.operators.fuzzy import auto_edits, deletion_variants, osa_within
 from seiscope.plans.common import load_index, load_messages
 
 EARTH_RADIUS_KM = 6371.0
@@ -276,7 +276,7 @@ def region_spelling_fixes_of(events: DataFrame, times: int = 10) -> DataFrame:
         .where(F.abs(F.length("region") - F.length("suggestion")) <= F.col("_k"))
         .select("region", "n_events", "_k", "suggestion", "n_suggestion")
         .distinct()
-        .withColumn("distance", osa_distance(F.col("region"), F.col("suggestion")))
+        .withColumn("distance", osa_within(F.col("region"), F.col("suggestion"), F.col("_k")))
         .where(F.col("distance") <= F.col("_k"))
     )
     best = F.min(F.struct("distance", (-F.col("n_suggestion")).alias("_fewer"), "suggestion")).alias("_best")

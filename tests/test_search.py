@@ -1,12 +1,13 @@
 """Search operators against brute-force Python versions on small hand-made tables."""
 
+import itertools
 import math
 from collections import Counter
 
 import pytest
 import regex
 
-from seiscope.operators.fuzzy import osa_distance_py
+from seiscope.operators.fuzzy import osa_distance_py, osa_within_py
 from seiscope.operators.text import WORD_PATTERN, Analyzer
 from seiscope.plans import batch_search, search
 
@@ -118,6 +119,16 @@ def test_multi_match_takes_better_field(events, analyzer):
     assert got == want
 
 
+def test_distance_up_to_a_limit():
+    words = ["".join(w) for n in range(5) for w in itertools.product("ab", repeat=n)] + ["abcab", "bacab", "abcba", "acbab"]
+    for a, b, most in itertools.product(words, words, range(3)):
+        assert osa_within_py(a, b, most) == min(osa_distance_py(a, b), most + 1)
+    # Comparing all places of these with each other would take hours.
+    long = "felt reports " * 20_000
+    assert osa_within_py("Alsaka" + long + "x", "Alaska" + long, 2) == 2
+    assert osa_within_py("Norvik" + long, long + "Alaska", 2) == 3
+
+
 def test_osa_distance():
     assert [osa_distance_py("alaska", t) for t in ["alaska", "alsaka", "alask", "nebraska"]] == [0, 1, 1, 4]
     assert osa_distance_py("ab", "ba") == 1
