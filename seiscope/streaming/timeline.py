@@ -18,29 +18,38 @@ from seiscope.streaming.topic_stream import FILES_PER_BATCH
 
 SHARE = "week int, mag_type string, magnitude double, depth double"
 SHARE_COLUMNS = ["week", "mag_type", "magnitude", "depth"]
+ID_GROUPS = 10_000  # fixed for as long as a checkpoint is used
 
 
 def replaced_shares(records: DataFrame) -> DataFrame:
     """What each event adds to its week, and what it takes back when a newer record replaces its row.
 
-    ``records`` is a stream of valid records with id, topic_offset and an event's share in the timeline. Each id's state
-    is its current record, the one with the greatest offset; a replacement gives the old share with sign -1
-    and the new one with sign 1. Late, repeated and older records change nothing.
+    ``records`` is a stream of valid records with id, topic_offset and an event's share in the timeline. The state holds
+    each id's current record, the one with the greatest offset; a replacement gives the old share with sign -1
+    and the new one with sign 1. Late, repeated and older records change nothing. Ids are kept in groups, since
+    calling Python for each id would take far longer than the work on it.
     """
-
-    def replace(key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = now = state.get if state.exists else None
-        for batch in batches:
-            newest = batch.loc[batch["topic_offset"].idxmax(), ["topic_offset", *SHARE_COLUMNS]]
-            if now is None or newest["topic_offset"] > now[0]:
-                now = int(newest["topic_offset"]), int(newest["week"]), newest["mag_type"], *map(float, newest[["magnitude", "depth"]])
-        if now is not before:
-            state.update(now)
-            shares = [(-1, *before[1:])] if before else []
-            yield pd.DataFrame([*shares, (1, *now[1:])], columns=["sign", *SHARE_COLUMNS])
-
-    return records.groupBy("id").applyInPandasWithState(
-        replace, f"sign int, {SHARE}", f"topic_offset long, {SHARE}", "append", GroupStateTimeout.NoTimeout
+    columns = ["id", "topic_offset", *SHARE_COLUMNS]
+
+    def replace(key: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.concat([b[columns] for b in batches]).sort_values("topic_offset").drop_duplicates("id", keep="last")
+        if state.exists:
+            old = pd.DataFrame(dict(zip(columns, state.get)))
+            known = new["id"].map(dict(zip(old["id"], old["topic_offset"])))
+            new = new[~(new["topic_offset"] <= known)]
+            gone = old["id"].isin(new["id"])
+            kept, back = old[~gone], old[gone]
+            now = pd.concat([kept, new]) if len(kept) else new
+            shares = pd.concat([back.assign(sign=-1), new.assign(sign=1)]) if len(back) else new.assign(sign=1)
+        else:
+            now, shares = new, new.assign(sign=1)
+        if len(new):
+            state.update(tuple(now[c].astype(object).where(now[c].notna(), None).tolist() for c in columns))
+            yield shares[["sign", *SHARE_COLUMNS]]
+
+    kept = "id array<string>, topic_offset array<long>, week array<int>, mag_type array<string>, magnitude array<double>, depth array<double>"
+    return records.withColumn("ids", F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS))).groupBy("ids").applyInPandasWithState(
+        replace, f"sign int, {SHARE}", kept, "append", GroupStateTimeout.NoTimeout
     )
 
 

@@ -7,6 +7,7 @@ from seiscope.operators.upsert import latest_per_key
 from seiscope.plans.common import load_messages
 from seiscope.plans.ingest import topic_changes
 from seiscope.plans.timelines import weekly_timeline_of
+from seiscope.streaming import timeline
 from seiscope.streaming.sources import message_stream
 from seiscope.streaming.timeline import current_timeline, run_timeline
 
@@ -29,3 +30,8 @@ def test_any_split_gives_the_timeline_of_the_table(spark, data_root, scratch, fo
     assert [r.week for r in got] == [r.week for r in want]
     for g, w in zip(got, want):
         assert all(same(x, y) for x, y in zip(g, w)), (g, w)
+
+
+def test_ids_that_share_a_group_keep_their_own_records(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(timeline, "ID_GROUPS", 3)
+    test_any_split_gives_the_timeline_of_the_table(spark, data_root, scratch, "sf0.001", 3)
