@@ -222,5 +222,14 @@ def term_statistics(post: DataFrame, field_stats: DataFrame) -> DataFrame:
 
 def bm25(tf: Column, df: Column, n_docs: Column, avgdl: Column, dl: Column, k1: float = 1.2, b: float = 0.75) -> Column:
     """BM25 of one term: ln(1 + (N - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl))."""
-    idf = F.log(F.lit(1.0) + (n_docs - df + F.lit(0.5)) / (df + F.lit(0.5)))
-    return idf * tf * F.lit(k1 + 1) / (tf + F.lit(k1) * (F.lit(1 - b) + F.lit(b) * dl / avgdl))
+    return idf(df, n_docs) * term_weight(tf, avgdl, dl, k1, b)
+
+
+def idf(df: Column, n_docs: Column) -> Column:
+    """The part of :func:`bm25` that is the same for every event."""
+    return F.log(F.lit(1.0) + (n_docs - df + F.lit(0.5)) / (df + F.lit(0.5)))
+
+
+def term_weight(tf: Column, avgdl: Column, dl: Column, k1: float = 1.2, b: float = 0.75) -> Column:
+    """The part of :func:`bm25` that depends on the event."""
+    return tf * F.lit(k1 + 1) / (tf + F.lit(k1) * (F.lit(1 - b) + F.lit(b) * dl / avgdl))

@@ -1,26 +1,42 @@
 """Saved searches run as one batch: every request's matches counted, and its top hits scored.
 
 Requests are turned into a table of (request, field, term, weight) rows, one per analysed query
-word, fuzzy expansion or n-gram, and joined with the terms of the events on (field, term): an
-equi-join, so the work follows the matching terms, never requests x events.
+word, fuzzy expansion or n-gram. Events are packed into blocks, which list for each requested term the
+events holding it. Every request is then evaluated on a whole block at a time with arrays, and only its count
+or its best events leave the block, so matches are never written out as (request, event) rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seiscope.llm.common import staged
 from seiscope.operators.fuzzy import expand_terms
-from seiscope.operators.text import PIECE_PATTERN, Analyzer, bm25, field_statistics, ngrams, postings, term_presence, words
+from seiscope.operators.text import PIECE_PATTERN, Analyzer, field_statistics, idf, ngrams, postings, term_presence, term_weight, words
 from seiscope.plans.common import load_index, load_saved_searches, load_stop_words
 from seiscope.plans.search import vocabulary
+from seiscope.session import spread_rows
 from seiscope.sources.sinks import stored
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
+
 SEARCH_FIELDS = ("place", "title")
 # Weights of the fields for requests on both; the better field counts.
 FIELD_BOOSTS = {"place": 3.0, "title": 2.0}
 # Request terms up to this many rows (some 100 MB) go to every executor; more are shuffled.
 MAX_BROADCAST_TERMS = 1_000_000
+# Events of a block and requests of a part: a pair of them is in a task's memory at a time.
+BLOCK_EVENTS = 30_000
+PART_REQUESTS = 5_000
+PLACE_BITS = 33  # of an event_no, as Spark numbers the rows of a partition
 
 
 def search_terms(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -67,38 +83,147 @@ def _join_hint(terms: DataFrame) -> str:
     return "broadcast" if terms.count() <= MAX_BROADCAST_TERMS else "merge"
 
 
-def _matching_postings(events: DataFrame, analyzer: Analyzer, terms: DataFrame) -> DataFrame:
-    """The postings of the requested terms, stored: they are read for document frequencies and for scores.
+def numbered_events(events: DataFrame) -> DataFrame:
+    """The events stored in the order of their ids, with ``event_no`` rising in that order.
+
+    Its upper bits are the event's block, its lower ones the place there. A block has about ``BLOCK_EVENTS`` events.
+    """
+    n = math.ceil(events.count() / BLOCK_EVENTS)
+    dealt = events.select("id", "magnitude", *SEARCH_FIELDS).repartitionByRange(max(n, 1), "id").sortWithinPartitions("id")
+    return stored(dealt.withColumn("event_no", F.monotonically_increasing_id()), "numbered_events")
+
+
+def _packed_postings(numbered: DataFrame, post: DataFrame) -> DataFrame:
+    """A row for each block of events: their magnitudes, and for each term the places holding it, with ``value``.
+
+    ``post`` has field, term, id (an event_no) and value.
+    """
+    block, place = F.shiftright("event_no", PLACE_BITS), F.col("event_no").bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
+    by_term = post.withColumnRenamed("id", "event_no").groupBy(block.alias("block"), "field", "term").agg(
+        F.collect_list(place).alias("places"), F.collect_list("value").alias("values")
+    )
+    packed = by_term.groupBy("block").agg(
+        F.collect_list(_term_key()).alias("terms"), F.collect_list(F.size("places")).alias("sizes"),
+        F.flatten(F.collect_list("places")).alias("places"), F.flatten(F.collect_list("values")).alias("values"),
+    )
+    magnitudes = numbered.groupBy(block.alias("block")).agg(
+        F.collect_list(place).alias("of"), F.collect_list(F.coalesce("magnitude", F.lit(float("nan")))).alias("magnitudes")
+    )
+    return packed.join(magnitudes, "block")
+
+
+def _term_key() -> Column:
+    return F.concat_ws(" ", "field", "term")  # neither has a space
+
 
-    The request terms go to every executor if they are few enough, so that no posting is shuffled to find them.
+def _distinct_requests(searches: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is asked, packed, and who asks it: searches with equal terms (with ``factor``) and bounds are one request.
+
+    The first has a row for each few thousand requests; the second has search_id, own_top_k and request.
     """
-    post = postings(events, analyzer, fields=SEARCH_FIELDS, carry=["magnitude"])
-    wanted = terms.select("field", "term").distinct()
-    return stored(post.join(wanted.hint(_join_hint(terms)), ["field", "term"], "left_semi"), "matching_postings")
+    wanted = terms.groupBy("search_id").agg(F.sort_array(F.collect_list(F.struct(_term_key().alias("term"), "factor"))).alias("wanted"))
+    settings = searches.select("search_id", "top_k", F.coalesce("min_magnitude", F.lit(float("nan"))).alias("bound"))
+    asked = stored(settings.join(wanted, "search_id"), "asked")
+    distinct = asked.groupBy("wanted", "bound").agg(F.min("search_id").alias("request"), F.max("top_k").alias("top_k"))
+    distinct = stored(distinct, "requests")
+    who = asked.withColumnRenamed("top_k", "own_top_k").join(distinct, ["wanted", "bound"]).select("search_id", "own_top_k", "request")
+    part = F.pmod(F.xxhash64("request"), F.lit(math.ceil(max(distinct.count(), 1) / PART_REQUESTS)))
+    packed = distinct.groupBy(part.alias("part")).agg(
+        *[F.collect_list(c).alias(f"{c}s") for c in ("request", "top_k", "bound")], F.collect_list(F.size("wanted")).alias("n_wanted"),
+        F.flatten(F.collect_list("wanted.term")).alias("wanted"), F.flatten(F.collect_list("wanted.factor")).alias("factors"),
+    )
+    return stored(packed, "request_parts"), who
+
+
+def _matches(row) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each request of ``row``: its id, top_k and the scores of a block's events, 0 where it doesn't match."""
+    ends = np.cumsum(row.sizes)
+    found = {t: slice(e - n, e) for t, e, n in zip(row.terms, ends, row.sizes)}
+    magnitudes = np.empty(len(row.of))
+    magnitudes[row.of] = row.magnitudes
+    # Terms that many of the events hold are added faster as whole columns.
+    columns: dict[str, np.ndarray] = {}
+    for term, own in found.items():
+        if (own.stop - own.start) * 8 > len(magnitudes):
+            columns[term] = np.zeros(len(magnitudes))
+            columns[term][row.places[own]] = row.values[own]
+    stop = 0
+    for request, top_k, bound, n in zip(row.requests, row.top_ks, row.bounds, row.n_wanted):
+        start, stop = stop, stop + n
+        fields: dict[str, np.ndarray] = {}
+        for term, factor in zip(row.wanted[start:stop], row.factors[start:stop]):
+            if (own := found.get(term)) is not None:
+                field = term.split(" ", 1)[0]
+                if field not in fields:
+                    fields[field] = np.zeros(len(magnitudes))
+                if term in columns:
+                    fields[field] += factor * columns[term]
+                else:
+                    fields[field][row.places[own]] += factor * row.values[own]
+        if fields:
+            score = np.maximum.reduce(list(fields.values()))
+            if bound == bound:
+                score[~(magnitudes >= bound)] = 0
+            yield request, top_k, score
+
+
+def _count(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in rows:
+        for row in batch.itertuples():
+            counts = [(i, np.count_nonzero(score)) for i, _, score in _matches(row)]
+            yield pd.DataFrame(counts, columns=["request", "n"])
+
+
+def _best(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The top_k events of each block for each request, without those that another block seen here rules out."""
+    bars: dict[int, tuple[float, int]] = {}
+    for batch in rows:
+        for row in batch.itertuples():
+            hits = []
+            for request, top_k, score in _matches(row):
+                places = np.flatnonzero(score)
+                score = score[places].round(6)
+                if len(places) > top_k > 0:
+                    least = np.partition(score, -top_k)[-top_k]
+                    above = score > least
+                    above[np.flatnonzero(score == least)[: top_k - np.count_nonzero(above)]] = True
+                    places, score = places[above], score[above]
+                events = places + (int(row.block) << PLACE_BITS)
+                bar = bars.get(request)
+                if len(places) == top_k > 0:
+                    least = score.min()
+                    last = least, -int(events[score == least].max())
+                    bars[request] = max(last, bar or last)
+                if bar:
+                    good = (score > bar[0]) | ((score == bar[0]) & (events <= -bar[1]))
+                    events, score = events[good], score[good]
+                hits.append((np.full(len(events), request), np.full(len(events), top_k), events, score))
+            if hits:
+                yield pd.DataFrame(dict(zip(("request", "top_k", "event_no", "score"), map(np.concatenate, zip(*hits)))))
+
+
+def _over_blocks(blocks: DataFrame, requests: DataFrame, work, schema: str, job: str) -> DataFrame:
+    """Every part of the requests meets every block of events, one such pair at a time in a task's memory."""
+    return staged(blocks.crossJoin(F.broadcast(requests)).mapInPandas(work, schema), job, arrow_rows=1)
 
 
 def saved_search_match_counts_of(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Per saved search, the stored events it matches under its mode, fields and magnitude bound.
 
-    Events are dealt by id before their terms are listed. With the request terms on every
-    executor, all matches of an event then meet in one task, which removes repeats there; only
-    counts per request are shuffled.
+    Requests and events aren't paired as rows: each block of events is one row, in which a request's matches are
+    marked and counted.
     """
     terms = materialized_terms(searches, events, analyzer)
     # The forms the requests use (at most four) decide which term tables are built.
     forms = [r.field for r in terms.select("field").distinct().collect()]
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = events.select("id", "magnitude", *SEARCH_FIELDS).repartition(tasks, "id")
-    post = term_presence(dealt, analyzer, forms, fields=SEARCH_FIELDS, carry=["magnitude"])
-    bounds = searches.select("search_id", "min_magnitude")
-    wanted = terms.select("search_id", "field", "term").join(bounds, "search_id")
-    hits = (
-        post.join(wanted.hint(_join_hint(terms)), ["field", "term"])
-        .where(F.col("min_magnitude").isNull() | (F.col("magnitude") >= F.col("min_magnitude")))
-        .select("search_id", "id")
-        .distinct()
-    )
-    counts = hits.groupBy("search_id").agg(F.count(F.lit(1)).alias("n_matches"))
+    numbered = numbered_events(events)
+    wanted = terms.select("search_id", "field", "term").distinct()
+    post = term_presence(spread_rows(numbered), analyzer, forms, id_col="event_no", fields=SEARCH_FIELDS)
+    post = post.join(wanted.select("field", "term").distinct().hint(_join_hint(terms)), ["field", "term"], "left_semi")
+    blocks = stored(_packed_postings(numbered, post.withColumn("value", F.lit(1.0))), "event_blocks")
+    requests, who = _distinct_requests(searches, wanted.withColumn("factor", F.lit(1.0)))
+    counts = _over_blocks(blocks, requests, _count, "request long, n long", "match_counts")
+    counts = who.join(counts.groupBy("request").agg(F.sum("n").alias("n_matches")), "request").drop("request", "own_top_k")
     return searches.select("search_id").join(counts, "search_id", "left").select(
         "search_id", F.coalesce(F.col("n_matches"), F.lit(0)).cast("bigint").alias("n_matches")
     )
@@ -109,75 +234,65 @@ def saved_search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_search_match_counts_of(load_saved_searches(spark, data_dir), load_index(spark, data_dir), analyzer)
 
 
-def ranked_hits(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Per saved search, its ``top_k`` events with ``rank`` and ``score`` and the terms matched.
+def ranked_hits(searches: DataFrame, numbered: DataFrame, analyzer: Analyzer, terms: DataFrame) -> DataFrame:
+    """Per saved search, its ``top_k`` events (event_no) with ``rank`` and ``score``.
 
     A field scores BM25 summed over the request's terms, fuzzy terms weighted and with the largest
     document frequency among the expansions of their word. A request on both fields takes the
     better of the weighted field scores. Scores are rounded to six decimals; ties go by id.
     """
-    terms = materialized_terms(searches, events, analyzer)
-    post = _matching_postings(events, analyzer, terms)
-    dfs = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    fstats = field_statistics(events, analyzer, fields=SEARCH_FIELDS)
-    scored_terms = (
-        post.join(terms.hint(_join_hint(terms)), ["field", "term"])
-        .join(dfs, ["field", "term"])
-        .join(F.broadcast(fstats), "field")
-        .join(searches.select("search_id", "min_magnitude", "top_k", (F.col("field") == "both").alias("both")), "search_id")
-        .where(F.col("min_magnitude").isNull() | (F.col("magnitude") >= F.col("min_magnitude")))
-    )
-    score = F.col("weight") * bm25(
-        F.col("tf").cast("double"),
-        F.coalesce(F.col("df_override"), F.col("df")).cast("double"),
-        F.col("n_docs").cast("double"),
-        F.col("avgdl"),
-        F.col("dl").cast("double"),
-    )
-    per_field = scored_terms.groupBy("search_id", "top_k", "both", "id", "field").agg(
-        F.sum(score).alias("field_score"), F.collect_set("term").alias("matched")
-    )
-    def terms_of(field: str):
-        return F.flatten(F.collect_list(F.when(F.col("field") == field, F.col("matched"))))
+    fstats = F.broadcast(stored(field_statistics(numbered, analyzer, "event_no", SEARCH_FIELDS), "field_statistics"))
+    post = postings(numbered, analyzer, "event_no", SEARCH_FIELDS)
+    post = post.join(terms.select("field", "term").distinct().hint(_join_hint(terms)), ["field", "term"], "left_semi")
+    value = term_weight(F.col("tf").cast("double"), F.col("avgdl"), F.col("dl").cast("double"))
+    post = stored(post.join(fstats, "field").select("field", "term", "id", value.alias("value")), "matching_postings")
+    blocks = stored(_packed_postings(numbered, post), "event_blocks")
 
+    dfs = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     boost = F.lit(1.0)
-    for name, value in FIELD_BOOSTS.items():
-        boost = F.when(F.col("both") & F.col("field").startswith(name), F.lit(value)).otherwise(boost)
-    per_event = per_field.groupBy("search_id", "top_k", "id").agg(
-        F.round(F.max(F.col("field_score") * boost), 6).alias("score"),
-        *[terms_of(f).alias(f"_{f}_words") for f in SEARCH_FIELDS],
-        *[terms_of(f"{f}.ngram").alias(f"_{f}_grams") for f in SEARCH_FIELDS],
-    )
-    # A literal bound (the largest top_k) lets Spark cut each request's candidates before the
-    # shuffle with a partial window group limit, so a request matching a large share of events
-    # is never sorted whole in one task; the per-request top_k is applied after it.
-    max_k = searches.agg(F.max("top_k")).first()[0] or 0
-    w = Window.partitionBy("search_id").orderBy(F.col("score").desc(), F.col("id").asc())
-    ranked = per_event.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(int(max_k)))
-    return ranked.where(F.col("rank") <= F.col("top_k"))
+    for name, weight in FIELD_BOOSTS.items():
+        boost = F.when(F.col("both") & F.col("field").startswith(name), F.lit(weight)).otherwise(boost)
+    rarity = idf(F.coalesce("df_override", "df").cast("double"), F.col("n_docs").cast("double"))
+    both = searches.select("search_id", (F.col("field") == "both").alias("both"))
+    scored = terms.join(dfs, ["field", "term"]).join(fstats, "field").join(both, "search_id")
+    requests, who = _distinct_requests(searches, scored.withColumn("factor", boost * F.col("weight") * rarity))
+    hits = _over_blocks(blocks, requests, _best, "request long, top_k int, event_no long, score double", "block_hits")
+    w = Window.partitionBy("request").orderBy(F.col("score").desc(), F.col("event_no").asc())
+    ranked = hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.col("top_k"))
+    ranked = ranked.join(who, "request").where(F.col("rank") <= F.col("own_top_k"))
+    return ranked.select("search_id", "event_no", "rank", "score")
 
 
 def batch_saved_searches_of(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
     """The ranked hits of every saved search with the event's fields, matched words marked (for
     partial requests, words holding a matched gram)."""
-    hits = ranked_hits(searches, events, analyzer).join(events.select("id", "place", "title", "magnitude", "time"), "id")
-    return hits.select(
+    terms = materialized_terms(searches, events, analyzer)
+    numbered = numbered_events(events)
+    hits = ranked_hits(searches, numbered, analyzer, terms).join(numbered.select("event_no", "id"), "event_no")
+    hits = hits.join(events.select("id", "place", "title", "magnitude", "time"), "id")
+
+    def terms_of(form: str) -> Column:
+        return F.collect_set(F.when(F.col("field") == form, F.col("term")))
+
+    forms = {f"_{f}_words": f for f in SEARCH_FIELDS} | {f"_{f}_grams": f"{f}.ngram" for f in SEARCH_FIELDS}
+    wanted = terms.groupBy("search_id").agg(*[terms_of(form).alias(name) for name, form in forms.items()])
+    return hits.join(wanted, "search_id").select(
         "search_id", "rank", "id", "score", "magnitude", "time", "place", "title",
         *[_mark(f, f"_{f}_words", f"_{f}_grams").alias(f"{f}_highlight") for f in SEARCH_FIELDS],
     )
 
 
-def _mark(text: str, matched_words: str, matched_grams: str):
-    """Wrap each word equal to a matched term or holding a matched gram; null if none matched."""
+def _mark(text: str, wanted_words: str, wanted_grams: str):
+    """Wrap each word equal to a wanted term or holding a wanted gram; null if there is none."""
     pieces = F.regexp_extract_all(F.col(text), F.lit(PIECE_PATTERN), 1)
-    ws, gs = F.col(matched_words), F.col(matched_grams)
+    ws, gs = F.col(wanted_words), F.col(wanted_grams)
 
     def is_hit(p):
         lp = F.lower(p)
         return F.array_contains(ws, lp) | F.exists(gs, lambda g: F.instr(lp, g) > 0)
 
     wrapped = F.transform(pieces, lambda p: F.when(is_hit(p), F.concat(F.lit("<em>"), p, F.lit("</em>"))).otherwise(p))
-    return F.when(F.size(ws) + F.size(gs) > 0, F.array_join(wrapped, ""))
+    return F.when(F.exists(pieces, is_hit), F.array_join(wrapped, ""))
 
 
 def batch_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,5 +303,8 @@ def batch_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_saved_searches_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank and score of every hit, without the event's own fields."""
     analyzer = Analyzer.from_table(load_stop_words(spark, data_dir))
-    hits = ranked_hits(load_saved_searches(spark, data_dir), load_index(spark, data_dir), analyzer)
+    searches, events = load_saved_searches(spark, data_dir), load_index(spark, data_dir)
+    terms = materialized_terms(searches, events, analyzer)
+    numbered = numbered_events(events)
+    hits = ranked_hits(searches, numbered, analyzer, terms).join(numbered.select("event_no", "id"), "event_no")
     return hits.select("search_id", "rank", "id", "score")

@@ -79,3 +79,16 @@ def test_hits_follow_the_rule(spark, data_root, folder):
     assert {(r.search_id, r["rank"]) for r in got} == set(want)
     for r in got:
         assert r.score == pytest.approx(want[r.search_id, r["rank"]], abs=2e-6)
+
+
+def test_small_blocks_and_parts_give_the_same(spark, data_root, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+
+    def found(query):
+        return sorted(map(str, query(spark, data_dir).collect()))
+
+    queries = batch_search.saved_search_match_counts, batch_search.batch_saved_searches_hits, batch_search.batch_saved_searches
+    whole = [found(q) for q in queries]
+    monkeypatch.setattr(batch_search, "BLOCK_EVENTS", 40)
+    monkeypatch.setattr(batch_search, "PART_REQUESTS", 4)
+    assert [found(q) for q in queries] == whole

@@ -84,6 +84,10 @@ def test_fuzzy_search_matches_python(spark, table):
     assert got == want
 
 
+def _grams(words):
+    return {w[i : i + n] for w in words for n in (3, 4) for i in range(len(w) - n + 1)}
+
+
 def test_saved_search_counts_match_python(spark, table):
     from seiscope.plans import batch_search
 
