@@ -144,22 +144,17 @@ def field_terms(
     id_col: str,
     fields: Sequence[str],
     carry: Sequence[str] = (),
-    only: Sequence[str] | None = None,
-    spread: bool = True,
 ) -> DataFrame:
     """One row per (event, field) with ``terms`` for the searchable forms of each text field:
     ``<field>`` holds analysed words, ``<field>.ngram`` the 3- and 4-grams of every lowercased
     word (stop words kept). Null or empty fields give no terms. Columns in ``carry`` are passed
-    along; ``only`` restricts the forms built; without ``spread`` the rows stay where they are."""
+    along."""
     forms = []
     for f in fields:
         w = words(f)
-        if only is None or f in only:
-            forms.append(F.struct(F.lit(f).alias("field"), analyzer.remove_stop_words(w).alias("terms")))
-        if only is None or f"{f}.ngram" in only:
-            forms.append(F.struct(F.lit(f"{f}.ngram").alias("field"), ngrams(w).alias("terms")))
-    rows = spread_rows(events) if spread else events
-    return rows.select(F.col(id_col).alias("id"), *carry, F.explode(F.array(*forms)).alias("_f")).select(
+        forms.append(F.struct(F.lit(f).alias("field"), analyzer.remove_stop_words(w).alias("terms")))
+        forms.append(F.struct(F.lit(f"{f}.ngram").alias("field"), ngrams(w).alias("terms")))
+    return spread_rows(events).select(F.col(id_col).alias("id"), *carry, F.explode(F.array(*forms)).alias("_f")).select(
         "id", *carry, F.col("_f.field").alias("field"), F.col("_f.terms").alias("terms")
     ).where(F.size("terms") > 0)
 
@@ -183,23 +178,6 @@ def postings(
     )
 
 
-def term_presence(
-    events: DataFrame,
-    analyzer: Analyzer,
-    forms: Sequence[str],
-    id_col: str = "id",
-    fields: Sequence[str] = ("place", "title"),
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """``(field, term, id)`` plus ``carry``: which event holds which term, for the listed forms
-    only. Cheaper than postings when frequencies are not needed (distinct terms, no counting). Keeps
-    the partitioning of ``events``."""
-    ft = field_terms(events, analyzer, id_col, fields, carry, only=forms, spread=False)
-    return ft.select("field", "id", *carry, F.explode(F.array_distinct("terms")).alias("term")).select(
-        "field", "term", "id", *carry
-    )
-
-
 def field_statistics(events: DataFrame, analyzer: Analyzer, id_col: str = "id", fields: Sequence[str] = ("place", "title")) -> DataFrame:
     """``(field, n_docs, avgdl)``: events with at least one term, and mean terms per event."""
     ft = field_terms(events, analyzer, id_col, fields)
@@ -231,5 +209,5 @@ def idf(df: Column, n_docs: Column) -> Column:
 
 
 def term_weight(tf: Column, avgdl: Column, dl: Column, k1: float = 1.2, b: float = 0.75) -> Column:
-    """The part of :func:`bm25` that depends on the event."""
-    return tf * F.lit(k1 + 1) / (tf + F.lit(k1) * (F.lit(1 - b) + F.lit(b) * dl / avgdl))
+    """The part of :func:`bm25` that depends on the event, for columns or arrays."""
+    return tf * (k1 + 1) / (tf + k1 * ((1 - b) + b * dl / avgdl))

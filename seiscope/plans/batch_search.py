@@ -14,29 +14,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seiscope.llm.common import staged
 from seiscope.operators.fuzzy import expand_terms
-from seiscope.operators.text import PIECE_PATTERN, Analyzer, field_statistics, idf, ngrams, postings, term_presence, term_weight, words
+from seiscope.operators.text import PIECE_PATTERN, Analyzer, idf, ngrams, term_weight, words
 from seiscope.plans.common import load_index, load_saved_searches, load_stop_words
 from seiscope.plans.search import vocabulary
 from seiscope.session import spread_rows
-from seiscope.sources.sinks import stored
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
+for _name in (__name__, term_weight.__module__):  # executors need not have this package
+    cloudpickle.register_pickle_by_value(sys.modules[_name])
 
 SEARCH_FIELDS = ("place", "title")
 # Weights of the fields for requests on both; the better field counts.
 FIELD_BOOSTS = {"place": 3.0, "title": 2.0}
-# Request terms up to this many rows (some 100 MB) go to every executor; more are shuffled.
-MAX_BROADCAST_TERMS = 1_000_000
 # Events of a block and requests of a part: a pair of them is in a task's memory at a time.
 BLOCK_EVENTS = 30_000
 PART_REQUESTS = 5_000
-PLACE_BITS = 33  # of an event_no, as Spark numbers the rows of a partition
 
 
 def search_terms(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -79,37 +77,61 @@ def materialized_terms(searches: DataFrame, events: DataFrame, analyzer: Analyze
     return search_terms(searches, events, analyzer).checkpoint(eager=True)
 
 
-def _join_hint(terms: DataFrame) -> str:
-    return "broadcast" if terms.count() <= MAX_BROADCAST_TERMS else "merge"
-
-
 def numbered_events(events: DataFrame) -> DataFrame:
-    """The events stored in the order of their ids, with ``event_no`` rising in that order.
-
-    Its upper bits are the event's block, its lower ones the place there. A block has about ``BLOCK_EVENTS`` events.
-    """
+    """The events stored in the order of their ids, with ``event_no`` rising in that order."""
     n = math.ceil(events.count() / BLOCK_EVENTS)
     dealt = events.select("id", "magnitude", *SEARCH_FIELDS).repartitionByRange(max(n, 1), "id").sortWithinPartitions("id")
-    return stored(dealt.withColumn("event_no", F.monotonically_increasing_id()), "numbered_events")
+    return staged(dealt.withColumn("event_no", F.monotonically_increasing_id()), "numbered_events")
 
 
-def _packed_postings(numbered: DataFrame, post: DataFrame) -> DataFrame:
-    """A row for each block of events: their magnitudes, and for each term the places holding it, with ``value``.
+def event_blocks(numbered: DataFrame, analyzer: Analyzer, forms: list[str]) -> DataFrame:
+    """A row for up to ``BLOCK_EVENTS`` events, which lists the events holding each term of ``forms``.
 
-    ``post`` has field, term, id (an event_no) and value.
+    Rows are packed where they are read, so a term and an event never meet as a row and nothing is shuffled.
+    ``places`` has the places among ``event_nos`` holding the first term, then those holding the next, ``sizes`` of each;
+    ``tfs`` has the term's occurrences there. ``lengths`` has the terms of each event for the first form, then the next.
     """
-    block, place = F.shiftright("event_no", PLACE_BITS), F.col("event_no").bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
-    by_term = post.withColumnRenamed("id", "event_no").groupBy(block.alias("block"), "field", "term").agg(
-        F.collect_list(place).alias("places"), F.collect_list("value").alias("values")
-    )
-    packed = by_term.groupBy("block").agg(
-        F.collect_list(_term_key()).alias("terms"), F.collect_list(F.size("places")).alias("sizes"),
-        F.flatten(F.collect_list("places")).alias("places"), F.flatten(F.collect_list("values")).alias("values"),
-    )
-    magnitudes = numbered.groupBy(block.alias("block")).agg(
-        F.collect_list(place).alias("of"), F.collect_list(F.coalesce("magnitude", F.lit(float("nan")))).alias("magnitudes")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.take(np.argsort(batch["event_no"].to_numpy()))
+            n = batch.num_rows
+            terms, sizes, places, tfs, lengths = [], [], [], [], []
+            for i, form in enumerate(forms):
+                own = batch[f"form{i}"].value_lengths().to_numpy()
+                found = batch[f"form{i}"].flatten().dictionary_encode()
+                held = found.indices.to_numpy().astype(np.int64) * n + np.repeat(np.arange(n), own)
+                held, tf = np.unique(held, return_counts=True)
+                terms += [f"{form} {term}" for term in found.dictionary.to_pylist()]
+                sizes.append(np.bincount(held // n, minlength=len(found.dictionary)))
+                places.append(held % n)
+                tfs.append(tf)
+                lengths.append(own)
+            numbers = [np.concatenate(x or [[]]).astype(np.int32) for x in (sizes, places, tfs, lengths)]
+            columns = [batch["event_no"].to_numpy(), batch["magnitude"].to_numpy(), terms, *numbers]
+            yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(columns, types)], names)
+
+    names = ["event_nos", "magnitudes", "terms", "sizes", "places", "tfs", "lengths"]
+    types = [pa.list_(t) for t in (pa.int64(), pa.float64(), pa.string(), *[pa.int32()] * 4)]
+    schema = "event_nos array<long>, magnitudes array<double>, terms array<string>, " + ", ".join(f"{c} array<int>" for c in names[3:])
+    none = F.array().cast("array<string>")
+    rows = spread_rows(numbered).select(
+        "event_no", F.coalesce("magnitude", F.lit(float("nan"))).alias("magnitude"), *[F.coalesce(words(f), none).alias(f) for f in SEARCH_FIELDS]
     )
-    return packed.join(magnitudes, "block")
+    terms = {f: analyzer.remove_stop_words(F.col(f)) for f in SEARCH_FIELDS} | {f"{f}.ngram": ngrams(F.col(f)) for f in SEARCH_FIELDS}
+    rows = rows.select("event_no", "magnitude", *[terms[form].alias(f"form{i}") for i, form in enumerate(forms)])
+    return staged(rows.mapInArrow(pack, schema), "event_blocks", arrow_rows=BLOCK_EVENTS, file_rows=1)
+
+
+def _form_statistics(blocks: DataFrame, forms: list[str]) -> dict[str, tuple[int, float]]:
+    """For each form, the events with at least one term and their mean number of terms."""
+    totals = []
+    for i in range(len(forms)):
+        n = F.size("event_nos")
+        own = F.slice("lengths", n * i + 1, n)
+        totals += [F.sum(F.size(F.filter(own, lambda x: x > 0))), F.sum(F.aggregate(own, F.lit(0).cast("long"), lambda a, x: a + x))]
+    found = [x or 0 for x in blocks.agg(F.lit(0), *totals).first()[1:]]
+    return {form: (n, total / max(n, 1)) for form, n, total in zip(forms, found[::2], found[1::2])}
 
 
 def _term_key() -> Column:
@@ -123,30 +145,35 @@ def _distinct_requests(searches: DataFrame, terms: DataFrame) -> tuple[DataFrame
     """
     wanted = terms.groupBy("search_id").agg(F.sort_array(F.collect_list(F.struct(_term_key().alias("term"), "factor"))).alias("wanted"))
     settings = searches.select("search_id", "top_k", F.coalesce("min_magnitude", F.lit(float("nan"))).alias("bound"))
-    asked = stored(settings.join(wanted, "search_id"), "asked")
+    asked = staged(settings.join(wanted, "search_id"), "asked")
     distinct = asked.groupBy("wanted", "bound").agg(F.min("search_id").alias("request"), F.max("top_k").alias("top_k"))
-    distinct = stored(distinct, "requests")
+    distinct = staged(distinct, "requests")
     who = asked.withColumnRenamed("top_k", "own_top_k").join(distinct, ["wanted", "bound"]).select("search_id", "own_top_k", "request")
     part = F.pmod(F.xxhash64("request"), F.lit(math.ceil(max(distinct.count(), 1) / PART_REQUESTS)))
     packed = distinct.groupBy(part.alias("part")).agg(
         *[F.collect_list(c).alias(f"{c}s") for c in ("request", "top_k", "bound")], F.collect_list(F.size("wanted")).alias("n_wanted"),
         F.flatten(F.collect_list("wanted.term")).alias("wanted"), F.flatten(F.collect_list("wanted.factor")).alias("factors"),
     )
-    return stored(packed, "request_parts"), who
+    return staged(packed, "request_parts"), who
 
 
-def _matches(row) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For each request of ``row``: its id, top_k and the scores of a block's events, 0 where it doesn't match."""
-    ends = np.cumsum(row.sizes)
+def _matches(row, means: dict[str, float]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each request of ``row``: its id, top_k and the scores of a block's events, 0 where it doesn't match.
+
+    ``means`` has the mean number of terms of each form.
+    """
+    ends, magnitudes = np.cumsum(row.sizes), row.magnitudes
     found = {t: slice(e - n, e) for t, e, n in zip(row.terms, ends, row.sizes)}
-    magnitudes = np.empty(len(row.of))
-    magnitudes[row.of] = row.magnitudes
+    lengths = dict(zip(means, row.lengths.reshape(len(means), -1)))
+    values: dict[str, np.ndarray] = {}
     # Terms that many of the events hold are added faster as whole columns.
     columns: dict[str, np.ndarray] = {}
-    for term, own in found.items():
+    for term in set(row.wanted) & found.keys():
+        own, form = found[term], term.split(" ", 1)[0]
+        values[term] = term_weight(row.tfs[own].astype(float), means[form], lengths[form][row.places[own]])
         if (own.stop - own.start) * 8 > len(magnitudes):
             columns[term] = np.zeros(len(magnitudes))
-            columns[term][row.places[own]] = row.values[own]
+            columns[term][row.places[own]] = values[term]
     stop = 0
     for request, top_k, bound, n in zip(row.requests, row.top_ks, row.bounds, row.n_wanted):
         start, stop = stop, stop + n
@@ -159,7 +186,7 @@ def _matches(row) -> Iterator[tuple[int, int, np.ndarray]]:
                 if term in columns:
                     fields[field] += factor * columns[term]
                 else:
-                    fields[field][row.places[own]] += factor * row.values[own]
+                    fields[field][row.places[own]] += factor * values[term]
         if fields:
             score = np.maximum.reduce(list(fields.values()))
             if bound == bound:
@@ -167,20 +194,20 @@ def _matches(row) -> Iterator[tuple[int, int, np.ndarray]]:
             yield request, top_k, score
 
 
-def _count(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count(rows: Iterator[pd.DataFrame], means: dict[str, float]) -> Iterator[pd.DataFrame]:
     for batch in rows:
         for row in batch.itertuples():
-            counts = [(i, np.count_nonzero(score)) for i, _, score in _matches(row)]
+            counts = [(i, np.count_nonzero(score)) for i, _, score in _matches(row, means)]
             yield pd.DataFrame(counts, columns=["request", "n"])
 
 
-def _best(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _best(rows: Iterator[pd.DataFrame], means: dict[str, float]) -> Iterator[pd.DataFrame]:
     """The top_k events of each block for each request, without those that another block seen here rules out."""
     bars: dict[int, tuple[float, int]] = {}
     for batch in rows:
         for row in batch.itertuples():
             hits = []
-            for request, top_k, score in _matches(row):
+            for request, top_k, score in _matches(row, means):
                 places = np.flatnonzero(score)
                 score = score[places].round(6)
                 if len(places) > top_k > 0:
@@ -188,7 +215,7 @@ def _best(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     above = score > least
                     above[np.flatnonzero(score == least)[: top_k - np.count_nonzero(above)]] = True
                     places, score = places[above], score[above]
-                events = places + (int(row.block) << PLACE_BITS)
+                events = row.event_nos[places]
                 bar = bars.get(request)
                 if len(places) == top_k > 0:
                     least = score.min()
@@ -202,9 +229,15 @@ def _best(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(dict(zip(("request", "top_k", "event_no", "score"), map(np.concatenate, zip(*hits)))))
 
 
-def _over_blocks(blocks: DataFrame, requests: DataFrame, work, schema: str, job: str) -> DataFrame:
+def _over_blocks(blocks: DataFrame, requests: DataFrame, statistics: dict[str, tuple[int, float]], work, schema: str, job: str) -> DataFrame:
     """Every part of the requests meets every block of events, one such pair at a time in a task's memory."""
-    return staged(blocks.crossJoin(F.broadcast(requests)).mapInPandas(work, schema), job, arrow_rows=1)
+    means = {form: mean for form, (_, mean) in statistics.items()}
+    return staged(blocks.crossJoin(F.broadcast(requests)).mapInPandas(lambda rows: work(rows, means), schema), job, arrow_rows=1)
+
+
+def _forms(terms: DataFrame) -> list[str]:
+    """The forms that requests use, at most four: only their terms are listed."""
+    return sorted(r.field for r in terms.select("field").distinct().collect())
 
 
 def saved_search_match_counts_of(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -214,15 +247,11 @@ def saved_search_match_counts_of(searches: DataFrame, events: DataFrame, analyze
     marked and counted.
     """
     terms = materialized_terms(searches, events, analyzer)
-    # The forms the requests use (at most four) decide which term tables are built.
-    forms = [r.field for r in terms.select("field").distinct().collect()]
-    numbered = numbered_events(events)
+    forms = _forms(terms)
+    blocks = event_blocks(numbered_events(events), analyzer, forms)
     wanted = terms.select("search_id", "field", "term").distinct()
-    post = term_presence(spread_rows(numbered), analyzer, forms, id_col="event_no", fields=SEARCH_FIELDS)
-    post = post.join(wanted.select("field", "term").distinct().hint(_join_hint(terms)), ["field", "term"], "left_semi")
-    blocks = stored(_packed_postings(numbered, post.withColumn("value", F.lit(1.0))), "event_blocks")
     requests, who = _distinct_requests(searches, wanted.withColumn("factor", F.lit(1.0)))
-    counts = _over_blocks(blocks, requests, _count, "request long, n long", "match_counts")
+    counts = _over_blocks(blocks, requests, _form_statistics(blocks, forms), _count, "request long, n long", "match_counts")
     counts = who.join(counts.groupBy("request").agg(F.sum("n").alias("n_matches")), "request").drop("request", "own_top_k")
     return searches.select("search_id").join(counts, "search_id", "left").select(
         "search_id", F.coalesce(F.col("n_matches"), F.lit(0)).cast("bigint").alias("n_matches")
@@ -241,22 +270,22 @@ def ranked_hits(searches: DataFrame, numbered: DataFrame, analyzer: Analyzer, te
     document frequency among the expansions of their word. A request on both fields takes the
     better of the weighted field scores. Scores are rounded to six decimals; ties go by id.
     """
-    fstats = F.broadcast(stored(field_statistics(numbered, analyzer, "event_no", SEARCH_FIELDS), "field_statistics"))
-    post = postings(numbered, analyzer, "event_no", SEARCH_FIELDS)
-    post = post.join(terms.select("field", "term").distinct().hint(_join_hint(terms)), ["field", "term"], "left_semi")
-    value = term_weight(F.col("tf").cast("double"), F.col("avgdl"), F.col("dl").cast("double"))
-    post = stored(post.join(fstats, "field").select("field", "term", "id", value.alias("value")), "matching_postings")
-    blocks = stored(_packed_postings(numbered, post), "event_blocks")
-
-    dfs = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    forms = _forms(terms)
+    blocks = event_blocks(numbered, analyzer, forms)
+    statistics = _form_statistics(blocks, forms)
+    held = blocks.select(F.explode(F.arrays_zip("terms", "sizes")).alias("of"))
+    dfs = held.groupBy(F.col("of.terms").alias("key")).agg(F.sum("of.sizes").alias("df"))
+    n_docs = F.lit(None)
+    for form, (n, _) in statistics.items():
+        n_docs = F.when(F.col("field") == form, F.lit(n)).otherwise(n_docs)
     boost = F.lit(1.0)
     for name, weight in FIELD_BOOSTS.items():
         boost = F.when(F.col("both") & F.col("field").startswith(name), F.lit(weight)).otherwise(boost)
-    rarity = idf(F.coalesce("df_override", "df").cast("double"), F.col("n_docs").cast("double"))
+    rarity = idf(F.coalesce("df_override", "df").cast("double"), n_docs.cast("double"))
     both = searches.select("search_id", (F.col("field") == "both").alias("both"))
-    scored = terms.join(dfs, ["field", "term"]).join(fstats, "field").join(both, "search_id")
+    scored = terms.withColumn("key", _term_key()).join(dfs, "key").join(both, "search_id")
     requests, who = _distinct_requests(searches, scored.withColumn("factor", boost * F.col("weight") * rarity))
-    hits = _over_blocks(blocks, requests, _best, "request long, top_k int, event_no long, score double", "block_hits")
+    hits = _over_blocks(blocks, requests, statistics, _best, "request long, top_k int, event_no long, score double", "block_hits")
     w = Window.partitionBy("request").orderBy(F.col("score").desc(), F.col("event_no").asc())
     ranked = hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.col("top_k"))
     ranked = ranked.join(who, "request").where(F.col("rank") <= F.col("own_top_k"))
