@@ -2,12 +2,15 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.dataset
 import pytest
 import regex
 
 from seiscope.plans import batch_search
 from seiscope.plans.common import load_index, load_saved_searches, load_stop_words
+from seiscope.session import shared_root
 
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+(?:(?:(?<=\p{N})[.,](?=\p{N})|(?<=\p{L})['’](?=\p{L}))[\p{L}\p{M}\p{N}]+)*")
 
@@ -92,3 +95,13 @@ def test_small_blocks_and_parts_give_the_same(spark, data_root, monkeypatch):
     monkeypatch.setattr(batch_search, "BLOCK_EVENTS", 40)
     monkeypatch.setattr(batch_search, "PART_REQUESTS", 4)
     assert [found(q) for q in queries] == whole
+
+
+def test_terms_and_events_are_not_stored_as_pairs(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    root = Path(shared_root(spark).removeprefix("file:")) / "seiscope"
+    before = set(root.glob("*/*"))
+    batch_search.batch_saved_searches_hits(spark, data_dir)
+    rows = {p.parent.name: pyarrow.dataset.dataset(p, format="parquet").count_rows() for p in set(root.glob("*/*")) - before}
+    rows.pop("block_hits")
+    assert rows and max(rows.values()) <= load_index(spark, data_dir).count()
