@@ -10,6 +10,7 @@ changes nothing. Spark commits each folder atomically, so a failed attempt leave
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -52,9 +53,18 @@ class KeyedChangeLog:
                 raise
             return spark.createDataFrame([], with_batch).drop("attempt")
 
-    def table(self, spark: SparkSession, schema: T.StructType, columns: Sequence[str] | None = None) -> DataFrame:
-        """The newest row per key over every batch written so far (batch id breaks ties)."""
+    def table(
+        self, spark: SparkSession, schema: T.StructType, columns: Sequence[str] | None = None, rows_per_task: int | None = None
+    ) -> DataFrame:
+        """The newest row per key over every batch written so far (batch id breaks ties).
+
+        With ``rows_per_task`` the keys are dealt to as many tasks as the rows need, where the session's number is lower.
+        """
         changes = self.read_changes(spark, schema)
+        if rows_per_task:
+            tasks = math.ceil(changes.count() / rows_per_task)
+            if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+                changes = changes.repartition(tasks, self.key)
         latest = latest_per_key(changes, self.key, [*self.arrival, BATCH_COLUMN])
         return latest.select(*(columns or [f.name for f in schema.fields]))
 

@@ -431,3 +431,13 @@ def test_upsert_rule_matches_python(spark, data_root, folder):
     for i, doc in winners.items():
         want[i] = _typed(doc.get("magnitude"), "double")
     assert merged == want
+
+
+def test_topic_ingest_makes_more_tasks_for_more_rows(spark, small_dir, monkeypatch):
+    from seiscope.streaming import topic_stream
+
+    whole = topic_stream.ingest_topic_stream(spark, small_dir)
+    monkeypatch.setattr(topic_stream, "ROWS_PER_TASK", 20)
+    spread = topic_stream.ingest_topic_stream(spark, small_dir)
+    assert spread.rdd.getNumPartitions() >= whole.count() / 20 > 8
+    assert sorted(map(str, spread.collect())) == sorted(map(str, whole.collect()))
