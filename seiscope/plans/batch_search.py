@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import math
 import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,12 +86,14 @@ def numbered_events(events: DataFrame) -> DataFrame:
     return staged(dealt.withColumn("event_no", F.monotonically_increasing_id()), "numbered_events")
 
 
-def event_blocks(numbered: DataFrame, analyzer: Analyzer, forms: list[str]) -> DataFrame:
-    """A row for up to ``BLOCK_EVENTS`` events, which lists the events holding each term of ``forms``.
+def event_blocks(numbered: DataFrame, analyzer: Analyzer, wanted: dict[str, pa.Array]) -> DataFrame:
+    """A row for up to ``BLOCK_EVENTS`` events, which lists the events holding each of the ``wanted`` terms of a form.
 
     Rows are packed where they are read, so a term and an event never meet as a row and nothing is shuffled.
-    ``places`` has the places among ``event_nos`` holding the first term, then those holding the next, ``sizes`` of each;
-    ``tfs`` has the term's occurrences there. ``lengths`` has the terms of each event for the first form, then the next.
+    Terms that nobody asks for are most of a text's, above all its n-grams, and only count towards its length.
+    ``place_steps`` leads to the places of the events holding the first term, then of those holding the next, ``sizes``
+    of each; ``tfs`` has the term's occurrences there. ``lengths`` has the terms of each event for the first form, then
+    the next. Steps are differences to the value before: they are mostly small and alike, and take little disk.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,29 +101,31 @@ def event_blocks(numbered: DataFrame, analyzer: Analyzer, forms: list[str]) -> D
             batch = batch.take(np.argsort(batch["event_no"].to_numpy()))
             n = batch.num_rows
             terms, sizes, places, tfs, lengths = [], [], [], [], []
-            for i, form in enumerate(forms):
+            for i, (form, asked) in enumerate(wanted.items()):
                 own = batch[f"form{i}"].value_lengths().to_numpy()
-                found = batch[f"form{i}"].flatten().dictionary_encode()
-                held = found.indices.to_numpy().astype(np.int64) * n + np.repeat(np.arange(n), own)
-                held, tf = np.unique(held, return_counts=True)
-                terms += [f"{form} {term}" for term in found.dictionary.to_pylist()]
-                sizes.append(np.bincount(held // n, minlength=len(found.dictionary)))
+                found = pc.index_in(batch[f"form{i}"].flatten(), value_set=asked)
+                event = np.repeat(np.arange(n), own)[found.is_valid().to_numpy(zero_copy_only=False)]
+                held, tf = np.unique(found.drop_null().to_numpy().astype(np.int64) * n + event, return_counts=True)
+                present, size = np.unique(held // n, return_counts=True)
+                terms += [f"{form} {term}" for term in asked.take(pa.array(present)).to_pylist()]
+                sizes.append(size)
                 places.append(held % n)
                 tfs.append(tf)
                 lengths.append(own)
-            numbers = [np.concatenate(x or [[]]).astype(np.int32) for x in (sizes, places, tfs, lengths)]
-            columns = [batch["event_no"].to_numpy(), batch["magnitude"].to_numpy(), terms, *numbers]
+            sizes, places, tfs, lengths = (np.concatenate(x or [[]]).astype(np.int32) for x in (sizes, places, tfs, lengths))
+            event_steps = np.diff(batch["event_no"].to_numpy(), prepend=0)
+            columns = [event_steps, batch["magnitude"].to_numpy(), terms, sizes, np.diff(places, prepend=np.int32(0)), tfs, lengths]
             yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(columns, types)], names)
 
-    names = ["event_nos", "magnitudes", "terms", "sizes", "places", "tfs", "lengths"]
+    names = ["event_steps", "magnitudes", "terms", "sizes", "place_steps", "tfs", "lengths"]
     types = [pa.list_(t) for t in (pa.int64(), pa.float64(), pa.string(), *[pa.int32()] * 4)]
-    schema = "event_nos array<long>, magnitudes array<double>, terms array<string>, " + ", ".join(f"{c} array<int>" for c in names[3:])
+    schema = "event_steps array<long>, magnitudes array<double>, terms array<string>, " + ", ".join(f"{c} array<int>" for c in names[3:])
     none = F.array().cast("array<string>")
     rows = spread_rows(numbered).select(
         "event_no", F.coalesce("magnitude", F.lit(float("nan"))).alias("magnitude"), *[F.coalesce(words(f), none).alias(f) for f in SEARCH_FIELDS]
     )
     terms = {f: analyzer.remove_stop_words(F.col(f)) for f in SEARCH_FIELDS} | {f"{f}.ngram": ngrams(F.col(f)) for f in SEARCH_FIELDS}
-    rows = rows.select("event_no", "magnitude", *[terms[form].alias(f"form{i}") for i, form in enumerate(forms)])
+    rows = rows.select("event_no", "magnitude", *[terms[form].alias(f"form{i}") for i, form in enumerate(wanted)])
     return staged(rows.mapInArrow(pack, schema), "event_blocks", arrow_rows=BLOCK_EVENTS, file_rows=1)
 
 
@@ -127,7 +133,7 @@ def _form_statistics(blocks: DataFrame, forms: list[str]) -> dict[str, tuple[int
     """For each form, the events with at least one term and their mean number of terms."""
     totals = []
     for i in range(len(forms)):
-        n = F.size("event_nos")
+        n = F.size("event_steps")
         own = F.slice("lengths", n * i + 1, n)
         totals += [F.sum(F.size(F.filter(own, lambda x: x > 0))), F.sum(F.aggregate(own, F.lit(0).cast("long"), lambda a, x: a + x))]
     found = [x or 0 for x in blocks.agg(F.lit(0), *totals).first()[1:]]
@@ -162,7 +168,7 @@ def _matches(row, means: dict[str, float]) -> Iterator[tuple[int, int, np.ndarra
 
     ``means`` has the mean number of terms of each form.
     """
-    ends, magnitudes = np.cumsum(row.sizes), row.magnitudes
+    ends, places, magnitudes = np.cumsum(row.sizes), np.cumsum(row.place_steps), row.magnitudes
     found = {t: slice(e - n, e) for t, e, n in zip(row.terms, ends, row.sizes)}
     lengths = dict(zip(means, row.lengths.reshape(len(means), -1)))
     values: dict[str, np.ndarray] = {}
@@ -170,10 +176,10 @@ def _matches(row, means: dict[str, float]) -> Iterator[tuple[int, int, np.ndarra
     columns: dict[str, np.ndarray] = {}
     for term in set(row.wanted) & found.keys():
         own, form = found[term], term.split(" ", 1)[0]
-        values[term] = term_weight(row.tfs[own].astype(float), means[form], lengths[form][row.places[own]])
+        values[term] = term_weight(row.tfs[own].astype(float), means[form], lengths[form][places[own]])
         if (own.stop - own.start) * 8 > len(magnitudes):
             columns[term] = np.zeros(len(magnitudes))
-            columns[term][row.places[own]] = values[term]
+            columns[term][places[own]] = values[term]
     stop = 0
     for request, top_k, bound, n in zip(row.requests, row.top_ks, row.bounds, row.n_wanted):
         start, stop = stop, stop + n
@@ -186,7 +192,7 @@ def _matches(row, means: dict[str, float]) -> Iterator[tuple[int, int, np.ndarra
                 if term in columns:
                     fields[field] += factor * columns[term]
                 else:
-                    fields[field][row.places[own]] += factor * values[term]
+                    fields[field][places[own]] += factor * values[term]
         if fields:
             score = np.maximum.reduce(list(fields.values()))
             if bound == bound:
@@ -195,10 +201,13 @@ def _matches(row, means: dict[str, float]) -> Iterator[tuple[int, int, np.ndarra
 
 
 def _count(rows: Iterator[pd.DataFrame], means: dict[str, float]) -> Iterator[pd.DataFrame]:
+    """The matches of each request in all blocks seen here."""
+    counts: Counter[int] = Counter()
     for batch in rows:
         for row in batch.itertuples():
-            counts = [(i, np.count_nonzero(score)) for i, _, score in _matches(row, means)]
-            yield pd.DataFrame(counts, columns=["request", "n"])
+            for request, _, score in _matches(row, means):
+                counts[request] += np.count_nonzero(score)
+    yield pd.DataFrame(list(counts.items()), columns=["request", "n"])
 
 
 def _best(rows: Iterator[pd.DataFrame], means: dict[str, float]) -> Iterator[pd.DataFrame]:
@@ -206,7 +215,7 @@ def _best(rows: Iterator[pd.DataFrame], means: dict[str, float]) -> Iterator[pd.
     bars: dict[int, tuple[float, int]] = {}
     for batch in rows:
         for row in batch.itertuples():
-            hits = []
+            hits, event_nos = [], np.cumsum(row.event_steps)
             for request, top_k, score in _matches(row, means):
                 places = np.flatnonzero(score)
                 score = score[places].round(6)
@@ -215,7 +224,7 @@ def _best(rows: Iterator[pd.DataFrame], means: dict[str, float]) -> Iterator[pd.
                     above = score > least
                     above[np.flatnonzero(score == least)[: top_k - np.count_nonzero(above)]] = True
                     places, score = places[above], score[above]
-                events = row.event_nos[places]
+                events = event_nos[places]
                 bar = bars.get(request)
                 if len(places) == top_k > 0:
                     least = score.min()
@@ -230,14 +239,19 @@ def _best(rows: Iterator[pd.DataFrame], means: dict[str, float]) -> Iterator[pd.
 
 
 def _over_blocks(blocks: DataFrame, requests: DataFrame, statistics: dict[str, tuple[int, float]], work, schema: str, job: str) -> DataFrame:
-    """Every part of the requests meets every block of events, one such pair at a time in a task's memory."""
+    """Every part of the requests meets every block of events, one such pair at a time in a task's memory.
+
+    There are no more tasks than cores, since each has results of its own for every request.
+    """
     means = {form: mean for form, (_, mean) in statistics.items()}
+    blocks = blocks.coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
     return staged(blocks.crossJoin(F.broadcast(requests)).mapInPandas(lambda rows: work(rows, means), schema), job, arrow_rows=1)
 
 
-def _forms(terms: DataFrame) -> list[str]:
-    """The forms that requests use, at most four: only their terms are listed."""
-    return sorted(r.field for r in terms.select("field").distinct().collect())
+def _wanted_terms(terms: DataFrame) -> dict[str, pa.Array]:
+    """The distinct terms of each form that requests use; like the requests themselves, every task needs them."""
+    found = terms.select("field", "term").distinct().toPandas()
+    return {form: pa.array(own, pa.string()) for form, own in found.groupby("field")["term"]}
 
 
 def saved_search_match_counts_of(searches: DataFrame, events: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -247,11 +261,11 @@ def saved_search_match_counts_of(searches: DataFrame, events: DataFrame, analyze
     marked and counted.
     """
     terms = materialized_terms(searches, events, analyzer)
-    forms = _forms(terms)
-    blocks = event_blocks(numbered_events(events), analyzer, forms)
+    asked = _wanted_terms(terms)
+    blocks = event_blocks(numbered_events(events), analyzer, asked)
     wanted = terms.select("search_id", "field", "term").distinct()
     requests, who = _distinct_requests(searches, wanted.withColumn("factor", F.lit(1.0)))
-    counts = _over_blocks(blocks, requests, _form_statistics(blocks, forms), _count, "request long, n long", "match_counts")
+    counts = _over_blocks(blocks, requests, _form_statistics(blocks, list(asked)), _count, "request long, n long", "match_counts")
     counts = who.join(counts.groupBy("request").agg(F.sum("n").alias("n_matches")), "request").drop("request", "own_top_k")
     return searches.select("search_id").join(counts, "search_id", "left").select(
         "search_id", F.coalesce(F.col("n_matches"), F.lit(0)).cast("bigint").alias("n_matches")
@@ -270,9 +284,9 @@ def ranked_hits(searches: DataFrame, numbered: DataFrame, analyzer: Analyzer, te
     document frequency among the expansions of their word. A request on both fields takes the
     better of the weighted field scores. Scores are rounded to six decimals; ties go by id.
     """
-    forms = _forms(terms)
-    blocks = event_blocks(numbered, analyzer, forms)
-    statistics = _form_statistics(blocks, forms)
+    wanted = _wanted_terms(terms)
+    blocks = event_blocks(numbered, analyzer, wanted)
+    statistics = _form_statistics(blocks, list(wanted))
     held = blocks.select(F.explode(F.arrays_zip("terms", "sizes")).alias("of"))
     dfs = held.groupBy(F.col("of.terms").alias("key")).agg(F.sum("of.sizes").alias("df"))
     n_docs = F.lit(None)

@@ -105,3 +105,18 @@ def test_terms_and_events_are_not_stored_as_pairs(spark, data_root):
     rows = {p.parent.name: pyarrow.dataset.dataset(p, format="parquet").count_rows() for p in set(root.glob("*/*")) - before}
     rows.pop("block_hits")
     assert rows and max(rows.values()) <= load_index(spark, data_dir).count()
+
+
+def test_only_requested_terms_are_stored(spark):
+    # Made-up events and requests for the test.
+    events = [("a", 2.0, "5 km N of Norvik, Alaska", "M 2.0 - Norvik, Alaska"), ("b", 3.0, "Nevada", "M 3.0 - Nevada")]
+    events = spark.createDataFrame(events, "id string, magnitude double, place string, title string")
+    requests = [(1, "Alaska", "place", "exact", None, 10), (2, "Alas", "title", "partial", None, 10)]
+    searches = spark.createDataFrame(requests, "search_id long, query_text string, field string, mode string, min_magnitude double, top_k int")
+    folder = Path(shared_root(spark).removeprefix("file:")) / "seiscope" / "event_blocks"
+    before = set(folder.glob("*"))
+    counts = batch_search.saved_search_match_counts_of(searches, events, batch_search.Analyzer(["of"])).collect()
+    assert sorted(map(tuple, counts)) == [(1, 1), (2, 1)]
+    (written,) = set(folder.glob("*")) - before
+    terms = {t for row in pyarrow.dataset.dataset(written, format="parquet").to_table()["terms"].to_pylist() for t in row}
+    assert terms == {"place alaska", "title.ngram ala", "title.ngram las", "title.ngram alas"}
