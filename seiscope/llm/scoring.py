@@ -1,9 +1,10 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Frequent words are symbols of their own, all others share one. A restaurant for each preceding symbol
-seats the symbols that followed it, and its tables are customers of one parent restaurant. What the
-shared symbol stands for is drawn from a restaurant of all rare words. Seatings are sampled by Gibbs
-and the predictive probabilities averaged over the samples.
+Every word has a restaurant that seats the words that followed it. New tables there draw from a coarser
+model, in which frequent words are symbols of their own and all others share one. That model has a
+restaurant for each preceding symbol, whose tables are customers of one parent restaurant; what the shared
+symbol stands for is drawn from a restaurant of all rare words. Seatings are sampled by Gibbs and the
+predictive probabilities averaged over the samples.
 """
 
 from __future__ import annotations
@@ -23,11 +24,20 @@ from seiscope.llm.language import is_held_out
 from seiscope.sources.tables import read_parquet
 
 SYMBOLS = 500  # a word needs one token in so many for a symbol of its own, so there are no more
+GROUP_TOKENS = 2_000_000  # tokens whose pairs of words are seated together
 BLOCK_CHARS = 8_000_000
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 3, 6
 
 
+class Shares(NamedTuple):
+    """How pairs of words are shared out to groups; a frequent word's restaurant takes several."""
+
+    groups: int
+    frequent: np.ndarray  # sorted word hashes
+    parts: np.ndarray  # groups that seat any other word's followers (1), then those of each frequent word
+
+
 class Model(NamedTuple):
     symbols: np.ndarray  # sorted word hashes; symbol 0 is any other word
     transitions: np.ndarray  # log10 probability of a symbol after another
@@ -80,6 +90,11 @@ def symbols_of(words: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return np.where(symbols[place] == words, place + 1, 0)
 
 
+def preceding(tokens: np.ndarray) -> np.ndarray:
+    """The token before each one; a text follows the end of another."""
+    return np.concatenate([tokens[-1:], tokens[:-1]])
+
+
 def transition_counts(coded: DataFrame, symbols: np.ndarray) -> np.ndarray:
     """How often each symbol follows each other one in the texts learned from."""
     n = len(symbols) + 1
@@ -89,7 +104,7 @@ def transition_counts(coded: DataFrame, symbols: np.ndarray) -> np.ndarray:
         for batch in batches:
             for words, tokens, lengths, held_out in zip(batch["words"], batch["tokens"], batch["lengths"], batch["held_out"]):
                 coded = symbols_of(words, symbols)[np.frombuffer(zlib.decompress(tokens), np.int32)]
-                before = np.concatenate([coded[-1:], coded[:-1]])  # a text follows the end of another
+                before = preceding(coded)
                 learned = np.repeat(~np.array(held_out, bool), lengths)
                 total += np.bincount(before[learned] * n + coded[learned], minlength=n * n)
         cells = np.flatnonzero(total)
@@ -109,14 +124,18 @@ def seat(customers: np.ndarray, base: np.ndarray, strength: np.ndarray, discount
     by one up to the fiftieth, then in groups of a twentieth of those seated.
     """
     tables = (customers > 0).astype(float)
-    seated = 1.0
-    while (left := customers > seated).any():
+    left = np.flatnonzero(customers > 1)
+    waiting, base, strength = (np.broadcast_to(a, customers.shape).ravel()[left] for a in (customers, base, strength))
+    taken, seated = np.ones(len(left)), 1.0
+    while len(left):
         group = max(1.0, seated // 20) if seated >= 50 else 1.0
-        new = (strength + discount * tables) * base
-        chance = new / (new + np.maximum(seated - discount * tables, 1e-9))
-        size = np.minimum(group, np.maximum(customers - seated, 0)).astype(int)
-        tables = tables + np.where(left, rng.binomial(size, chance), 0)
+        new = (strength + discount * taken) * base
+        chance = new / (new + np.maximum(seated - discount * taken, 1e-9))
+        taken += rng.random(len(left)) < chance if group == 1 else rng.binomial(np.minimum(group, waiting - seated).astype(int), chance)
         seated += group
+        if not (more := waiting > seated).all():
+            tables.flat[left[~more]] = taken[~more]
+            left, waiting, base, strength, taken = (a[more] for a in (left, waiting, base, strength, taken))
     return tables
 
 
@@ -181,6 +200,107 @@ def train(coded: DataFrame, counts: DataFrame) -> Model:
         return Model(symbols, transitions, rare_counts, np.log10(rare_words(rare_counts, n_words)), tokens, totals.words)
 
 
+def shares_of(coded: DataFrame, counts: DataFrame) -> Shares:
+    tokens = coded.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n")).first().n or 0
+    most = max(1, GROUP_TOKENS // 4)
+    sizes = {0: 1} | {r.word: r["count"] for r in counts.where(F.col("count") > most).collect()}  # one word in ``most`` tokens at most
+    frequent = np.array(sorted(sizes), np.int64)
+    groups = -(-tokens // GROUP_TOKENS) or 1
+    return Shares(groups, frequent, np.array([1, *[min(groups, -(-sizes[w] // most)) for w in frequent.tolist()]], np.uint64))
+
+
+def pairs_of(words: np.ndarray, tokens: np.ndarray, shares: Shares) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct pairs of neighbours by group: both words' places, the group, and each token's pair."""
+    cells, pair = np.unique(preceding(tokens).astype(np.int64) * len(words) + tokens, return_inverse=True)
+    before, after = np.divmod(cells, len(words))
+    hashes, parts = words.view(np.uint64), shares.parts[symbols_of(words, shares.frequent)]
+    group = ((hashes[before] + hashes[after] % parts[before]) % np.uint64(shares.groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return before[order], after[order], group[order], place[pair]
+
+
+def starts_of(*keys: np.ndarray) -> np.ndarray:
+    """Whether any of ``keys`` differs from the row before."""
+    return np.logical_or.reduce([np.concatenate([[True], k[1:] != k[:-1]]) for k in keys])
+
+
+def seat_pairs(context: np.ndarray, follower: np.ndarray, counts: np.ndarray, parts: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Seat every context's followers; rows of one pair are added up.
+
+    Returns for each row the pair's customers less the discount of its tables, and the discount of all
+    tables of the context. ``parts`` is how many groups share the context; the others' tables count as
+    many as here. A follower's base probability is its share of the customers here.
+    """
+    rng = np.random.default_rng(seed)
+    order = np.lexsort((follower, context))
+    new_context = starts_of(context[order])
+    new_pair = new_context | starts_of(follower[order])
+    pair, first = np.cumsum(new_pair) - 1, order[new_pair]
+    restaurant = (np.cumsum(new_context) - 1)[new_pair]
+    customers = np.bincount(pair, counts[order])
+    _, dish = np.unique(follower[first], return_inverse=True)
+    base = (np.bincount(dish, customers) / max(customers.sum(), 1))[dish]
+    discount = discount_of(customers)
+    tables, mean = (customers > 0).astype(float), np.zeros(len(customers))
+    several = np.flatnonzero(customers > 1)  # one customer takes one table
+    for sweep in range(BURN_IN + SAMPLES):
+        everywhere = np.bincount(restaurant, tables)[restaurant[several]] * parts[first[several]]
+        tables[several] = seat(customers[several], base[several], STRENGTH + discount * (everywhere - tables[several]), discount, rng)
+        if sweep >= BURN_IN:
+            mean += tables / SAMPLES
+    kept, given = np.empty(len(order)), np.empty(len(order))
+    kept[order] = (customers - discount * mean)[pair]
+    given[order] = (discount * np.bincount(restaurant, mean))[restaurant][pair]
+    return kept, given
+
+
+def seated_pairs(coded: DataFrame, shares: Shares) -> DataFrame:
+    """Seat the followers of every word, and tell each block about its own pairs.
+
+    A row for each block and group has ``kept`` for its pairs and ``given`` for their contexts, both in
+    the order of ``pairs_of``. Rows without a block have what one group has ``given`` for a frequent ``word``.
+    """
+
+    def share_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                before, after, group, pair = pairs_of(row.words, np.frombuffer(zlib.decompress(row.tokens), np.int32), shares)
+                learned = np.repeat(~np.array(row.held_out, bool), row.lengths)
+                counts = np.bincount(pair[learned], minlength=len(before)).astype(np.int32)
+                bounds = [*np.flatnonzero(starts_of(group)), len(group)]
+                parts = []
+                for part in map(slice, bounds, bounds[1:]):
+                    first = np.flatnonzero(starts_of(before[part]))
+                    sizes = np.diff(first, append=part.stop - part.start).astype(np.int32)
+                    followers = row.words[after[part]].view(np.uint8).reshape(-1, 8)[:, :6]  # 48 bits tell those of one word apart
+                    packed = row.words[before[part][first]].tobytes(), zlib.compress(sizes.tobytes(), 1), followers.tobytes(), zlib.compress(counts[part].tobytes(), 1)
+                    parts.append((group[part.start], row.block, *packed))
+                yield pd.DataFrame(parts, columns=["group", "block", "contexts", "sizes", "followers", "counts"])
+
+    def seat_group(rows: pd.DataFrame) -> pd.DataFrame:
+        contexts = [np.frombuffer(b, np.int64) for b in rows["contexts"]]
+        sizes = [np.frombuffer(zlib.decompress(b), np.int32) for b in rows["sizes"]]
+        counts = [np.frombuffer(zlib.decompress(b), np.int32) for b in rows["counts"]]
+        followers = np.zeros((sum(map(len, counts)), 8), np.uint8)
+        followers[:, :6] = np.frombuffer(b"".join(rows["followers"]), np.uint8).reshape(-1, 6)
+        words, length = np.concatenate(contexts), np.concatenate(sizes)
+        frequent = symbols_of(words, shares.frequent)
+        kept, given = seat_pairs(np.repeat(words, length), followers.view(np.int64).ravel(), np.concatenate(counts), np.repeat(shares.parts[frequent].astype(float), length))
+        given = given[np.cumsum(length) - length]
+        pack = lambda values, like: [zlib.compress(v.astype(np.float32).tobytes(), 1) for v in np.split(values, np.cumsum([len(x) for x in like])[:-1])]
+        out = pd.DataFrame({"block": rows["block"].to_numpy(), "group": rows["group"].to_numpy(), "kept": pack(kept, counts), "given": pack(given, contexts), "word": None, "total": None})
+        of_word, at = np.unique(words[frequent > 0], return_index=True)
+        totals = pd.DataFrame({"block": None, "group": None, "kept": None, "given": None, "word": of_word, "total": given[frequent > 0][at]})
+        return pd.concat([out.astype(object), totals.astype(object)])
+
+    schema = "group long, block string, contexts binary, sizes binary, followers binary, counts binary"
+    pairs = coded.select("block", "words", "tokens", "lengths", "held_out").mapInPandas(share_out, schema)
+    seated = pairs.groupBy("group").applyInPandas(seat_group, "block string, group long, kept binary, given binary, word long, total double")
+    return staged(seated, "seated_pairs", arrow_rows=2)
+
+
 def scored(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of ``docs`` (doc_id, text) under a unigram baseline and the model.
 
@@ -192,12 +312,19 @@ def scored(docs: DataFrame) -> DataFrame:
     words = coded.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "of"))
     counts = words.groupBy(F.col("of.words").alias("word")).agg(F.sum("of.counts").alias("count")).where("count > 0")
     counts = staged(counts, "word_counts")
-    shared = docs.sparkSession.sparkContext.broadcast(train(coded, counts))
+    model, shares = train(coded, counts), shares_of(coded, counts)
     known = words.select("block", "place", F.col("of.words").alias("word")).join(counts, "word")
     known = known.groupBy("block").agg(F.collect_list("place").alias("places"), F.collect_list("count").alias("known"))
+    known = staged(known, "known_words")
+    seated = seated_pairs(coded, shares)
+    totals = {r.word: r.total for r in seated.where("block IS NULL").groupBy("word").agg(F.sum("total").alias("total")).collect()}
+    given_by_frequent = np.array([totals.get(w, 0.0) for w in shares.frequent.tolist()])
+    seated = seated.where("block IS NOT NULL").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("group", "kept", "given"))).alias("seated"))
+    shared = docs.sparkSession.sparkContext.broadcast((model, shares, given_by_frequent))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
+        model, shares, given_by_frequent = shared.value
+        unpack = lambda parts, name: np.concatenate([np.frombuffer(zlib.decompress(p[name]), np.float32) for p in parts]).astype(float)
         n, v = model.tokens, model.words
         for batch in batches:
             for row in batch.itertuples():
@@ -208,8 +335,12 @@ def scored(docs: DataFrame) -> DataFrame:
                 symbol = symbols_of(row.words, model.symbols)
                 base = np.log10((count + 0.5) / (n + 0.5 * (v + 1)))
                 rare = np.where(symbol == 0, np.interp(count, model.rare_counts, model.rare), 0.0)
-                coded = symbol[tokens]
-                before = np.concatenate([coded[-1:], coded[:-1]])
+                before, after, group, pair = pairs_of(row.words, tokens, shares)
+                given, frequent = np.zeros(len(row.words)), symbols_of(row.words, shares.frequent)
+                given[before[starts_of(group, before)]] = unpack(row.seated, "given")
+                given[frequent > 0] = given_by_frequent[frequent[frequent > 0] - 1]
+                coarse = 10 ** (model.transitions[symbol[before], symbol[after]] + rare[after])
+                chance = (unpack(row.seated, "kept") + (STRENGTH + given[before]) * coarse) / (STRENGTH + count[before])
                 starts = np.cumsum(row.lengths) - row.lengths
                 add = lambda values: np.add.reduceat(values, starts)
                 yield pd.DataFrame(
@@ -220,11 +351,11 @@ def scored(docs: DataFrame) -> DataFrame:
                         "n_known": add((count > 0)[tokens].astype(np.int64)),
                         "train_tokens": n,
                         "base_score": add(base[tokens]),
-                        "score": add(model.transitions[before, coded] + rare[tokens]),
+                        "score": add(np.log10(chance)[pair]),
                     }
                 )
 
-    joined = coded.drop("counts").join(known, "block", "left")
+    joined = coded.drop("counts").join(known, "block", "left").join(seated, "block")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return staged(joined.mapInPandas(score, schema), "scores", arrow_rows=2)
 
